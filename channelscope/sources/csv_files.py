@@ -9,7 +9,6 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from channelscope.functions.parsing import mark_to_null, parse_as, parse_integer
 from channelscope.functions.quoting import identifier
 from channelscope.operators.sizing import collect_at_most
 from channelscope.session import concurrently
+from channelscope.sources import filesystem
 from channelscope.sources.schemas import CSV_DATASETS, CsvDataset
 
 # Spark plans a scan from the list of its files, so that list has to be of a size it can hold anyway.
@@ -49,7 +49,7 @@ def _file_groups(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, b
     )
     groups: dict[tuple[str, bool, int], list[str]] = {}
     for uri, *group in sorted(collect_at_most(traits, MAX_FILES_PER_SCAN, "files in one scan")):
-        groups.setdefault(tuple(group), []).append(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)))
+        groups.setdefault(tuple(group), []).append(re.sub(r"([\\*?\[\]{}])", r"\\\1", filesystem.from_uri(uri)))
     return groups
 
 
