@@ -52,11 +52,16 @@ def parse_integer(name: str) -> Column:
     return F.expr(f"IF({text} RLIKE {literal(INTEGER_PATTERN)}, try_cast({text} AS BIGINT), NULL)")
 
 
+def number_sql(text: str) -> str:
+    """``parse_number`` as SQL, for use inside a lambda."""
+    # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
+    finite = f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)"
+    return f"IF({text} RLIKE {literal(NUMBER_PATTERN)}, {finite}, NULL)"
+
+
 def parse_number(name: str) -> Column:
     """The double, if the text is a finite number in plain or exponent notation, perhaps padded."""
-    text = identifier(name)
-    number = f"try_cast({text} AS DOUBLE)"
-    return F.expr(f"IF({text} RLIKE {literal(NUMBER_PATTERN)} AND abs({number}) < double('inf'), {number}, NULL)")
+    return F.expr(number_sql(identifier(name)))
 
 
 def parse_decimal(name: str, target: T.DecimalType) -> Column:
@@ -83,10 +88,14 @@ def parse_as(name: str, target: T.DataType) -> Column:
     return F.expr(f"try_cast({identifier(name)} AS {target.simpleString()})")
 
 
+def is_mark_sql(text: str) -> str:
+    """SQL that says whether a text is a missing-value mark."""
+    return f"{text} IN ({', '.join(map(literal, MISSING_MARKS))})"
+
+
 def mark_to_null(name: str) -> Column:
     """The text unchanged, or null if it is a missing-value mark."""
-    text = identifier(name)
-    return F.expr(f"IF({text} IN ({', '.join(map(literal, MISSING_MARKS))}), NULL, {text})")
+    return F.expr(f"IF({is_mark_sql(identifier(name))}, NULL, {identifier(name)})")
 
 
 def nan_to_null(name: str) -> Column:

@@ -14,7 +14,7 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | int | float | bool | dt.date | None) -> str:
+def literal(value: str | int | float | bool | dt.date | list | None) -> str:
     """A Python value as a SQL literal; floats stay doubles and keep every digit."""
     if value is None:
         return "NULL"
@@ -25,4 +25,6 @@ def literal(value: str | int | float | bool | dt.date | None) -> str:
         return f"double('{float(value)!r}')"
     if isinstance(value, dt.date):
         return f"DATE '{value.isoformat()}'"
+    if isinstance(value, list):
+        return f"array({', '.join(map(literal, value))})"
     return str(value)

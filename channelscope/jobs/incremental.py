@@ -59,8 +59,8 @@ def merge_deliveries(table: StoredTable, changes: DataFrame, combine: Callable[[
     for delivery, first_week, last_week in sorted(spans.collect()):
         rows = pending.where(F.col("delivery") == delivery).drop("delivery")
         if table.exists():
-            stored = table.read().where(F.col("week_start").between(first_week, last_week))
-            rows = combine(stored.join(rows, table.keys, "semi").unionByName(rows))
+            stored = table.read(matching=rows).where(F.col("week_start").between(first_week, last_week))
+            rows = combine(stored.unionByName(rows))
         table.upsert(rows, {"deliveries": [*_applied(table), delivery.isoformat()]})
     return (table if table.exists() else table.replace(pending.drop("delivery"))).read()
 

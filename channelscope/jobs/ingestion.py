@@ -7,19 +7,18 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelscope.functions.aggregates import total
-from channelscope.functions.parsing import MISSING_MARKS, mark_to_null, parse_as, parse_integer, parse_number
+from channelscope.functions.parsing import parse_as, parse_integer, parse_number
 from channelscope.session import concurrently
 from channelscope.sources.schemas import CSV_DATASETS, DATE, DOUBLE, LONG, MONEY, TEXT, record
 from channelscope.sources.store import StoredTable, publish
 from channelscope.sources.uploads import (
     load_report,
-    loaded,
     named_fields,
     open_files,
     read_uploads,
-    split_records,
+    split_cells,
     typed_records,
+    with_missing_cells,
 )
 from channelscope.sources.workspace import output_folder, stage
 
@@ -32,28 +31,13 @@ def landing_file_status(spark: SparkSession, data_dir: str, output_dir: str | No
 
     The stored ``load_report`` adds the reason for each skipped file.
     """
-    opened = open_files(read_uploads(spark, data_dir))
-    file_columns = load_report(opened).columns
-    values = F.array_size(F.filter("fields", lambda field: ~field.isin(*MISSING_MARKS)))
-    report = (
-        split_records(opened, keep=file_columns[1:], keep_empty=True)
-        .withColumn("values", values)
-        .groupBy(*file_columns)
-        .agg(total("values", "values"))
-        .selectExpr(*file_columns, "record_count * size(header) - values AS missing_cells")
-    )
-    return publish(report, f"{output_folder(spark, output_dir)}/load_report").drop("skip_reason")
+    report = with_missing_cells(open_files(read_uploads(spark, data_dir)))
+    return publish(report, f"{output_folder(spark, output_dir)}/load_report").drop("file_size", "skip_reason")
 
 
 def landing_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each dataset's columns, inferred from all its uploads, and how many files have each column."""
-    records = split_records(loaded(open_files(read_uploads(spark, data_dir))), ["dataset", "header"], keep_empty=True)
-    cells = (
-        records.selectExpr("*", "posexplode(header) AS (place, column_name)")
-        .where("array_position(header, column_name) = place + 1")
-        .withColumn("value", F.get("fields", F.col("place")))
-        .withColumn("value", mark_to_null("value"))
-    )
+    cells = split_cells(open_files(read_uploads(spark, data_dir)))
     counts = cells.groupBy("dataset", "column_name").agg(
         F.expr("count_if(coalesce(record_no, 1) = 1) AS file_count"),
         F.count("record_no").alias("cells"),

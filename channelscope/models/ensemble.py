@@ -68,6 +68,10 @@ class TreeEnsemble:
             node_value=np.array([node["node_value"] for node in nodes], dtype=float),
         )
 
+    @property
+    def numeric_features(self) -> list[str]:
+        return [name for name in self.signature if name not in self.categories]
+
     def split_counts(self) -> list[int]:
         """For each feature of the signature, the number of nodes that test it."""
         is_split = self.node_children[:, 0] != np.arange(len(self.node_children))

@@ -1,4 +1,4 @@
-"""Exact order statistics that never gather a group in one task.
+"""Exact order statistics that never gather a large group in one task.
 
 Spark's exact ``percentile`` keeps all of a group's values in one buffer, and a window sorts them in
 one task. Here equal values are counted first, and the number line is cut into thin slabs. Each slab
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from channelscope.functions.parsing import nan_to_null
 from channelscope.functions.quoting import identifier, literal
+from channelscope.operators.joins import crowded_keys
 
+MAX_VALUES_IN_MEMORY = 50_000
 # Slabs per doubling of the value, which makes each 0.07% wide.
 SLABS_PER_OCTAVE = 1024
 # Lifts the logarithm of the smallest double above 0, so that the sign alone separates the two halves.
@@ -47,20 +49,13 @@ def with_running_totals(counts: DataFrame, keys: Sequence[str], value: str, weig
     return counts.join(offsets, [*keys, "_slab"]).withColumns(so_far).drop("_slab")
 
 
-def exact_quantiles(
-    frame: DataFrame, value: str, fractions: Mapping[str, float], keys: Sequence[str] = ()
-) -> DataFrame:
-    """One row per group, with a column per named fraction, interpolated linearly between neighbours.
+def _quantiles_in_memory(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    found = values.groupBy(*keys).agg(F.percentile("value", list(map(float, fractions.values()))).alias("quantiles"))
+    return found.selectExpr(*keys, *(f"quantiles[{place}] AS {identifier(name)}" for place, name in enumerate(fractions)))
 
-    Null and NaN are skipped. Groups without a value or with a null key give no row; with no keys
-    there is always one row.
-    """
-    counts = (
-        frame.select(*keys, nan_to_null(value).alias("value"))
-        .where("value IS NOT NULL")
-        .groupBy(*keys, "value")
-        .agg(F.expr("count(*) AS copies"))
-    )
+
+def _quantiles_by_slab(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    counts = values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
     ranked = with_running_totals(counts, keys, "value", ["copies"])
     neighbours, quantiles = [], []
     for name, fraction in fractions.items():
@@ -70,3 +65,29 @@ def exact_quantiles(
         neighbours.append(is_neighbour)
         quantiles.append(F.expr(f"{lower} + ({upper} - {lower}) * max({position} % 1) AS {identifier(name)}"))
     return ranked.where(" OR ".join(neighbours)).groupBy(*keys).agg(*quantiles)
+
+
+def exact_quantiles(
+    frame: DataFrame,
+    value: str,
+    fractions: Mapping[str, float],
+    keys: Sequence[str] = (),
+    max_in_memory: int = MAX_VALUES_IN_MEMORY,
+) -> DataFrame:
+    """One row per group, with a column per named fraction, interpolated linearly between neighbours.
+
+    The groups are counted first. Those proved small take Spark's ``percentile``, which needs a single
+    shuffle, and the others are sorted slab by slab.
+
+    Null and NaN are skipped. Groups without a value or with a null key give no row; with no keys
+    there is always one row.
+    """
+    values = frame.select(*keys, nan_to_null(value).alias("value")).dropna()
+    if not keys:
+        method = _quantiles_in_memory if values.count() <= max_in_memory else _quantiles_by_slab
+        return method(values, keys, fractions)
+    large = crowded_keys(values, keys, max_in_memory)
+    if large is None:
+        return _quantiles_in_memory(values, keys, fractions)
+    of_small = _quantiles_in_memory(values.join(large, list(keys), "anti"), keys, fractions)
+    return of_small.union(_quantiles_by_slab(values.join(large, list(keys), "semi"), keys, fractions))

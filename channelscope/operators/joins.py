@@ -20,6 +20,12 @@ def repeated_keys(frame: DataFrame, keys: Sequence[str], more_than: int = 1) ->
     return frame.select(*keys).dropna().groupBy(*keys).count().where(F.col("count") > more_than).drop("count")
 
 
+def crowded_keys(frame: DataFrame, keys: Sequence[str], more_than: int = MAX_ROWS_PER_KEY) -> DataFrame | None:
+    """``repeated_keys``, computed once and ready to be joined; None if there are none."""
+    crowded = broadcast_if_small(repeated_keys(frame, keys, more_than))
+    return None if crowded.isEmpty() else crowded
+
+
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], require_unique: bool = False) -> DataFrame:
     """Add the right table's columns to the left one's rows.
 
@@ -45,16 +51,15 @@ class Lookup:
 
     rows: DataFrame
     keys: Sequence[str]
-    crowded_keys: DataFrame | None = None
+    crowded: DataFrame | None
 
     @classmethod
     def prepare(cls, rows: DataFrame, keys: Sequence[str], max_rows_per_key: int = MAX_ROWS_PER_KEY) -> Lookup:
-        crowded = broadcast_if_small(repeated_keys(rows, keys, max_rows_per_key))
-        return cls(rows, keys, None if crowded.isEmpty() else crowded)
+        return cls(rows, keys, crowded_keys(rows, keys, max_rows_per_key))
 
     def attach_to(self, left: DataFrame) -> DataFrame:
         """The left join: one row per matching pair, and nulls where there is no match."""
-        keys, crowded = list(self.keys), self.crowded_keys
+        keys, crowded = list(self.keys), self.crowded
         if crowded is None:
             return left_join(left, self.rows, keys)
         ordinary = left_join(left.join(crowded, keys, "anti"), self.rows.join(crowded, keys, "anti"), keys)

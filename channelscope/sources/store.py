@@ -51,6 +51,11 @@ class _Commit:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
+    numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+    return functools.reduce(DataFrame.unionByName, numbered)
+
+
 class StoredTable:
     """A table at ``location``. Give ``keys`` to merge rows into it, and to read it after merging.
 
@@ -87,13 +92,17 @@ class StoredTable:
         """Where the current rows are, for tools that read the files directly."""
         return self._paths(self._last_commit())
 
-    def read(self) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, only those that share its key columns with one of its rows."""
         commit = self._last_commit()
         if not commit.number:
             raise InputError(f"no table has been written at {self.location}")
-        if self.keys and len(commit.folders) > 1:
-            return self._newest_per_key(self._layers(commit))
-        return self._load(commit, self._paths(commit))
+        is_layered = self.keys and len(commit.folders) > 1
+        rows = _stacked(self._layers(commit)) if is_layered else self._load(commit, self._paths(commit))
+        if matching is not None:
+            shared = [name for name in self.keys if name in matching.columns]
+            rows = rows.join(matching.select(*shared), shared, "semi").select(*rows.columns)
+        return self._newest_per_key(rows) if is_layered else rows
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write stored: at least all that it changed."""
@@ -115,7 +124,7 @@ class StoredTable:
         last = self._last_commit()
         if len(last.folders) < MAX_MERGED_FOLDERS:
             return self._write(rows, last, last.folders, notes)
-        return self._write(self._newest_per_key([*self._layers(last), rows]), last, [], notes)
+        return self._write(self._newest_per_key(_stacked([*self._layers(last), rows])), last, [], notes)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.location}/_commits/{number:012d}.json"
@@ -134,11 +143,9 @@ class StoredTable:
     def _layers(self, commit: _Commit) -> list[DataFrame]:
         return [self._load(commit, [path]) for path in self._paths(commit)]
 
-    def _newest_per_key(self, layers: list[DataFrame]) -> DataFrame:
-        numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
+    def _newest_per_key(self, stacked: DataFrame) -> DataFrame:
         recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-        rows = functools.reduce(DataFrame.unionByName, numbered).withColumn("_recency", recency)
-        return rows.where("_recency = 1").drop("_layer", "_recency")
+        return stacked.withColumn("_recency", recency).where("_recency = 1").drop("_layer", "_recency")
 
     def _write(self, rows: DataFrame, last: _Commit, kept: list[str], notes: Notes | None) -> StoredTable:
         number = last.number + 1

@@ -59,7 +59,7 @@ def stream_current_recommendation(
         bounds = market.bounds(sales)
         rescore_all = bounds != bounds_in_use
         if not rescore_all:
-            sales = sales.join(weekly.last_written().select("city_id").distinct(), "city_id", "semi")
+            sales = weekly.read(matching=weekly.last_written().select("city_id").distinct())
         latest = latest_recommendations(score_weekly_sales(sales, market, bounds), rules)
         (current.replace if rescore_all else current.upsert)(latest)
         bounds_in_use = bounds
@@ -99,6 +99,6 @@ def stream_sales_with_factors(
 
     def rejoin(changed: DataFrame, _: int) -> None:
         touched = sides.upsert(changed).last_written().select(*CITY_WEEK).distinct()
-        joined.upsert(_join_sides(sides.read().join(touched, list(CITY_WEEK), "semi")))
+        joined.upsert(_join_sides(sides.read(matching=touched)))
 
     return repeat_rows(run_stream(totals, "update", rejoin, joined, pace), "copies")

@@ -7,6 +7,7 @@ import pytest
 
 from channelscope.jobs import ingestion
 from channelscope.jobs.scoring import score_files_job, scoring_signature_check
+from channelscope.sources import uploads
 from channelscope.sources.schemas import CSV_DATASETS
 from channelscope.sources.uploads import open_files, read_uploads, split_records
 from channelscope.streaming.serving import stream_score_files
@@ -55,6 +56,16 @@ def test_very_long_fields_and_wide_records_parse(spark, tmp_path):
     assert_parsed_alike(spark, write_files(tmp_path, contents))
 
 
+def test_large_files_give_the_same_results_in_bundles(spark, awkward_dir, monkeypatch):
+    queries = (ingestion.landing_file_status, ingestion.landing_column_types, scoring_signature_check, score_files_job)
+    expected = [rows_of(query(spark, awkward_dir)) for query in queries]
+    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", 2)
+    monkeypatch.setattr(uploads, "RECORDS_PER_BUNDLE", 4)
+    assert_parsed_alike(spark, awkward_dir)
+    for query, rows in zip(queries, expected, strict=True):
+        assert_same_rows(query(spark, awkward_dir), rows)
+
+
 def test_a_folder_of_files_reads_like_the_table(spark, awkward_dir, tmp_path):
     folder = tmp_path / "drop box"
     for row in table_rows(awkward_dir, "landing_files"):
