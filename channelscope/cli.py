@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from channelscope.catalog import QUERIES
 from channelscope.errors import ChannelScopeError
 from channelscope.session import build_session
-from channelscope.sources.store import FORMAT_OPTIONS, StoredTable
+from channelscope.sources.store import FORMAT_OPTIONS, publish
 from channelscope.sources.workspace import output_folder, staging_scope
 
 logger = logging.getLogger("channelscope")
@@ -70,6 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. A job stores its own tables; a plain query's result is stored under its name."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logger.setLevel(logging.INFO)
     query, spark = QUERIES[options["command"]], build_session(options["master"])
     try:
         location = options["output_dir"] = output_folder(spark, options["output_dir"])
@@ -77,8 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         with staging_scope(spark):
             result = query(spark, options["input"], **keywords)
             if "output_dir" not in keywords:
-                table = StoredTable(spark, f"{location}/{query.__name__}", file_format=options["format"]).replace(result)
-                result, (location,) = table.read(), table.folders()
+                result = publish(result, f"{location}/{query.__name__}", options["format"])
             if options["show"]:
                 result.show(options["show"])
     except ChannelScopeError as error:

@@ -16,6 +16,7 @@ from channelscope.config import CITY_WEEK, DEFAULT_RULES, LABEL, Rules
 from channelscope.functions.dates import quarter_of
 from channelscope.operators.joins import left_join
 from channelscope.operators.ranking import top_per_group
+from channelscope.operators.sizing import MAX_DATES, collect_at_most, distinct_dates
 from channelscope.plans.panel import Market, clean_factors
 from channelscope.plans.sales import (
     MONEY_TOTAL,
@@ -56,7 +57,7 @@ def merge_deliveries(table: StoredTable, changes: DataFrame, combine: Callable[[
     """
     pending = stage(_not_applied(changes, table), partition_by="delivery")
     spans = pending.groupBy("delivery").agg(F.min("week_start"), F.max("week_start"))
-    for delivery, first_week, last_week in sorted(spans.collect()):
+    for delivery, first_week, last_week in sorted(collect_at_most(spans, MAX_DATES, "deliveries")):
         rows = pending.where(F.col("delivery") == delivery).drop("delivery")
         if table.exists():
             stored = table.read(matching=rows).where(F.col("week_start").between(first_week, last_week))
@@ -68,7 +69,7 @@ def merge_deliveries(table: StoredTable, changes: DataFrame, combine: Callable[[
 def quarantine_deliveries(table: StoredTable, rows: DataFrame) -> None:
     """Append the unusable rows of the deliveries that the quarantine does not hold yet."""
     fresh = stage(_not_applied(rows, table))
-    deliveries = [row.delivery.isoformat() for row in fresh.select("delivery").distinct().collect()]
+    deliveries = [day.isoformat() for day in distinct_dates(fresh, "delivery")]
     if deliveries or not table.exists():
         table.append(fresh, {"deliveries": [*_applied(table), *deliveries]})
 
@@ -83,7 +84,7 @@ def _add_up_sales(rows: DataFrame) -> DataFrame:
 
 
 def weekly_sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each quarter's delivery of sales into ``weekly_channel_sales``; late rows correct old weeks.
+    """Merge each quarter's delivery of sales into ``merged_weekly_sales``; late rows correct old weeks.
 
     A delivery is applied once, so offer it only when it is complete. Rows without a valid date go to
     ``quarantined_sales``.
@@ -95,12 +96,13 @@ def weekly_sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
         .groupBy(*SALES_KEY, "delivery")
         .agg(*overall_totals(), F.expr("1L AS deliveries"), F.max("received_at").alias("last_received_at"))
     )
-    table, _ = concurrently(
+    table = StoredTable(spark, f"{output}/merged_weekly_sales", SALES_KEY)
+    merged, _ = concurrently(
         spark,
-        lambda: merge_deliveries(StoredTable(spark, f"{output}/weekly_channel_sales", SALES_KEY), changes, _add_up_sales),
+        lambda: merge_deliveries(table, changes, _add_up_sales),
         lambda: quarantine_deliveries(StoredTable(spark, f"{output}/quarantined_sales"), undated_sales(sales)),
     )
-    return table
+    return merged
 
 
 def _latest_revisions(rows: DataFrame, keys: Sequence[str] = CITY_WEEK) -> DataFrame:
@@ -118,12 +120,13 @@ def market_factor_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     factors = _with_delivery(read_table(spark, data_dir, "market_factors"))
     has_key = F.expr("week_start IS NOT NULL AND city_id IS NOT NULL")
     changes = _latest_revisions(clean_factors(factors.where(has_key)), [*CITY_WEEK, "delivery"])
-    table, _ = concurrently(
+    table = StoredTable(spark, f"{output}/current_factors", CITY_WEEK)
+    merged, _ = concurrently(
         spark,
-        lambda: merge_deliveries(StoredTable(spark, f"{output}/current_factors", CITY_WEEK), changes, _latest_revisions),
+        lambda: merge_deliveries(table, changes, _latest_revisions),
         lambda: quarantine_deliveries(StoredTable(spark, f"{output}/quarantined_factors"), factors.where(~has_key)),
     )
-    return table
+    return merged
 
 
 def _absorb_new_sales(table: StoredTable, retail_sales: DataFrame, rules: Rules) -> DataFrame:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from channelscope.config import MAIN_MODEL
 from channelscope.errors import NoTrainingRows
-from channelscope.jobs.promotion import Verdict, hold_contests
+from channelscope.jobs.promotion import Verdict, challenge_serving_version
 from channelscope.jobs.registration import register_run
 from channelscope.jobs.training import run_training
 from channelscope.models.boosting import BoostingParams
 from channelscope.models.drift import compare_distributions
 from channelscope.models.tracking import Tracker
-from channelscope.operators.sizing import local_table
-from channelscope.operators.splitting import with_split
+from channelscope.operators.sizing import distinct_dates, local_table
+from channelscope.operators.splitting import held_out
 from channelscope.plans.scores import labelled
 from channelscope.sources.schemas import FEATURES
 from channelscope.sources.store import StoredTable
@@ -73,11 +73,9 @@ class DriftWatch:
         known = labelled(self.rows.where(F.col("week_start") < start + self.length))
         run_training(known, ["row_id"], FEATURES, self.params, tracker, experiment, "run")
         candidate = register_run(tracker, tracker.best_run_of(experiment), self.model_name).version_no
-        holdout = with_split(labelled(self.period(start)), ["row_id"], seed=self.params.seed).where("split = 'test'")
-        contest = {self.model_name: (candidate, tracker.serving_version(self.model_name, other_than=candidate))}
-        (verdict,) = hold_contests(tracker, holdout, contest, f"{tracker.artifact_uri(experiment, 'run')}/promotion_report")
-        tracker.deploy({self.model_name: verdict.serving_version or candidate})
-        return verdict
+        holdout = held_out(labelled(self.period(start)), ["row_id"], self.params.seed)
+        report_location = f"{tracker.artifact_uri(experiment, 'run')}/promotion_report"
+        return challenge_serving_version(tracker, holdout, self.model_name, candidate, report_location)
 
     def check(self, baseline_start: dt.date, start: dt.date) -> tuple[tuple, dt.date]:
         """The log entry for a period, and the start of the baseline for the next."""
@@ -116,7 +114,7 @@ def drift_triggered_retraining(
     output = output_folder(spark, output_dir)
     rows, length = read_table(spark, data_dir, "feature_rows"), dt.timedelta(weeks=weeks_per_check)
     watch = DriftWatch(rows, Tracker(spark, output, data_dir), model_name, length, min_distance, params)
-    weeks = sorted(row.week_start for row in rows.select("week_start").distinct().collect())
+    weeks = distinct_dates(rows, "week_start")
     log = StoredTable(spark, f"{output}/drift_checks")
     if weeks:
         notes = {name: dt.date.fromisoformat(day) for name, day in log.notes().items()}
@@ -126,4 +124,4 @@ def drift_triggered_retraining(
             entry, baseline = watch.check(baseline, start)
             progress = {"baseline_start": baseline.isoformat(), "last_period_start": start.isoformat()}
             log.append(local_table(spark, [entry], CHECK_SCHEMA), progress)
-    return log.read() if log.exists() else local_table(spark, [], CHECK_SCHEMA)
+    return log.read().orderBy("period_start") if log.exists() else local_table(spark, [], CHECK_SCHEMA)

@@ -9,8 +9,8 @@ WITH staged AS (
     FROM staged JOIN feature_rows USING (row_id)
     GROUP BY row_id, round_no, optimal_channel
 )
-SELECT round_no, count(*) AS holdout_rows, avg(is_right::INT) AS accuracy, avg(loss) AS log_loss,
+SELECT round_no, count(loss) AS holdout_rows, avg(is_right::INT) AS accuracy, avg(loss) AS log_loss,
     row_number() OVER (ORDER BY accuracy DESC, round_no) = 1 AS is_best
-FROM outcomes
-WHERE loss IS NOT NULL
+FROM (SELECT DISTINCT unnest(trees).round_no AS round_no FROM applied_versions)
+LEFT JOIN (SELECT * FROM outcomes WHERE loss IS NOT NULL) USING (round_no)
 GROUP BY round_no

@@ -122,8 +122,9 @@ class Tracker:
 
     def serving_version(self, model_name: str, other_than: int | None = None) -> int | None:
         """The deployed version. Before any deployment, the newest one that is not the challenger ``other_than``."""
-        if deployed := self.deployed_versions().get(model_name):
-            return deployed
+        deployed = self.deployed_versions()
+        if model_name in deployed:
+            return deployed[model_name]
         versions = self.read("model_versions").where(F.col("model_name") == model_name)
         newest = newest_versions(versions.where(~F.col("version_no").eqNullSafe(other_than)), 1).select("version_no")
         return next((row.version_no for row in newest.collect()), None)
@@ -194,7 +195,8 @@ def find_model(versions: DataFrame, model_name: str, version_no: int | None = No
         matching = matching.where(F.col("version_no") == version_no)
     found = matching.orderBy(F.desc("created_at"), F.desc("version_no")).limit(1).toArrow().to_pylist()
     if not found:
-        raise ModelError(f"the registry has no {f'version {version_no}' if version_no else 'version'} of {model_name}")
+        wanted = "version" if version_no is None else f"version {version_no}"
+        raise ModelError(f"the registry has no {wanted} of {model_name}")
     return found[0]["version_no"], _model_of(versions.sparkSession, found[0])
 
 

@@ -23,11 +23,11 @@ from channelscope.models.features import MODEL_INPUTS, VALIDATION_START, labelle
 from channelscope.models.inference import with_prediction
 from channelscope.models.metrics import collect_metrics, confusion_counts, report_rows
 from channelscope.models.tracking import Run, Tracker, utc_now
-from channelscope.operators.sizing import collect_at_most, local_table
+from channelscope.operators.sizing import collect_at_most, distinct_dates, local_table
 from channelscope.operators.splitting import with_fold
 from channelscope.plans.scores import labelled
 from channelscope.session import concurrently
-from channelscope.sources.store import publish
+from channelscope.sources.store import StoredTable, publish
 from channelscope.sources.tables import read_table
 from channelscope.sources.workspace import output_folder, stage
 
@@ -83,7 +83,7 @@ def walk_forward_backtest(
     output = output_folder(spark, output_dir)
     rows = labelled_feature_rows(spark, data_dir).withColumn("period_start", half_year_of("week_start"))
     week = F.col("week_start")
-    periods = [row.period_start for row in rows.where(week >= start).select("period_start").distinct().collect()]
+    periods = distinct_dates(rows.where(week >= start), "period_start")
     turns = [(week < period, (week >= max(start, period)) & (F.col("period_start") == period)) for period in periods]
     predictions = _predict_in_turn(rows, turns, BoostingParams(rounds=rounds)).select(
         "row_id", "period_start", "train_rows", "actual_label", "predicted_label"
@@ -106,7 +106,7 @@ def tune_channel_model(
     """Try each depth with each learning rate, judged on later weeks, and mark the best setting by weighted F1.
 
     Every setting is recorded as a run of one new experiment, with its saved model, so that the
-    registration job picks up the best.
+    registration job picks up the best. That one is also stored as ``best_model``.
     """
     tracker = Tracker(spark, output_folder(spark, output_dir))
     experiment = f"tuning-{uuid.uuid4().hex[:12]}"
@@ -129,6 +129,7 @@ def tune_channel_model(
     )
     tracker.record_runs(experiment, runs)
     best = max(runs, key=lambda run: run.metrics.get("f1_score", 0.0))
+    publish(StoredTable(spark, f"{best.artifact_uri}/model").read(), f"{tracker.location}/best_model")
     return local_table(
         spark,
         [

@@ -51,7 +51,8 @@ def with_running_totals(counts: DataFrame, keys: Sequence[str], value: str, weig
 
 def _quantiles_in_memory(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     found = values.groupBy(*keys).agg(F.percentile("value", list(map(float, fractions.values()))).alias("quantiles"))
-    return found.selectExpr(*keys, *(f"quantiles[{place}] AS {identifier(name)}" for place, name in enumerate(fractions)))
+    named = (f"quantiles[{place}] AS {identifier(name)}" for place, name in enumerate(fractions))
+    return found.selectExpr(*keys, *named)
 
 
 def _quantiles_by_slab(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:

@@ -45,8 +45,8 @@ class Lookup:
     """The right side of a left join, whose keys may repeat any number of times.
 
     Spark splits a skewed partition only on the left of a left join. Keys that are crowded on the
-    right are sure to match, so they go through an inner join instead. There the right rows stay
-    where they were read if their partners can be broadcast, and either side can be split if not.
+    right are sure to match, so they go through an inner join instead. Their rows are dealt out
+    evenly and meet their partners by broadcast; if the partners are too many, Spark can split either side.
     """
 
     rows: DataFrame
@@ -64,7 +64,8 @@ class Lookup:
             return left_join(left, self.rows, keys)
         ordinary = left_join(left.join(crowded, keys, "anti"), self.rows.join(crowded, keys, "anti"), keys)
         partners = broadcast_if_small(left.join(crowded, keys, "semi"))
-        return ordinary.unionByName(self.rows.join(crowded, keys, "semi").join(partners, keys))
+        spread = self.rows.join(crowded, keys, "semi").repartition(left.sparkSession.sparkContext.defaultParallelism)
+        return ordinary.unionByName(spread.join(partners, keys))
 
 
 def with_group_totals(frame: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:

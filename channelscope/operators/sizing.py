@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from channelscope.sources.workspace import stage
 
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 16 << 20
+MAX_DATES = 100_000
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -33,6 +35,12 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def distinct_dates(frame: DataFrame, name: str) -> list[dt.date]:
+    """The dates in a column, in order. The calendar limits their number, not the size of the table."""
+    dates = frame.select(name).dropna().distinct()
+    return sorted(row[name] for row in collect_at_most(dates, MAX_DATES, f"dates in {name}"))
+
+
 def fetch_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
     """The whole table if it is within the broadcast limits, else None."""
     rows = frame.limit(max_rows + 1).toArrow()

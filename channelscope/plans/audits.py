@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,9 +103,10 @@ def channel_spelling_audit(spark: SparkSession, data_dir: str, rules: Rules = DE
             .withColumn("table_name", F.lit(table_name))
             .withColumn("known_key", lookup("spelling", dict(zip(known, rules.keys, strict=True))))
         )
+    letters = F.regexp_replace("spelling", "[^A-Za-z]", "")
     return (
         _union(spellings)
-        .withColumn("letters", F.lower(F.regexp_replace("spelling", "[^A-Za-z]", "")))
+        .withColumn("letters", F.translate(letters, string.ascii_uppercase, string.ascii_lowercase))
         .select(
             "table_name",
             "spelling",

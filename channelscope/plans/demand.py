@@ -119,6 +119,5 @@ def market_factor_correlation(spark: SparkSession, data_dir: str, rules: Rules =
         .agg(F.count("value").alias("weeks"), *(_correlation("value", name).alias(name) for name in units))
     )
     correlation = F.when(F.abs("correlation") <= NEGLIGIBLE_CORRELATION, 0.0).otherwise(F.col("correlation"))
-    return stack(correlations, ["city_id", "factor", "weeks"], "channel_key", rules.keys, {"correlation": units}).select(
-        "city_id", "channel_key", "factor", "weeks", correlation.alias("correlation")
-    )
+    per_channel = stack(correlations, ["city_id", "factor", "weeks"], "channel_key", rules.keys, {"correlation": units})
+    return per_channel.select("city_id", "channel_key", "factor", "weeks", correlation.alias("correlation"))

@@ -76,7 +76,8 @@ def channel_streaks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     opens_streak = ~weeks_away(LABEL, -1, series).eqNullSafe(F.col(LABEL))
     return (
         weekly_labels(RawInputs.read(spark, data_dir), rules)
-        .withColumns({"opened": F.when(opens_streak, F.col("week_start")), "next_channel": weeks_away(LABEL, 1, series)})
+        .withColumn("opened", F.when(opens_streak, F.col("week_start")))
+        .withColumn("next_channel", weeks_away(LABEL, 1, series))
         .withColumn("first_week", F.max("opened").over(series))
         .where(~F.col("next_channel").eqNullSafe(F.col(LABEL)))
         .selectExpr(

@@ -18,7 +18,7 @@ from channelscope.operators.sizing import local_table
 from channelscope.plans.panel import Market, Panel, build_panel
 from channelscope.plans.sales import add_up_weekly_sales, channel_totals, pivot_weekly_sales, usable_sales
 from channelscope.session import concurrently
-from channelscope.sources.store import publish
+from channelscope.sources.store import StoredTable, publish
 from channelscope.sources.tables import RawInputs, received_before
 from channelscope.sources.workspace import output_folder, stage
 
@@ -63,9 +63,9 @@ def score_columns(rules: Rules = DEFAULT_RULES) -> list[str]:
     return ["demographic_score", *rules.columns("market"), *rules.columns("combined"), LABEL]
 
 
-def score_panel(panel: Panel) -> DataFrame:
-    """Score every row of a panel against the panel's own bounds."""
-    return with_scores(panel.rows, panel.market.bounds(panel.weekly_sales), panel.market.rules)
+def score_panel(panel: Panel, bounds: Bounds | None = None) -> DataFrame:
+    """Score every row of a panel, by its own bounds unless others are given."""
+    return with_scores(panel.rows, bounds or panel.market.bounds(panel.weekly_sales), panel.market.rules)
 
 
 def score_weekly_sales(weekly_sales: DataFrame, market: Market, bounds: Bounds | None = None) -> DataFrame:
@@ -88,10 +88,16 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(LABEL).isNotNull())
 
 
-def channel_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The demographic, market and combined scores of every panel row, and its best channel."""
+def channel_scores(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, stored_bounds: str | None = None
+) -> DataFrame:
+    """The demographic, market and combined scores of every panel row, and its best channel.
+
+    ``stored_bounds`` is the location of an earlier run's ``scaling_bounds``, to score on that run's scale.
+    """
+    bounds = load_bounds(StoredTable(spark, stored_bounds).read()) if stored_bounds else None
     panel = build_panel(RawInputs.read(spark, data_dir), rules, with_median_income=False)
-    return score_panel(panel).select(*CITY_WEEK, *score_columns(rules))
+    return score_panel(panel, bounds).select(*CITY_WEEK, *score_columns(rules))
 
 
 def channel_ranking(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

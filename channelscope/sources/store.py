@@ -10,6 +10,7 @@ from __future__ import annotations
 import bisect
 import functools
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from channelscope.errors import InputError
 from channelscope.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 # Merged changes are folded into one folder once a reader would have to combine this many.
 MAX_MERGED_FOLDERS = 16
 
@@ -131,7 +134,9 @@ class StoredTable:
 
     def _last_commit(self) -> _Commit:
         number = self.version()
-        return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(number)))) if number else _Commit()
+        if not number:
+            return _Commit()
+        return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(number))))
 
     def _paths(self, commit: _Commit) -> list[str]:
         return [f"{self.location}/{folder}" for folder in commit.folders]
@@ -155,6 +160,7 @@ class StoredTable:
         self._own_folders.add(folder)
         commit = _Commit(number, rows.schema.jsonValue(), [*kept, folder], {**last.notes, **(notes or {})})
         filesystem.create_text(self.spark, self._commit_path(number), json.dumps(asdict(commit)), f"{path}/_draft")
+        logger.info("committed %s", path)
         self._tidy(still_read={*last.folders, *commit.folders})
         return self
 

@@ -58,5 +58,5 @@ def run_stream(
 
 
 def keep_current(totals: DataFrame, target: StoredTable, pace: Pace) -> DataFrame:
-    """Merge the changed rows of a streaming aggregate into a table. They are totals, so repeating a batch is harmless."""
+    """Merge a streaming aggregate's changed rows into a table. They are totals, so a repeated batch is harmless."""
     return run_stream(totals, "update", lambda changed, _: target.upsert(changed), target, pace)

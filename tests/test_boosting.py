@@ -94,6 +94,20 @@ def test_order_partitioning_and_checkpoints_do_not_change_the_model(rows, monkey
     assert fit_boosted_trees(rows.orderBy(F.desc("b")).repartition(11), FEATURES, "label", PARAMS) == expected
 
 
+def test_losing_the_cached_rows_midway_does_not_change_the_model(spark, rows, monkeypatch):
+    expected, grow = fit_boosted_trees(rows, FEATURES, "label", PARAMS), boosting._Round.grow
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+
+    def grow_and_lose_blocks(*arguments):
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            blocks.removeRdd(rdd_id)
+        grow(*arguments)
+
+    monkeypatch.setattr(boosting._Round, "grow", grow_and_lose_blocks)
+    assert fit_boosted_trees(rows, FEATURES, "label", PARAMS) == expected
+    assert not spark._jsc.getPersistentRDDs()
+
+
 def test_a_saved_model_predicts_as_its_trees_say(spark, rows, output):
     model = fit_boosted_trees(rows, FEATURES, "label", PARAMS)
     model.save(spark, output)

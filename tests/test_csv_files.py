@@ -17,6 +17,7 @@ def test_charset_and_column_order_are_found_per_file(spark, tmp_path):
 
 
 def test_one_late_byte_decides_the_charset_of_a_file_that_many_tasks_read(spark, tmp_path):
+    # Made up for the test: UTF-8 text that is spoiled by its last byte.
     (tmp_path / "large.csv").write_bytes(b"name\n" + "é\n".encode() * 20_000 + b"\xe9\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     try:

@@ -14,11 +14,12 @@ from channelscope.operators.sizing import local_table
 from channelscope.plans.cities import city_income_brackets
 from channelscope.plans.competitors import competitor_impact
 from channelscope.plans.consumers import consumer_profile, price_sensitivity_crosstab, top_flavor
-from channelscope.plans.panel import build_panel, scaled_columns
+from channelscope.plans.panel import build_panel, panel_scaling_bounds, scaled_columns
 from channelscope.plans.sales import weekly_sales_panel
 from channelscope.plans.scores import channel_scores, weight_sensitivity, with_scores
 from channelscope.sources.tables import RawInputs
-from tests.support import rows_of, stored_rows, tuples_of, write_table
+from channelscope.sql_definitions import sql_definition
+from tests.support import assert_matches_sql, copy_tables, rows_of, stored_rows, table_rows, tuples_of, write_table
 
 
 def write_rows(folder, name, columns, rows):
@@ -121,6 +122,15 @@ def test_changed_weights_move_as_many_labels_as_the_sensitivity_report_says(spar
     assert dict(labels.groupBy("optimal_channel").count().collect()) == dict(report.select("channel_label", "wins").collect())
 
 
+def test_stored_bounds_keep_the_scale_when_new_sales_arrive(spark, awkward_dir, tmp_path, output):
+    panel_scaling_bounds(spark, awkward_dir, output)
+    record_sale = {"sale_date": "2024-04-09", "city_id": 99, "channel": "HoReCa", "sales_amount": Decimal(10**6)}
+    folder = copy_tables(awkward_dir, tmp_path / "later")
+    write_table(folder, "retail_sales", [*table_rows(awkward_dir, "retail_sales"), record_sale])
+    scores = channel_scores(spark, folder, stored_bounds=f"{output}/scaling_bounds")
+    assert_matches_sql(scores.where("city_id != 99"), awkward_dir, sql_definition("channel_scores"))
+
+
 def test_other_channels_and_dates_can_be_configured(spark, awkward_dir):
     kiosk = Channel("kiosk", "HORECA", "E Commerce", "Kiosk", ("Other",))
     scores = channel_scores(spark, awkward_dir, Rules(channels=(CHANNELS[0], kiosk), excluded_dates=()))

@@ -1,10 +1,13 @@
 """Every query whose result SQL can state gives exactly that result, on sample and on awkward tables."""
 
+import re
+
 import pytest
 
 from channelscope.catalog import QUERIES
+from channelscope.sources.schemas import TABLES
 from channelscope.sql_definitions import sql_definition
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, copy_tables, physical_plan, write_table
 
 SAME_NAME = """
     input_quality_report join_key_audit channel_spelling_audit panel_coverage_gaps
@@ -32,8 +35,28 @@ DEFINITIONS = {name: name for name in SAME_NAME} | {
     "stream_brand_impact": "reported_brand_impact",
     "stream_model_accuracy": "model_accuracy",
 }
+FIXED_SIZE = {
+    "input_quality_report": 32,
+    "panel_scaling_bounds": 25,
+    "weight_sensitivity": 45,
+    "channel_transitions": 25,
+    "feature_drift": 29,
+    "boosting_round_accuracy": 20,
+}
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_definition(DEFINITIONS[name]))
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, sql_definition(DEFINITIONS[name]))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+
+@pytest.mark.parametrize("name", FIXED_SIZE)
+def test_reports_of_fixed_size_keep_their_rows_without_input(spark, small_dir, tmp_path, name):
+    folder = copy_tables(small_dir, tmp_path)
+    for table in TABLES.keys() - {"model_versions"}:
+        write_table(folder, table, [])
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, folder, sql_definition(name))
+    assert result.count() == FIXED_SIZE[name]
