@@ -1,6 +1,7 @@
 SELECT DISTINCT ON (week_start, city_id) *
 FROM (
-    SELECT week_start, city_id, if(isnan(avg_temp_c), NULL, avg_temp_c) AS avg_temp_c, if(isnan(rainfall_mm), NULL, rainfall_mm) AS rainfall_mm,
+    SELECT week_start, city_id, if(isnan(avg_temp_c), NULL, avg_temp_c) AS avg_temp_c,
+        if(isnan(rainfall_mm), NULL, rainfall_mm) AS rainfall_mm,
         festival, bulletin, received_at
     FROM market_factors
 )

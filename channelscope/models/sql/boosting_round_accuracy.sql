@@ -1,6 +1,7 @@
 -- uses: applied_versions, tree_walks
 WITH staged AS (
-    SELECT row_id, round_no, class_label, sum(node_value) OVER (PARTITION BY row_id, class_label ORDER BY round_no) AS margin
+    SELECT row_id, round_no, class_label,
+        sum(node_value) OVER (PARTITION BY row_id, class_label ORDER BY round_no) AS margin
     FROM tree_walks
     WHERE is_leaf
 ), outcomes AS (

@@ -3,8 +3,10 @@ WITH periods AS (
     SELECT feature, value, week_start < DATE '2022-01-01' AS is_baseline FROM feature_values
 ), shares AS (
     SELECT *,
-        count(value) FILTER (is_baseline) OVER so_far / nullif(count(value) FILTER (is_baseline) OVER whole, 0) AS earlier,
-        count(value) FILTER (NOT is_baseline) OVER so_far / nullif(count(value) FILTER (NOT is_baseline) OVER whole, 0) AS later
+        count(value) FILTER (is_baseline) OVER so_far
+            / nullif(count(value) FILTER (is_baseline) OVER whole, 0) AS earlier,
+        count(value) FILTER (NOT is_baseline) OVER so_far
+            / nullif(count(value) FILTER (NOT is_baseline) OVER whole, 0) AS later
     FROM periods
     WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value)
 )

@@ -5,7 +5,8 @@ WITH pairs AS (
     FROM ranked_versions AS newer
     JOIN ranked_versions AS older ON older.model_name = newer.model_name AND older.recency = newer.recency + 1
 ), shared AS (
-    SELECT a.version_id AS candidate_id, b.version_id AS champion_id, a.is_right AS candidate_right, b.is_right AS champion_right
+    SELECT a.version_id AS candidate_id, b.version_id AS champion_id, a.is_right AS candidate_right,
+        b.is_right AS champion_right
     FROM judged_cases AS a JOIN judged_cases AS b USING (case_id)
 )
 SELECT model_name, candidate_version, champion_version, count(candidate_right) AS shared_cases,

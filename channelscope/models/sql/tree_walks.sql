@@ -2,7 +2,8 @@
 -- Needs applied_versions: the registry rows whose trees are walked.
 -- uses: feature_values
 WITH RECURSIVE forest AS (
-    SELECT version_id, round_no, class_label, generate_subscripts(nodes, 1) - 1 AS node_no, unnest(nodes, recursive := true)
+    SELECT version_id, round_no, class_label, generate_subscripts(nodes, 1) - 1 AS node_no,
+        unnest(nodes, recursive := true)
     FROM (SELECT version_id, unnest(trees, max_depth := 2) FROM applied_versions)
 ), visits AS (
     SELECT row_id, forest.*, CAST(NULL AS VARCHAR) AS tested, CAST(0 AS DOUBLE) AS credit
@@ -11,7 +12,8 @@ WITH RECURSIVE forest AS (
     UNION ALL
     SELECT step.row_id, child.*, step.feature, child.node_value - step.node_value
     FROM (
-        SELECT *, CASE WHEN value IS NULL THEN if_missing WHEN value < threshold THEN if_below ELSE if_not_below END AS target
+        SELECT *, CASE WHEN value IS NULL THEN if_missing WHEN value < threshold THEN if_below ELSE if_not_below END
+            AS target
         FROM visits JOIN feature_values USING (row_id, feature)
     ) AS step
     JOIN forest AS child ON child.version_id = step.version_id AND child.round_no = step.round_no

@@ -8,5 +8,6 @@ SELECT spellings.*, known.channel_key IS NOT NULL AS is_known, coalesce(known.ch
     alike.channel_key AS suggested_key
 FROM spellings
 LEFT JOIN channels AS known ON spelling = if(table_name = 'consumer_behavior', known.consumer_name, known.retail_name)
-LEFT JOIN channels AS alike ON lower(regexp_replace(spelling, '[^A-Za-z]', '', 'g')) = replace(alike.channel_key, '_', '')
+LEFT JOIN channels AS alike ON lower(regexp_replace(spelling, '[^A-Za-z]', '', 'g')) = replace(alike.channel_key, '_',
+    '')
 WHERE spelling IS NOT NULL

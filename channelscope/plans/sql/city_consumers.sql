@@ -7,7 +7,8 @@ SELECT city_id,
     count(customer_id) FILTER (preferred_channel = 'Modern Trade') AS customers_modern_trade,
     count(customer_id) FILTER (preferred_channel = 'Q-commerce') AS customers_q_commerce,
     coalesce(sum(purchase_frequency) FILTER (preferred_channel = 'E-commerce'), 0)::BIGINT AS frequency_e_commerce,
-    coalesce(sum(purchase_frequency) FILTER (preferred_channel = 'General Trade'), 0)::BIGINT AS frequency_general_trade,
+    coalesce(sum(purchase_frequency) FILTER (preferred_channel = 'General Trade'),
+        0)::BIGINT AS frequency_general_trade,
     coalesce(sum(purchase_frequency) FILTER (preferred_channel = 'HoReCa'), 0)::BIGINT AS frequency_horeca,
     coalesce(sum(purchase_frequency) FILTER (preferred_channel = 'Modern Trade'), 0)::BIGINT AS frequency_modern_trade,
     coalesce(sum(purchase_frequency) FILTER (preferred_channel = 'Q-commerce'), 0)::BIGINT AS frequency_q_commerce,
@@ -19,7 +20,8 @@ SELECT city_id,
     count(customer_id) FILTER (age_group = '36-45') / nullif(unique_customers, 0) AS age_36_45,
     count(customer_id) FILTER (age_group = '46-55') / nullif(unique_customers, 0) AS age_46_55,
     count(customer_id) FILTER (age_group = '55+') / nullif(unique_customers, 0) AS age_55_plus,
-    least(count(preferred_channel), count(price_sensitivity), count(age_group), count(preferred_flavor)) > 0 AS is_profiled
+    least(count(preferred_channel), count(price_sensitivity), count(age_group),
+        count(preferred_flavor)) > 0 AS is_profiled
 FROM consumer_behavior
 WHERE city_id IS NOT NULL
 GROUP BY city_id

@@ -8,6 +8,7 @@ SELECT week_start, channel, brand, feed_id,
     scaled_sentiment * intensity AS impact
 FROM (
     SELECT *, CAST(mentions_count AS DOUBLE) AS mentions,
-        if(isnan(share_of_voice), NULL, share_of_voice) AS voice, if(isnan(sentiment_score), NULL, sentiment_score) AS sentiment
+        if(isnan(share_of_voice), NULL, share_of_voice) AS voice,
+        if(isnan(sentiment_score), NULL, sentiment_score) AS sentiment
     FROM competitor_signals
 )

@@ -14,4 +14,5 @@ WITH brands AS (
 )
 SELECT this_week.*, this_week.leader <> last_week.leader AS lead_changed
 FROM leaders AS this_week
-LEFT JOIN leaders AS last_week ON last_week.channel = this_week.channel AND last_week.week_start = this_week.week_start - 7
+LEFT JOIN leaders AS last_week ON last_week.channel = this_week.channel
+    AND last_week.week_start = this_week.week_start - 7

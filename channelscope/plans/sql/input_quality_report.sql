@@ -10,13 +10,15 @@ WITH counts AS (
     UNION ALL BY NAME
     SELECT 'competitor_signals' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM (
-        SELECT * REPLACE (if(isnan(share_of_voice), NULL, share_of_voice) AS share_of_voice, if(isnan(sentiment_score), NULL, sentiment_score) AS sentiment_score)
+        SELECT * REPLACE (if(isnan(share_of_voice), NULL, share_of_voice) AS share_of_voice,
+            if(isnan(sentiment_score), NULL, sentiment_score) AS sentiment_score)
         FROM competitor_signals
     )
     UNION ALL BY NAME
     SELECT 'market_factors' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM (
-        SELECT * REPLACE (if(isnan(avg_temp_c), NULL, avg_temp_c) AS avg_temp_c, if(isnan(rainfall_mm), NULL, rainfall_mm) AS rainfall_mm)
+        SELECT * REPLACE (if(isnan(avg_temp_c), NULL, avg_temp_c) AS avg_temp_c,
+            if(isnan(rainfall_mm), NULL, rainfall_mm) AS rainfall_mm)
         FROM market_factors
     )
 ), invalid(table_name, column_name, faults) AS (

@@ -3,7 +3,8 @@ WITH factors AS (
     SELECT *
     FROM (
         SELECT week_start, city_id, max(if(isnan(avg_temp_c), NULL, avg_temp_c)) AS avg_temp_c,
-            max(if(isnan(rainfall_mm), NULL, rainfall_mm)) AS rainfall_mm, CAST(count(festival) > 0 AS DOUBLE) AS festival
+            max(if(isnan(rainfall_mm), NULL, rainfall_mm)) AS rainfall_mm,
+            CAST(count(festival) > 0 AS DOUBLE) AS festival
         FROM market_factors
         GROUP BY ALL
     )

@@ -1,6 +1,7 @@
 -- uses: weekly_sales_panel, city_income_brackets, channel_affinity, reported_brand_impact
 WITH leanings AS (
-    SELECT city_id, list(scaled_frequency ORDER BY channel_no) AS frequency, list(affinity ORDER BY channel_no) AS affinity
+    SELECT city_id, list(scaled_frequency ORDER BY channel_no) AS frequency,
+        list(affinity ORDER BY channel_no) AS affinity
     FROM channel_affinity JOIN channels USING (channel_key)
     GROUP BY city_id
 ), impacts AS (
@@ -30,7 +31,8 @@ SELECT weekly_sales_panel.*,
     affinity[1] AS affinity_e_commerce, affinity[2] AS affinity_general_trade, affinity[3] AS affinity_horeca,
     affinity[4] AS affinity_modern_trade, affinity[5] AS affinity_q_commerce,
     impacts.* EXCLUDE (week_start),
-    if(isnan(avg_temp_c), NULL, avg_temp_c) AS avg_temp_c, if(isnan(rainfall_mm), NULL, rainfall_mm) AS rainfall_mm, festival, bulletin
+    if(isnan(avg_temp_c), NULL, avg_temp_c) AS avg_temp_c, if(isnan(rainfall_mm), NULL, rainfall_mm) AS rainfall_mm,
+    festival, bulletin
 FROM weekly_sales_panel
 LEFT JOIN city_income_brackets USING (city_id)
 LEFT JOIN consumer_profile USING (city_id)

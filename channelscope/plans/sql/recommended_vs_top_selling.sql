@@ -1,6 +1,7 @@
 -- uses: weekly_labels, weekly_sales_by_key
 WITH standings AS (
-    SELECT *, row_number() OVER (rivals ORDER BY sales DESC, channel_no) = 1 AS is_top, sum(sales) OVER rivals AS all_sales
+    SELECT *, row_number() OVER (rivals ORDER BY sales DESC, channel_no) = 1 AS is_top,
+        sum(sales) OVER rivals AS all_sales
     FROM weekly_sales_by_key
     WINDOW rivals AS (PARTITION BY week_start, city_id)
 )
@@ -11,5 +12,6 @@ FROM weekly_labels AS advice
 JOIN standings AS same
     ON same.city_id = advice.city_id AND same.week_start = advice.week_start AND same.channel_label = optimal_channel
 LEFT JOIN standings AS later
-    ON later.city_id = advice.city_id AND later.week_start = advice.week_start + 7 AND later.channel_label = optimal_channel
+    ON later.city_id = advice.city_id AND later.week_start = advice.week_start + 7
+        AND later.channel_label = optimal_channel
 GROUP BY optimal_channel

@@ -3,7 +3,8 @@
 WITH numbered AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, * FROM panel_rows
 ), cells AS (
-    SELECT *, min(value) FILTER (sets_scale) OVER same_column AS low, max(value) FILTER (sets_scale) OVER same_column AS high
+    SELECT *, min(value) FILTER (sets_scale) OVER same_column AS low,
+        max(value) FILTER (sets_scale) OVER same_column AS high
     FROM (SELECT row_no, sets_scale, CAST(COLUMNS('^(sales|age|impact|income)_') AS DOUBLE) FROM numbered)
     UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (row_no, sets_scale))))
     WINDOW same_column AS (PARTITION BY name)
@@ -25,7 +26,8 @@ WITH numbered AS MATERIALIZED (
     GROUP BY row_no
 ), parts AS (
     SELECT *,
-        [affinity_e_commerce, affinity_general_trade, affinity_horeca, affinity_modern_trade, affinity_q_commerce] AS affinity,
+        [affinity_e_commerce, affinity_general_trade, affinity_horeca, affinity_modern_trade,
+            affinity_q_commerce] AS affinity,
         0.1 * scaled['income_low'] + 0.2 * scaled['income_upper_middle'] + 0.3 * scaled['income_high']
             + 0.2 * (scaled['age_18_25'] + scaled['age_26_35'])
             + 0.1 * (scaled['age_36_45'] + scaled['age_46_55'] + scaled['age_55_plus']) AS demographic_score

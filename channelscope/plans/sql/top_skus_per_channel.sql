@@ -1,5 +1,6 @@
 -- uses: usable_sales, channels
-SELECT city_id, channel, row_number() OVER (PARTITION BY city_id, channel ORDER BY total_sales DESC, sku_id)::INT AS place,
+SELECT city_id, channel, row_number() OVER (PARTITION BY city_id, channel ORDER BY total_sales DESC,
+    sku_id)::INT AS place,
     sku_id, product_name, total_sales, total_units
 FROM (
     SELECT city_id, channel, sku_id, CAST(coalesce(sum(sales_amount), 0) AS DECIMAL(28, 2)) AS total_sales,

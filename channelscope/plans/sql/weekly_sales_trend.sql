@@ -1,6 +1,7 @@
 -- uses: weekly_sales_by_key
 WITH calendar AS (
-    SELECT city_id, CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE) AS week_start
+    SELECT city_id, CAST(unnest(generate_series(min(week_start), max(week_start),
+        INTERVAL 7 DAY)) AS DATE) AS week_start
     FROM usable_sales
     GROUP BY city_id
 ), series AS (

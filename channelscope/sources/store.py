@@ -50,6 +50,8 @@ Notes = Mapping[str, Any]
 class _Commit:
     number: int = 0
     schema: dict | None = None
+    file_format: str | None = None
+    keys: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -59,8 +61,13 @@ def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, numbered)
 
 
+def _newest_per_key(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
+    return stacked.withColumn("_recency", recency).where("_recency = 1").drop("_layer", "_recency")
+
+
 class StoredTable:
-    """A table at ``location``. Give ``keys`` to merge rows into it, and to read it after merging.
+    """A table at ``location``. Only its writer has to name the format, and the ``keys`` if it merges rows.
 
     A write can carry notes, such as the delivery it applies. They are committed together with the
     rows, so a restarted job can tell exactly what has been done.
@@ -100,12 +107,12 @@ class StoredTable:
         commit = self._last_commit()
         if not commit.number:
             raise InputError(f"no table has been written at {self.location}")
-        is_layered = self.keys and len(commit.folders) > 1
+        is_layered = commit.keys and len(commit.folders) > 1
         rows = _stacked(self._layers(commit)) if is_layered else self._load(commit, self._paths(commit))
         if matching is not None:
-            shared = [name for name in self.keys if name in matching.columns]
+            shared = [name for name in commit.keys if name in matching.columns]
             rows = rows.join(matching.select(*shared), shared, "semi").select(*rows.columns)
-        return self._newest_per_key(rows) if is_layered else rows
+        return _newest_per_key(rows, commit.keys) if is_layered else rows
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write stored: at least all that it changed."""
@@ -127,7 +134,7 @@ class StoredTable:
         last = self._last_commit()
         if len(last.folders) < MAX_MERGED_FOLDERS:
             return self._write(rows, last, last.folders, notes)
-        return self._write(self._newest_per_key(_stacked([*self._layers(last), rows])), last, [], notes)
+        return self._write(_newest_per_key(_stacked([*self._layers(last), rows]), self.keys), last, [], notes)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.location}/_commits/{number:012d}.json"
@@ -143,22 +150,19 @@ class StoredTable:
 
     def _load(self, commit: _Commit, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        return self.spark.read.load(paths, self.file_format, schema, **FORMAT_OPTIONS[self.file_format])
+        return self.spark.read.load(paths, commit.file_format, schema, **FORMAT_OPTIONS[commit.file_format])
 
     def _layers(self, commit: _Commit) -> list[DataFrame]:
         return [self._load(commit, [path]) for path in self._paths(commit)]
 
-    def _newest_per_key(self, stacked: DataFrame) -> DataFrame:
-        recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-        return stacked.withColumn("_recency", recency).where("_recency = 1").drop("_layer", "_recency")
-
     def _write(self, rows: DataFrame, last: _Commit, kept: list[str], notes: Notes | None) -> StoredTable:
         number = last.number + 1
         folder = f"v{number:06d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.location}/{folder}"
         rows.write.save(path, self.file_format, **FORMAT_OPTIONS[self.file_format])
         self._own_folders.add(folder)
-        commit = _Commit(number, rows.schema.jsonValue(), [*kept, folder], {**last.notes, **(notes or {})})
+        all_notes = {**last.notes, **(notes or {})}
+        commit = _Commit(number, rows.schema.jsonValue(), self.file_format, self.keys, [*kept, folder], all_notes)
         filesystem.create_text(self.spark, self._commit_path(number), json.dumps(asdict(commit)), f"{path}/_draft")
         logger.info("committed %s", path)
         self._tidy(still_read={*last.folders, *commit.folders})

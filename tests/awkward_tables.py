@@ -16,18 +16,28 @@ NAN = float("nan")
 # Runs of weeks with gaps between them, across the turn of a year and the first publication.
 WEEKS = [dt.date(2023, 12, 11) + dt.timedelta(weeks=week) for week in (-49, 0, 1, 2, 3, 4, 6, 14, 15, 16, 17)]
 CITIES = [1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, -3, None]
-TEXTS = [None, "", " padded ", 'say "hi", twice', "two\nlines", "crlf\r\nend\r", "back\\slash\\", "Zoë 😀", "${x} '", '"']
+TEXTS = [
+    None, "", " padded ", 'say "hi", twice', "two\nlines", "crlf\r\nend\r", "back\\slash\\", "Zoë 😀", "${x} '", '"'
+]
 FLAVORS = ["Mango", "mango", "Mango ", "Açaí", "Ac\N{COMBINING CEDILLA}aí", "", "😀", "￮", "it's ${x}\\", None]
 LABELS = [*DEFAULT_RULES.labels, "3", "", None]
-ODD_FIELDS = [
-    *("", "NA", "#N/A N/A", "null", " NA", "12 pcs", "1,250.00", "7d", "Infinity", "1e999", "0x1F", "1_000", "5\n", "\t5"),
-    *(" 7 ", "+8", "-0", "007", "1.", ".5", "1e2", "2.675", "-0.005", "1e-400", "0e50", "9999999999999999.995"),
-    *("9223372036854775807", "9223372036854775808", "2023-02-30", "2023-4-7", " 2023-12-11", "0000-01-01", "é", 'a"b'),
-]
-BROKEN_FILES = [
-    *(b"", b"\n\r\n\n", b"\xef\xbb\xbf", b"a,b", b'a,b\n"open,1\n2,3\n', b"a,b\n1,2,3\n", b'"a,b\n', b'a\n"x""', b"a,b\n1,2,"),
-    *(b'a,a,\n"1"x,2\r3\n""\n \n,\n', b"\xef\xbb\xbfcaf\xe9\n1\r", b'"a\r\nb",c\r\n\r\n"x\n\n,y",q"r\r\n', b"a\n\xed\xa0\x80\n"),
+MARKS_AND_LOOK_ALIKES = ["", "NA", "#N/A N/A", "null", " NA"]
+NOT_NUMBERS = ["12 pcs", "1,250.00", "7d", "Infinity", "1e999", "0x1F", "1_000", "5\n", "\t5", "é", 'a"b']
+ODD_NUMBERS = [" 7 ", "+8", "-0", "007", "1.", ".5", "1e2", "2.675", "-0.005", "1e-400", "0e50"]
+NUMBERS_AT_THE_LIMIT = ["9999999999999999.995", "9223372036854775807", "9223372036854775808"]
+NOT_DATES = ["2023-02-30", "2023-4-7", " 2023-12-11", "0000-01-01"]
+ODD_FIELDS = [*MARKS_AND_LOOK_ALIKES, *NOT_NUMBERS, *ODD_NUMBERS, *NUMBERS_AT_THE_LIMIT, *NOT_DATES]
+
+EMPTY_FILES = [b"", b"\n\r\n\n", b"\xef\xbb\xbf"]
+MALFORMED_FILES = [b'a,b\n"open,1\n2,3\n', b"a,b\n1,2,3\n", b'"a,b\n', b'a\n"x""', b"a,b\n1,2,"]
+BARELY_READABLE_FILES = [
+    b"a,b",
+    b'a,a,\n"1"x,2\r3\n""\n \n,\n',
+    b"\xef\xbb\xbfcaf\xe9\n1\r",
+    b'"a\r\nb",c\r\n\r\n"x\n\n,y",q"r\r\n',
+    b"a\n\xed\xa0\x80\n",
 ]
+BROKEN_FILES = [*EMPTY_FILES, *MALFORMED_FILES, *BARELY_READABLE_FILES]
 
 
 def _arrival(pick):
@@ -71,7 +81,9 @@ def _answer(pick):
         "preferred_channel": pick([*DEFAULT_RULES.consumer_names, "E Commerce", None]),
         "purchase_frequency": pick([None, 0, 1, 2, 5, 13]),
         "price_sensitivity": pick(["High", "high", "Low", None]),
-        "income_level": pick([None, NAN] if city_id == 5 else [None, NAN, 0.0, -0.0, -5.5, 100.0, 100.01, 250.0, 1e300]),
+        "income_level": pick(
+            [None, NAN] if city_id == 5 else [None, NAN, 0.0, -0.0, -5.5, 100.0, 100.01, 250.0, 1e300]
+        ),
         "age_group": None if city_id == 7 else pick([*AGE_GROUPS.values(), "18 - 25", None]),
         "preferred_flavor": None if city_id == 8 else pick(FLAVORS),
         "received_at": _arrival(pick),
@@ -106,7 +118,9 @@ def _factors(pick):
 
 
 def _feature_row(pick, row_id):
-    week = pick([dt.date(2021, 1, 4), dt.date(2021, 12, 27), dt.date(2022, 1, 1), dt.date(2022, 6, 27), dt.date(2022, 7, 1)])
+    week = pick(
+        [dt.date(2021, 1, 4), dt.date(2021, 12, 27), dt.date(2022, 1, 1), dt.date(2022, 6, 27), dt.date(2022, 7, 1)]
+    )
     is_late = week.month == 7
     return {
         "row_id": row_id,
@@ -147,7 +161,9 @@ def _versions(pick):
             for round_no in (2, 1, 3)
             for label in reversed(DEFAULT_RULES.labels[:4])
         ]
-        origin = {"created_at": dt.datetime(2023, 1, day), "run_id": pick([1, None]), "source_uri": f"saved/{version_id}"}
+        origin = {
+            "created_at": dt.datetime(2023, 1, day), "run_id": pick([1, None]), "source_uri": f"saved/{version_id}"
+        }
         versions.append(
             {"version_id": version_id, "model_name": name, "version_no": number, "signature": signature, "trees": trees}
             | origin
@@ -157,7 +173,10 @@ def _versions(pick):
 
 def _run(pick, run_id):
     metrics = [
-        {"metric_name": pick(["f1_score", "f1_score_HoReCa", "accuracy", None]), "metric_value": pick([0.5, 0.9, NAN, None])}
+        {
+            "metric_name": pick(["f1_score", "f1_score_HoReCa", "accuracy", None]),
+            "metric_value": pick([0.5, 0.9, NAN, None]),
+        }
         for _ in range(pick([0, 2, 5]))
     ]
     params = [
@@ -239,7 +258,12 @@ def write_awkward_tables(folder, seed=1):
         ],
         "feature_rows": [_feature_row(pick, row_id) for row_id in range(-5, 240)],
         "experiments": [
-            {"experiment_id": n, "experiment_name": f"e{n}", "created_at": dt.datetime(2022, 1, 1), "last_updated_at": at}
+            {
+                "experiment_id": n,
+                "experiment_name": f"e{n}",
+                "created_at": dt.datetime(2022, 1, 1),
+                "last_updated_at": at,
+            }
             for n, at in enumerate(updates, start=1)
         ],
         "training_runs": [_run(pick, run_id) for run_id in range(1, 80)],

@@ -56,8 +56,8 @@ def tuples_of(frame):
     return sorted((tuple(row) for row in frame.collect()), key=_sort_key)
 
 
-def stored_rows(spark, location, keys=()):
-    return rows_of(StoredTable(spark, location, keys).read())
+def stored_rows(spark, location):
+    return rows_of(StoredTable(spark, location).read())
 
 
 def _comparable(value):
@@ -81,7 +81,9 @@ def _is_same(actual, expected):
 def assert_same_rows(frame, expected):
     """The frame holds the expected dictionaries, in any order, with the same columns in the same order."""
     assert all(list(row) == frame.columns for row in expected[:1]), (frame.columns, list(expected[0]))
-    actual, expected = (sorted((list(row.values()) for row in rows), key=_sort_key) for rows in (rows_of(frame), expected))
+    actual, expected = (
+        sorted((list(row.values()) for row in rows), key=_sort_key) for rows in (rows_of(frame), expected)
+    )
     for found, wanted in zip(actual, expected, strict=False):
         assert _is_same(found, wanted), f"found {found}, expected {wanted}"
     assert len(actual) == len(expected)

@@ -2,6 +2,7 @@ import dataclasses
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from channelscope.errors import ModelError, NoTrainingRows
@@ -95,15 +96,15 @@ def test_order_partitioning_and_checkpoints_do_not_change_the_model(rows, monkey
 
 
 def test_losing_the_cached_rows_midway_does_not_change_the_model(spark, rows, monkeypatch):
-    expected, grow = fit_boosted_trees(rows, FEATURES, "label", PARAMS), boosting._Round.grow
+    expected, run_pass = fit_boosted_trees(rows, FEATURES, "label", PARAMS), RDD.treeReduce
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
 
-    def grow_and_lose_blocks(*arguments):
+    def lose_blocks_first(*arguments):
         for rdd_id in spark._jsc.getPersistentRDDs():
             blocks.removeRdd(rdd_id)
-        grow(*arguments)
+        return run_pass(*arguments)
 
-    monkeypatch.setattr(boosting._Round, "grow", grow_and_lose_blocks)
+    monkeypatch.setattr(RDD, "treeReduce", lose_blocks_first)
     assert fit_boosted_trees(rows, FEATURES, "label", PARAMS) == expected
     assert not spark._jsc.getPersistentRDDs()
 
@@ -116,9 +117,13 @@ def test_a_saved_model_predicts_as_its_trees_say(spark, rows, output):
 
 
 def test_text_and_flag_features_are_learned_and_unseen_levels_drop_no_row(spark, output):
-    cases = [("Tier 1", True, "p"), ("Tier 1", False, "q"), ("Tier 2", True, "q"), (None, None, "r"), ("it's", True, "s")]
+    cases = [
+        ("Tier 1", True, "p"), ("Tier 1", False, "q"), ("Tier 2", True, "q"), (None, None, "r"), ("it's", True, "s")
+    ]
     schema = "tier string, flag boolean, label string"
-    training = local_table(spark, cases * 30, schema).selectExpr("*", "double(NULL) AS unknown", "string(NULL) AS blank")
+    training = local_table(spark, cases * 30, schema).selectExpr(
+        "*", "double(NULL) AS unknown", "string(NULL) AS blank"
+    )
     fit_boosted_trees(training, ["tier", "flag", "unknown", "blank"], "label", PARAMS).save(spark, output)
     unseen = local_table(spark, [("Tier 9", None, "r")], schema).selectExpr("*", "1D AS unknown", "'new' AS blank")
     predicted = with_prediction(training.union(unseen), load_model(spark, output))
@@ -140,6 +145,8 @@ def test_a_table_must_match_the_signature(rows):
 
 
 def test_edges_divide_rows_evenly_and_separate_rare_values(spark):
-    values = spark.range(1000).selectExpr("double(id) AS even", "int(id = 7) AS rare", "int(id != 7) AS usual", "1 AS fixed")
+    values = spark.range(1000).selectExpr(
+        "double(id) AS even", "int(id = 7) AS rare", "int(id != 7) AS usual", "1 AS fixed"
+    )
     edges = equal_count_edges(values, values.columns, 4)
     assert edges == {"even": [250, 500, 750], "rare": [1], "usual": [1], "fixed": []}

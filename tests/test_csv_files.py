@@ -35,7 +35,9 @@ def test_types_are_inferred_from_all_values(spark, tmp_path, values, kind):
 
 
 def test_datasets_that_fail_are_reported_and_skipped(spark, tmp_path):
-    (tmp_path / "products.csv").write_text("SKU_ID,Product_Name,Flavor,Pack_Size_ML,List_Price,Stock\n1,A,Lime,x,2.5,4\n")
+    (tmp_path / "products.csv").write_text(
+        "SKU_ID,Product_Name,Flavor,Pack_Size_ML,List_Price,Stock\n1,A,Lime,x,2.5,4\n"
+    )
     (tmp_path / "city.csv").write_text("City_ID\n1\n")
     tables, failures = load_datasets(spark, {name: f"{tmp_path}/{name}.csv" for name in ("products", "city", "retail")})
     assert {name: tuples_of(table) for name, table in tables.items()} == {"products": [(1, "A", "Lime", None, 2.5, 4)]}

@@ -20,7 +20,9 @@ def evaluate(spark, column, rows, schema):
 
 @pytest.mark.parametrize("target", [DATE, DOUBLE, LONG, MONEY], ids=str)
 def test_parsers_accept_exactly_what_fits(spark, target):
-    texts = [*ODD_FIELDS, None, "2024-02-29", "2023-02-29", "20240105", "2023-12-11\n", "١٢", "-", ".", "1e", "1.8450e+05"]
+    texts = [
+        *ODD_FIELDS, None, "2024-02-29", "2023-02-29", "20240105", "2023-12-11\n", "١٢", "-", ".", "1e", "1.8450e+05"
+    ]
     parsed = evaluate(spark, parsing.parse_as("text", target), [(text,) for text in texts], "text string")
     expected = brute_force.PARSERS[target.simpleString()]
     assert dict(zip(texts, parsed, strict=True)) == {text: expected(text) for text in texts}

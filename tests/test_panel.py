@@ -52,7 +52,8 @@ def test_weekly_pivot(spark, tmp_path, output):
 
 def test_an_income_on_an_edge_is_in_the_lower_bracket(spark, tmp_path):
     folder = write_rows(tmp_path, "cities", "city_id per_capita_income", enumerate(["10", "20", "30", "40", "50", "x"]))
-    assert tuples_of(city_income_brackets(spark, folder).select("city_id", "income_bracket", "bracket_upper", "income_low")) == [
+    brackets = city_income_brackets(spark, folder)
+    assert tuples_of(brackets.select("city_id", "income_bracket", "bracket_upper", "income_low")) == [
         (0, "Low", 20, True),
         (1, "Low", 20, True),
         (2, "Lower Middle", 30, False),
@@ -117,9 +118,10 @@ def test_score_chain(spark):
 
 def test_changed_weights_move_as_many_labels_as_the_sensitivity_report_says(spark, small_dir):
     rules = Rules(weights=Weights(affinity=0.8, sentiment=0.2, market=0.2, sales=0.5))
-    labels = channel_scores(spark, small_dir, rules).select("week_start", "city_id", "optimal_channel").dropna().distinct()
+    labels = channel_scores(spark, small_dir, rules).select("week_start", "city_id", "optimal_channel")
+    wins = labels.dropna().distinct().groupBy("optimal_channel").count()
     report = weight_sensitivity(spark, small_dir, [50], [80]).where("wins > 0")
-    assert dict(labels.groupBy("optimal_channel").count().collect()) == dict(report.select("channel_label", "wins").collect())
+    assert tuples_of(wins) == tuples_of(report.select("channel_label", "wins"))
 
 
 def test_stored_bounds_keep_the_scale_when_new_sales_arrive(spark, awkward_dir, tmp_path, output):

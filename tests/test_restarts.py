@@ -47,7 +47,11 @@ def test_deliveries_are_applied_once_in_any_order(
     spark, awkward_dir, tmp_path, output, monkeypatch, job, source, table, quarantine, statement
 ):
     run, rows = QUERIES[job], table_rows(awkward_dir, source)
-    run(spark, write_table(tmp_path, source, [row for row in rows if row["received_at"] >= dt.datetime(2024, 7, 1)]), output)
+    run(
+        spark,
+        write_table(tmp_path, source, [row for row in rows if row["received_at"] >= dt.datetime(2024, 7, 1)]),
+        output,
+    )
     for after in (False, True):
         stop_at_write(monkeypatch, table, attempt=2, after=after)
         with pytest.raises(Stopped):
@@ -62,7 +66,9 @@ def test_deliveries_are_applied_once_in_any_order(
     assert len(stored_rows(spark, f"{output}/{quarantine}")) == len(undisturbed) > 0
 
 
-def test_a_stopped_refresh_leaves_the_old_labels_and_needs_no_old_sales(spark, awkward_dir, tmp_path, output, monkeypatch):
+def test_a_stopped_refresh_leaves_the_old_labels_and_needs_no_old_sales(
+    spark, awkward_dir, tmp_path, output, monkeypatch
+):
     stop_at_write(monkeypatch, "published_labels", attempt=2)
     with pytest.raises(Stopped):
         incremental.channel_scores_refresh(spark, awkward_dir, output)
@@ -70,7 +76,9 @@ def test_a_stopped_refresh_leaves_the_old_labels_and_needs_no_old_sales(spark, a
     labels = earlier.selectExpr("week_start", "city_id", "optimal_channel AS old_channel")
     assert_matches_sql(labels, awkward_dir, sql_definition("first_published_labels"))
 
-    recent = [row for row in table_rows(awkward_dir, "retail_sales") if row["received_at"] >= incremental.FIRST_PUBLICATION]
+    recent = [
+        row for row in table_rows(awkward_dir, "retail_sales") if row["received_at"] >= incremental.FIRST_PUBLICATION
+    ]
     folder = write_table(copy_tables(awkward_dir, tmp_path), "retail_sales", recent)
     for _ in range(2):
         refreshed = incremental.channel_scores_refresh(spark, folder, output)
@@ -118,7 +126,9 @@ def test_late_factors_replace_the_unmatched_row(spark, tmp_path, output):
     week = {"week_start": dt.date(2024, 1, 1), "city_id": 1}
     write_table(tmp_path, "retail_sales", [{"sale_date": "2024-01-03", "city_id": 1, "channel": "any"}], 1)
     folder = write_table(tmp_path, "market_factors", [week | {"city_id": 2}], 1)
-    assert tuples_of(stream_sales_with_factors(spark, folder, output).select("festival", "has_factors")) == [(None, False)]
+    assert tuples_of(stream_sales_with_factors(spark, folder, output).select("festival", "has_factors")) == [
+        (None, False)
+    ]
     write_table(tmp_path, "market_factors", [week, week, week | {"festival": "Harvest"}], 2)
     joined = stream_sales_with_factors(spark, folder, output)
     assert tuples_of(joined.select("festival", "has_factors")) == [(None, True), (None, True), ("Harvest", True)]

@@ -35,7 +35,7 @@ def test_merging_keeps_the_newest_row_and_folds_old_changes(spark, output, monke
         expected |= changes
         table.upsert(local_table(spark, changes.items(), "key int, value int"))
         assert table.version() == write_no and len(table.folders()) <= 3
-        assert dict(table.read().collect()) == expected
+        assert dict(StoredTable(spark, output).read().collect()) == expected
 
 
 def test_a_failed_write_raises_and_leaves_the_table_as_it_was(spark, output):
