@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,8 @@ from channelscope.errors import NoTrainingRows
 from channelscope.jobs.promotion import Verdict, challenge_serving_version
 from channelscope.jobs.registration import register_run
 from channelscope.jobs.training import run_training
-from channelscope.models.boosting import BoostingParams
 from channelscope.models.drift import compare_distributions
+from channelscope.models.growth import BoostingParams
 from channelscope.models.tracking import Tracker
 from channelscope.operators.sizing import distinct_dates, local_table
 from channelscope.operators.splitting import held_out
@@ -35,15 +37,23 @@ RETRAINING_PARAMS = BoostingParams(rounds=20, learning_rate=0.3)
 
 CHECK_SCHEMA = (
     "period_start date, period_end date, baseline_start date, drifted_features array<string>, max_distance double,"
-    " candidate_version bigint, candidate_accuracy double, champion_accuracy double, decision string,"
-    " serving_version bigint"
+    " decision string, serving_version bigint, candidate_version bigint, candidate_accuracy double,"
+    " champion_accuracy double"
 )
 
 
+class Reaction(NamedTuple):
+    """What was done about a period. There is a candidate only if a model was retrained."""
+
+    decision: str
+    serving_version: int | None
+    candidate_version: int | None = None
+    candidate_accuracy: float | None = None
+    champion_accuracy: float | None = None
+
+
 def has_drifted(comparison: Row, min_distance: float) -> bool:
     """Judge a feature by the two-sample Kolmogorov-Smirnov test."""
-    if comparison.ks_distance is None:
-        return False
     rarity = 1 / comparison.baseline_count + 1 / comparison.current_count
     return comparison.ks_distance >= max(min_distance, math.sqrt(-math.log(SIGNIFICANCE / 2) / 2 * rarity))
 
@@ -62,10 +72,13 @@ class DriftWatch:
     def period(self, start: dt.date) -> DataFrame:
         return self.rows.where((F.col("week_start") >= start) & (F.col("week_start") < start + self.length))
 
-    def compare(self, baseline_start: dt.date, start: dt.date) -> list[Row]:
+    def compare(self, baseline_start: dt.date, start: dt.date) -> tuple[list[str], float | None]:
+        """The features that have drifted between two periods, and the largest distance of any feature."""
         watched = [name for name in FEATURES if name not in SEASONAL_FEATURES]
         both = self.period(baseline_start).union(self.period(start))
-        return compare_distributions(both, watched, F.col("week_start") < start).collect()
+        compared = compare_distributions(both, watched, F.col("week_start") < start).dropna().collect()
+        drifted = sorted(row.feature for row in compared if has_drifted(row, self.min_distance))
+        return drifted, max((row.ks_distance for row in compared), default=None)
 
     def retrain(self, start: dt.date) -> Verdict:
         """Fit on all weeks so far, and challenge the serving model on the period's rows that the fit held out."""
@@ -77,23 +90,20 @@ class DriftWatch:
         report_location = f"{tracker.artifact_uri(experiment, 'run')}/promotion_report"
         return challenge_serving_version(tracker, holdout, self.model_name, candidate, report_location)
 
-    def check(self, baseline_start: dt.date, start: dt.date) -> tuple[tuple, dt.date]:
-        """The log entry for a period, and the start of the baseline for the next."""
-        comparisons = self.compare(baseline_start, start)
-        drifted = sorted(row.feature for row in comparisons if has_drifted(row, self.min_distance))
-        largest = max((row.ks_distance for row in comparisons if row.ks_distance is not None), default=None)
-        outcome, next_baseline = (None, None, None, "no_drift"), baseline_start
-        if drifted:
-            try:
-                verdict = self.retrain(start)
-            except NoTrainingRows:
-                outcome = (None, None, None, "no_labels")
-            else:
-                accuracies = (verdict.candidate_accuracy, verdict.champion_accuracy)
-                outcome, next_baseline = (verdict.candidate_version, *accuracies, verdict.decision), start
-        end = start + self.length - dt.timedelta(days=1)
-        serving = self.tracker.serving_version(self.model_name)
-        return (start, end, baseline_start, drifted, largest, *outcome, serving), next_baseline
+    def react(self, start: dt.date, drifted: bool) -> Reaction:
+        if not drifted:
+            return Reaction("no_drift", self.tracker.serving_version(self.model_name))
+        try:
+            verdict = self.retrain(start)
+        except NoTrainingRows:
+            return Reaction("no_labels", self.tracker.serving_version(self.model_name))
+        return Reaction(*(getattr(verdict, name) for name in Reaction._fields))
+
+
+def due_periods(weeks: Sequence[dt.date], last_checked: dt.date, length: dt.timedelta) -> list[dt.date]:
+    """The starts of the later periods that have rows and whose last week has been reached."""
+    starts = {week - (week - last_checked) % length for week in weeks}
+    return sorted(start for start in starts if last_checked < start <= max(weeks) + dt.timedelta(weeks=1) - length)
 
 
 def drift_triggered_retraining(
@@ -118,10 +128,12 @@ def drift_triggered_retraining(
     log = StoredTable(spark, f"{output}/drift_checks")
     if weeks:
         notes = {name: dt.date.fromisoformat(day) for name, day in log.notes().items()}
-        baseline, checked = notes.get("baseline_start", weeks[0]), notes.get("last_period_start", weeks[0])
-        starts = {checked + (week - checked) // length * length for week in weeks if week >= checked + length}
-        for start in sorted(start for start in starts if start + length <= weeks[-1] + dt.timedelta(weeks=1)):
-            entry, baseline = watch.check(baseline, start)
-            progress = {"baseline_start": baseline.isoformat(), "last_period_start": start.isoformat()}
+        baseline = notes.get("baseline", weeks[0])
+        for start in due_periods(weeks, notes.get("last_checked", weeks[0]), length):
+            drifted, max_distance = watch.compare(baseline, start)
+            reaction = watch.react(start, bool(drifted))
+            entry = (start, start + length - dt.timedelta(days=1), baseline, drifted, max_distance, *reaction)
+            baseline = baseline if reaction.candidate_version is None else start
+            progress = {"baseline": baseline.isoformat(), "last_checked": start.isoformat()}
             log.append(local_table(spark, [entry], CHECK_SCHEMA), progress)
     return log.read().orderBy("period_start") if log.exists() else local_table(spark, [], CHECK_SCHEMA)

@@ -15,6 +15,7 @@ from channelscope.models.ensemble import TreeEnsemble
 from channelscope.models.persistence import load_model
 from channelscope.operators.ranking import top_per_group
 from channelscope.operators.sizing import collect_at_most, local_table
+from channelscope.session import concurrently
 from channelscope.sources.schemas import TABLES
 from channelscope.sources.store import Notes, StoredTable
 from channelscope.sources.tables import read_table, read_tables
@@ -84,10 +85,15 @@ class Tracker:
         """Add runs to an experiment, creating it if need be. A run with known artifacts replaces its record."""
         now = utc_now()
         experiments, known_runs = self.read("experiments"), self.read("training_runs")
-        known = experiments.where(F.col("experiment_name") == experiment_name).first()
-        experiment_id = known.experiment_id if known else _next_id(experiments, "experiment_id")
         repeated = known_runs.where(F.col("artifact_uri").isin([run.artifact_uri for run in runs]))
-        run_ids = dict(repeated.groupBy("artifact_uri").agg(F.min("run_id")).collect())
+        known, new_experiment_id, first_new_id, run_ids = concurrently(
+            self.spark,
+            experiments.where(F.col("experiment_name") == experiment_name).first,
+            lambda: _next_id(experiments, "experiment_id"),
+            lambda: _next_id(known_runs, "run_id"),
+            lambda: dict(repeated.groupBy("artifact_uri").agg(F.min("run_id")).collect()),
+        )
+        experiment_id = known.experiment_id if known else new_experiment_id
         rows = [
             (
                 run_ids.get(run.artifact_uri, new_id),
@@ -99,7 +105,7 @@ class Tracker:
                 list(run.params.items()),
                 list(run.metrics.items()),
             )
-            for new_id, run in enumerate(runs, start=_next_id(known_runs, "run_id"))
+            for new_id, run in enumerate(runs, start=first_new_id)
         ]
         self.write("experiments", [(experiment_id, experiment_name, known.created_at if known else now, now)])
         self.write("training_runs", rows)

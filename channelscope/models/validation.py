@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from channelscope.config import CITY_WEEK, DEFAULT_RULES, LABEL
 from channelscope.errors import NoTrainingRows
 from channelscope.functions.dates import half_year_of
-from channelscope.models.boosting import MAX_CLASSES, BoostingParams, fit_boosted_trees
+from channelscope.models.boosting import MAX_CLASSES, fit_boosted_trees
 from channelscope.models.features import MODEL_INPUTS, VALIDATION_START, labelled_feature_rows
+from channelscope.models.growth import BoostingParams
 from channelscope.models.inference import with_prediction
 from channelscope.models.metrics import collect_metrics, confusion_counts, report_rows
 from channelscope.models.tracking import Run, Tracker, utc_now

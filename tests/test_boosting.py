@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from channelscope.errors import ModelError, NoTrainingRows
 from channelscope.models import boosting
 from channelscope.models.binning import equal_count_edges
-from channelscope.models.boosting import BoostingParams, fit_boosted_trees
+from channelscope.models.boosting import fit_boosted_trees
 from channelscope.models.ensemble import TreeEnsemble
+from channelscope.models.growth import MIN_GAIN, BoostingParams
 from channelscope.models.inference import with_prediction, with_probabilities
 from channelscope.models.persistence import load_model
 from channelscope.operators.sizing import local_table
@@ -56,7 +57,7 @@ def greedy_tree(matrix, gradient, curvature, depth):
     sides = [left for left in sides if min(curvature[left].sum(), curvature[~left].sum()) >= 1]
     best = max(sides, key=lambda left: quality(left) + quality(~left), default=None)
     leaves = np.full(len(matrix), -PARAMS.learning_rate * gradient.sum() / (curvature.sum() + 1))
-    if depth and best is not None and quality(best) + quality(~best) > quality(slice(None)) + boosting.MIN_GAIN:
+    if depth and best is not None and quality(best) + quality(~best) > quality(slice(None)) + MIN_GAIN:
         for side in (best, ~best):
             leaves[side] = greedy_tree(matrix[side], gradient[side], curvature[side], depth - 1)
     return leaves
@@ -96,7 +97,7 @@ def test_order_partitioning_and_checkpoints_do_not_change_the_model(rows, monkey
 
 
 def test_losing_the_cached_rows_midway_does_not_change_the_model(spark, rows, monkeypatch):
-    expected, run_pass = fit_boosted_trees(rows, FEATURES, "label", PARAMS), RDD.treeReduce
+    expected, run_pass = fit_boosted_trees(rows, FEATURES, "label", PARAMS), RDD.collectAsMap
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
 
     def lose_blocks_first(*arguments):
@@ -104,7 +105,7 @@ def test_losing_the_cached_rows_midway_does_not_change_the_model(spark, rows, mo
             blocks.removeRdd(rdd_id)
         return run_pass(*arguments)
 
-    monkeypatch.setattr(RDD, "treeReduce", lose_blocks_first)
+    monkeypatch.setattr(RDD, "collectAsMap", lose_blocks_first)
     assert fit_boosted_trees(rows, FEATURES, "label", PARAMS) == expected
     assert not spark._jsc.getPersistentRDDs()
 
