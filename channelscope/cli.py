@@ -59,7 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--input", required=True, help="the folder that holds the input tables or files")
         command.add_argument("--output", dest="output_dir", help="where to store results (default: the shared folder)")
-        command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of the result table")
+        if "output_dir" not in _keyword_defaults(query):
+            command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of the stored result")
         command.add_argument("--show", type=int, default=10, metavar="ROWS", help="result rows to print")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         _add_options(command, _keyword_defaults(query), typing.get_type_hints(query))

@@ -103,6 +103,8 @@ class Rules:
     weights: Weights = Weights()
     # Sales of this Sunday fall in a week that none of the weekly inputs covers.
     excluded_dates: tuple[dt.date, ...] = (dt.date(2023, 1, 1),)
+    # Whether a repeated city or market-factor key is an error, instead of multiplying panel rows.
+    unique_keys: bool = False
 
     @property
     def keys(self) -> list[str]:

@@ -52,17 +52,22 @@ def _not_applied(rows: DataFrame, table: StoredTable) -> DataFrame:
 def merge_deliveries(table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merge the deliveries that a weekly table has not seen, oldest first and one commit each; return the table.
 
-    ``changes`` has one row per delivery and key. ``combine`` reduces a key's stored and delivered rows
-    to one. A merge reads only the weeks that its delivery spans, and writes only the keys it touches.
+    ``changes`` has one row per delivery and key. Rows of weeks beyond the table's last are new for
+    certain and are written as they are. Only the late ones are looked up, in the weeks that they span,
+    and ``combine`` reduces such a key's stored and delivered rows to one.
     """
-    pending = stage(_not_applied(changes, table), partition_by="delivery")
-    spans = pending.groupBy("delivery").agg(F.min("week_start"), F.max("week_start"))
+    pending, week = stage(_not_applied(changes, table), partition_by="delivery"), F.col("week_start")
+    spans = pending.groupBy("delivery").agg(F.min(week), F.max(week))
     for delivery, first_week, last_week in sorted(collect_at_most(spans, MAX_DATES, "deliveries")):
-        rows = pending.where(F.col("delivery") == delivery).drop("delivery")
-        if table.exists():
-            stored = table.read(matching=rows).where(F.col("week_start").between(first_week, last_week))
-            rows = combine(stored.unionByName(rows))
-        table.upsert(rows, {"deliveries": [*_applied(table), delivery.isoformat()]})
+        rows, notes = pending.where(F.col("delivery") == delivery).drop("delivery"), table.notes()
+        if "last_week" in notes:
+            stored_until = dt.date.fromisoformat(notes["last_week"])
+            late = rows.where(week <= stored_until)
+            stored = table.read(matching=late).where(week.between(first_week, last_week))
+            rows = rows.where(week > stored_until).unionByName(combine(stored.unionByName(late)))
+            last_week = max(last_week, stored_until)
+        applied = [*notes.get("deliveries", []), delivery.isoformat()]
+        table.upsert(rows, {"deliveries": applied, "last_week": last_week.isoformat()})
     return (table if table.exists() else table.replace(pending.drop("delivery"))).read()
 
 
@@ -130,7 +135,10 @@ def market_factor_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _absorb_new_sales(table: StoredTable, retail_sales: DataFrame, rules: Rules) -> DataFrame:
-    """Add the sales received since the last call to the stored weekly sales. The scan skips the older ones."""
+    """Add the sales received since the last call to the stored weekly sales.
+
+    The scan skips everything up to the latest arrival seen so far, so new rows must carry a later time.
+    """
     if next_arrival := table.notes().get("next_arrival"):
         retail_sales = retail_sales.where(~received_before(dt.datetime.fromisoformat(next_arrival)))
     totals = [*channel_totals(rules), F.max("received_at").alias("received_at")]

@@ -16,6 +16,7 @@ from channelscope.models.persistence import load_model
 from channelscope.operators.ranking import top_per_group
 from channelscope.operators.sizing import collect_at_most, local_table
 from channelscope.session import concurrently
+from channelscope.sources import filesystem
 from channelscope.sources.schemas import TABLES
 from channelscope.sources.store import Notes, StoredTable
 from channelscope.sources.tables import read_table, read_tables
@@ -71,7 +72,8 @@ class Tracker:
         table.upsert(changes, notes)
 
     def artifact_uri(self, experiment_name: str, run_name: str) -> str:
-        return f"{self.location}/artifacts/{experiment_name}/{run_name}"
+        """Where a run's files go; in full, since other jobs find them by this entry of the run table."""
+        return f"{filesystem.qualified(self.spark, self.location)}/artifacts/{experiment_name}/{run_name}"
 
     def has_run(self, experiment_name: str, run_name: str) -> bool:
         runs = self.read("training_runs")

@@ -1,52 +1,56 @@
 """Exact order statistics that never gather a large group in one task.
 
 Spark's exact ``percentile`` keeps all of a group's values in one buffer, and a window sorts them in
-one task. Here equal values are counted first, and the number line is cut into thin slabs. Each slab
-is sorted on its own, and only the slab totals of a group are brought together.
+one task. Here equal values are counted first, and the rest are cut into ranges of even size. Each
+range is sorted on its own, and only the totals of a group's ranges are brought together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelscope.functions.parsing import nan_to_null
 from channelscope.functions.quoting import identifier, literal
 from channelscope.operators.joins import crowded_keys
+from channelscope.sources.workspace import stage
 
 MAX_VALUES_IN_MEMORY = 50_000
-# Slabs per doubling of the value, which makes each 0.07% wide.
-SLABS_PER_OCTAVE = 1024
-# Lifts the logarithm of the smallest double above 0, so that the sign alone separates the two halves.
-_EXPONENT_OFFSET = 1075
+RANGES_PER_CORE = 4
+MIN_RANGES = 64
+MAX_RANGES = 4_096
 
 
-def slab_of(name: str) -> Column:
-    """The number of the value's slab. It never falls as the value rises, and needs no look at the data."""
-    value = identifier(name)
-    magnitude = f"floor((log2(abs({value})) + {_EXPONENT_OFFSET}) * {SLABS_PER_OCTAVE})"
-    return F.expr(f"IF({value} = 0, 0, bigint(signum({value})) * {magnitude})")
+def with_value_range(frame: DataFrame, value: str) -> DataFrame:
+    """Add ``_range``, a number that never falls as the value rises and that divides the rows about evenly."""
+    ranges = min(max(RANGES_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism, MIN_RANGES), MAX_RANGES)
+    cuts = frame.approxQuantile(value, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
+    splits = sorted({-math.inf, 0.0, math.inf, *cuts})
+    return Bucketizer(splits=splits, inputCol=value, outputCol="_range").transform(frame)
 
 
 def with_running_totals(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
     """Add ``<weight>_so_far``, summed up to and including each value, and the group's ``<weight>_total``.
 
-    ``counts`` has one row per group and non-null value.
+    ``counts`` is a stored table with one row per group and non-null value. Where the ranges are cut
+    affects only the balance of the work, not the result.
     """
-    counts = counts.withColumn("_slab", slab_of(value))
+    counts = with_value_range(counts, value)
     group = Window.partitionBy(*keys)
-    slabs = counts.groupBy(*keys, "_slab").agg(*(F.sum(name).alias(name) for name in weights))
-    offsets = slabs.select(
+    ranges = counts.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in weights))
+    offsets = ranges.select(
         *keys,
-        "_slab",
-        *((F.sum(name).over(group.orderBy("_slab")) - F.col(name)).alias(f"{name}_so_far") for name in weights),
+        "_range",
+        *((F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(f"{name}_so_far") for name in weights),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in weights),
     )
-    within_slab = Window.partitionBy(*keys, "_slab").orderBy(value)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within_slab) for name in weights}
-    return counts.join(offsets, [*keys, "_slab"]).withColumns(so_far).drop("_slab")
+    within_range = Window.partitionBy(*keys, "_range").orderBy(value)
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within_range) for name in weights}
+    return counts.join(offsets, [*keys, "_range"]).withColumns(so_far).drop("_range")
 
 
 def _quantiles_in_memory(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
@@ -55,8 +59,8 @@ def _quantiles_in_memory(values: DataFrame, keys: Sequence[str], fractions: Mapp
     return found.selectExpr(*keys, *named)
 
 
-def _quantiles_by_slab(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    counts = values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
+def _quantiles_by_range(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    counts = stage(values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies")))
     ranked = with_running_totals(counts, keys, "value", ["copies"])
     neighbours, quantiles = [], []
     for name, fraction in fractions.items():
@@ -78,17 +82,17 @@ def exact_quantiles(
     """One row per group, with a column per named fraction, interpolated linearly between neighbours.
 
     The groups are counted first. Those proved small take Spark's ``percentile``, which needs a single
-    shuffle, and the others are sorted slab by slab.
+    shuffle, and the others are sorted range by range.
 
     Null and NaN are skipped. Groups without a value or with a null key give no row; with no keys
     there is always one row.
     """
     values = frame.select(*keys, nan_to_null(value).alias("value")).dropna()
     if not keys:
-        method = _quantiles_in_memory if values.count() <= max_in_memory else _quantiles_by_slab
+        method = _quantiles_in_memory if values.count() <= max_in_memory else _quantiles_by_range
         return method(values, keys, fractions)
     large = crowded_keys(values, keys, max_in_memory)
     if large is None:
         return _quantiles_in_memory(values, keys, fractions)
     of_small = _quantiles_in_memory(values.join(large, list(keys), "anti"), keys, fractions)
-    return of_small.union(_quantiles_by_slab(values.join(large, list(keys), "semi"), keys, fractions))
+    return of_small.union(_quantiles_by_range(values.join(large, list(keys), "semi"), keys, fractions))

@@ -9,34 +9,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelscope.errors import InputError
-from channelscope.operators.sizing import broadcast_if_small
+from channelscope.operators.sizing import broadcast_if_small, full_width
 
 # A lookup key with more rows than this is not joined in a single task.
-MAX_ROWS_PER_KEY = 10_000
+MAX_ROWS_PER_KEY = 100
+MAX_MEAN_ROWS_PER_KEY = 2
+
+
+def _key_sizes(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return frame.select(*keys).dropna().groupBy(*keys).count()
 
 
 def repeated_keys(frame: DataFrame, keys: Sequence[str], more_than: int = 1) -> DataFrame:
     """The complete keys that occur in more than the given number of rows."""
-    return frame.select(*keys).dropna().groupBy(*keys).count().where(F.col("count") > more_than).drop("count")
+    return _key_sizes(frame, keys).where(F.col("count") > more_than).drop("count")
 
 
-def crowded_keys(frame: DataFrame, keys: Sequence[str], more_than: int = MAX_ROWS_PER_KEY) -> DataFrame | None:
+def crowded_keys(frame: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
     """``repeated_keys``, computed once and ready to be joined; None if there are none."""
     crowded = broadcast_if_small(repeated_keys(frame, keys, more_than))
     return None if crowded.isEmpty() else crowded
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], require_unique: bool = False) -> DataFrame:
-    """Add the right table's columns to the left one's rows.
+def require_unique_keys(frame: DataFrame, keys: Sequence[str], name: str) -> None:
+    """Fail if joining the table would multiply rows."""
+    if repeated := repeated_keys(frame, keys).first():
+        raise InputError(f"{name} has the key {repeated.asDict()} more than once")
 
-    Fails if another column name occurs on both sides and, on request, if a repeated key would
-    multiply rows.
-    """
+
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the right table's columns to the left one's rows; fails if a name other than a key is on both sides."""
     clashes = {name.lower() for name in left.columns} & {name.lower() for name in right.columns if name not in keys}
     if clashes:
         raise InputError(f"both sides of the join have the columns {', '.join(sorted(clashes))}")
-    if require_unique and (repeated := repeated_keys(right, keys).first()):
-        raise InputError(f"the join key {repeated.asDict()} occurs more than once")
     return left.join(right, list(keys), "left")
 
 
@@ -44,28 +49,34 @@ def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], require_un
 class Lookup:
     """The right side of a left join, whose keys may repeat any number of times.
 
-    Spark splits a skewed partition only on the left of a left join. Keys that are crowded on the
-    right are sure to match, so they go through an inner join instead. Their rows are dealt out
-    evenly and meet their partners by broadcast; if the partners are too many, Spark can split either side.
+    Spark sizes tasks by their input, and splits a skewed partition only on the left of a left join.
+    Repeats defeat it in two ways, so they are measured first:
+
+    - If most keys repeat, a small left side still gives a large result. It is spread out beforehand.
+    - A crowded key is sure to match, so it goes through an inner join instead. Its rows are dealt out
+      evenly and meet their partners by broadcast; if the partners are too many, Spark can split either side.
     """
 
     rows: DataFrame
     keys: Sequence[str]
+    multiplies: bool
     crowded: DataFrame | None
 
     @classmethod
     def prepare(cls, rows: DataFrame, keys: Sequence[str], max_rows_per_key: int = MAX_ROWS_PER_KEY) -> Lookup:
-        return cls(rows, keys, crowded_keys(rows, keys, max_rows_per_key))
+        mean, most = _key_sizes(rows, keys).agg(F.avg("count"), F.max("count")).fillna(0).first()
+        crowded = crowded_keys(rows, keys, max_rows_per_key) if most > max_rows_per_key else None
+        return cls(rows, keys, mean > MAX_MEAN_ROWS_PER_KEY, crowded)
 
     def attach_to(self, left: DataFrame) -> DataFrame:
         """The left join: one row per matching pair, and nulls where there is no match."""
-        keys, crowded = list(self.keys), self.crowded
+        keys, crowded, tasks = list(self.keys), self.crowded, full_width(left.sparkSession)
+        spread_left = left.repartition(tasks, *keys) if self.multiplies else left
         if crowded is None:
-            return left_join(left, self.rows, keys)
-        ordinary = left_join(left.join(crowded, keys, "anti"), self.rows.join(crowded, keys, "anti"), keys)
+            return left_join(spread_left, self.rows, keys)
+        ordinary = left_join(spread_left.join(crowded, keys, "anti"), self.rows.join(crowded, keys, "anti"), keys)
         partners = broadcast_if_small(left.join(crowded, keys, "semi"))
-        spread = self.rows.join(crowded, keys, "semi").repartition(left.sparkSession.sparkContext.defaultParallelism)
-        return ordinary.unionByName(spread.join(partners, keys))
+        return ordinary.unionByName(self.rows.join(crowded, keys, "semi").repartition(tasks).join(partners, keys))
 
 
 def with_group_totals(frame: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:

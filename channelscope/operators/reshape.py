@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelscope.functions.quoting import identifier, literal
-from channelscope.operators.sizing import fetch_if_small
+from channelscope.operators.sizing import fetch_if_small, full_width
 from channelscope.sources.workspace import stage
 
 # The side of a square piece of a grid that one task fills.
@@ -52,7 +52,7 @@ def complete_grid(rows: DataFrame, categories: DataFrame, tile_side: int = TILE_
         return placed.selectExpr("*", f"explode(sequence(0, {other_tiles - 1})) AS {other}")
 
     # A stated number of tasks keeps Spark from merging partitions that are small only before the join.
-    tasks = min(down * across, 100 * rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(down * across, full_width(rows.sparkSession))
     left = tiled(rows, "_down", down, "_across", across).repartition(tasks, "_down", "_across")
     right = tiled(categories, "_across", across, "_down", down).repartition(tasks, "_down", "_across")
     return left.join(right, ["_down", "_across"]).drop("_down", "_across")
@@ -67,7 +67,7 @@ def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
     bundles = (
         frame.where(count > COPIES_PER_BUNDLE)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_BUNDLE))))
-        .repartition(frame.sparkSession.sparkContext.defaultParallelism, *frame.columns, "_first")
+        .repartition(full_width(frame.sparkSession), *frame.columns, "_first")
         .withColumn(copies, F.least(count - F.col("_first"), F.lit(COPIES_PER_BUNDLE)))
         .drop("_first")
     )

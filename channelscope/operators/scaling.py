@@ -52,10 +52,10 @@ def fit_bounds(frame: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
 
 
 def scaled(name: str, bounds: Range) -> Column:
-    """``(x - low) / (high - low)``, not clipped. A constant column scales to 0; null and NaN give null."""
+    """``(x - low) / (high - low)``, not clipped. A constant column scales to 0, and a missing value stays missing."""
     if bounds.low is None:
         return F.expr("double(NULL)")
-    return F.expr(f"(nanvl(double({identifier(name)}), NULL) - {literal(bounds.low)}) / {literal(bounds.width)}")
+    return F.expr(f"(double({identifier(name)}) - {literal(bounds.low)}) / {literal(bounds.width)}")
 
 
 def with_scaled(frame: DataFrame, bounds: Bounds) -> DataFrame:

@@ -55,6 +55,11 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
+def full_width(spark: SparkSession) -> int:
+    """A number of tasks that keeps all cores busy, for a shuffle that Spark must not coalesce."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan over all cores by a unique key, ahead of costly work per row.
 

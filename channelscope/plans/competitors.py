@@ -34,7 +34,8 @@ def with_impact(reports: DataFrame) -> DataFrame:
     """Add the scaled measures, ``intensity`` and ``impact``. All reports set the scale, keyed or not."""
     bounds = fit_bounds(reports, list(MEASURES))
     return (
-        reports.withColumns({alias: scaled(name, bounds[name]) for name, alias in MEASURES.items()})
+        reports.withColumns({name: nan_to_null(name) for name in MEASURES})
+        .withColumns({alias: scaled(name, bounds[name]) for name, alias in MEASURES.items()})
         .withColumn("intensity", F.col("scaled_mentions") + F.col("scaled_voice"))
         .withColumn("impact", F.col("scaled_sentiment") * F.col("intensity"))
     )

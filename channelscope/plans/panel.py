@@ -6,7 +6,7 @@ than a quiet one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from channelscope.config import AGE_GROUPS, CITY_WEEK, DEFAULT_RULES, INCOME_BRACKETS, Rules
 from channelscope.functions.parsing import nan_to_null
 from channelscope.functions.quoting import identifier
-from channelscope.operators.joins import Lookup, crowded_keys, left_join
+from channelscope.operators.joins import Lookup, left_join, require_unique_keys
 from channelscope.operators.scaling import Bounds, bounds_table, load_bounds
 from channelscope.operators.sizing import broadcast_if_small
 from channelscope.plans.cities import bracket_cities
@@ -130,18 +130,21 @@ def build_panel(inputs: RawInputs, rules: Rules = DEFAULT_RULES, with_median_inc
 
     The median income enters no score and is the costliest column, so it can be left out.
     """
+    if rules.unique_keys:
+        require_unique_keys(inputs.cities, ["city_id"], "cities")
+        require_unique_keys(inputs.market_factors, CITY_WEEK, "market_factors")
     factors = clean_factors(inputs.market_factors).drop("received_at")
-    weekly_sales, market, crowded_cities, factor_lookup, medians = concurrently(
+    weekly_sales, market, city_lookup, factor_lookup, medians = concurrently(
         inputs.spark,
         lambda: stage(pivot_weekly_sales(inputs.retail_sales, rules)),
         lambda: Market.from_inputs(inputs, rules),
-        lambda: crowded_keys(inputs.cities, ["city_id"]),
+        lambda: Lookup.prepare(inputs.cities, ["city_id"]),
         lambda: Lookup.prepare(factors, CITY_WEEK),
         lambda: stage(median_incomes(inputs.consumer_behavior)) if with_median_income else None,
     )
     profiles = left_join(market.profiles, medians, ["city_id"]) if with_median_income else market.profiles
     rows = left_join(weekly_sales, profiles, ["city_id"])
-    rows = Lookup(market.cities, ["city_id"], crowded_cities).attach_to(rows)
+    rows = replace(city_lookup, rows=market.cities).attach_to(rows)
     rows = left_join(factor_lookup.attach_to(rows), market.impacts, ["week_start"])
     columns = [name for name in panel_columns(factors, rules) if with_median_income or name != "median_income"]
     return Panel(rows.selectExpr(*map(identifier, columns)), weekly_sales, market)

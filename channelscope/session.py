@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The panel alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so a stage that wide runs faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -114,10 +114,11 @@ class StoredTable:
             rows = rows.join(matching.select(*shared), shared, "semi").select(*rows.columns)
         return _newest_per_key(rows, commit.keys) if is_layered else rows
 
-    def last_written(self) -> DataFrame:
-        """The rows that the latest write stored: at least all that it changed."""
+    def read_touched(self, keys: Sequence[str]) -> DataFrame:
+        """The current rows that share the given key columns with a row that the latest write stored."""
         commit = self._last_commit()
-        return self._load(commit, self._paths(commit)[-1:])
+        written = self._load(commit, self._paths(commit)[-1:])
+        return written if len(commit.folders) == 1 else self.read(matching=written.select(*keys).distinct())
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> StoredTable:
         """Make ``rows`` the whole content."""

@@ -59,7 +59,7 @@ def stream_current_recommendation(
         bounds = market.bounds(sales)
         rescore_all = bounds != bounds_in_use
         if not rescore_all:
-            sales = weekly.read(matching=weekly.last_written().select("city_id").distinct())
+            sales = weekly.read_touched(["city_id"])
         latest = latest_recommendations(score_weekly_sales(sales, market, bounds), rules)
         (current.replace if rescore_all else current.upsert)(latest)
         bounds_in_use = bounds
@@ -72,9 +72,9 @@ def _join_sides(sides: DataFrame) -> DataFrame:
     """The joined rows with their number of ``copies``. The unmatched row of a week that has factors gets none."""
     sales = sides.where("NOT is_factor").select(*CITY_WEEK, "total_sales", "total_units")
     factors = sides.where("is_factor").selectExpr(*CITY_WEEK, *JOINED_FACTORS, "true AS has_factors", "copies")
-    covered = factors.selectExpr(*CITY_WEEK, "0L AS copies").distinct()
-    unmatched = left_join(sales, covered, CITY_WEEK).fillna({"copies": 1}).withColumn("has_factors", F.lit(False))
-    return sales.join(factors, list(CITY_WEEK)).unionByName(unmatched, allowMissingColumns=True)
+    joined = left_join(sales, factors, CITY_WEEK).fillna({"has_factors": False, "copies": 1})
+    withdrawn = factors.selectExpr(*CITY_WEEK, "false AS has_factors", "0L AS copies").distinct()
+    return joined.unionByName(withdrawn, allowMissingColumns=True)
 
 
 def stream_sales_with_factors(
@@ -98,7 +98,6 @@ def stream_sales_with_factors(
     )
 
     def rejoin(changed: DataFrame, _: int) -> None:
-        touched = sides.upsert(changed).last_written().select(*CITY_WEEK).distinct()
-        joined.upsert(_join_sides(sides.read(matching=touched)))
+        joined.upsert(_join_sides(sides.upsert(changed).read_touched(CITY_WEEK)))
 
     return repeat_rows(run_stream(totals, "update", rejoin, joined, pace), "copies")

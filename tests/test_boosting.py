@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from channelscope.errors import ModelError, NoTrainingRows
 from channelscope.models import boosting
-from channelscope.models.binning import equal_count_edges
+from channelscope.models.binning import equal_count_edges, slab_of
 from channelscope.models.boosting import fit_boosted_trees
 from channelscope.models.ensemble import TreeEnsemble
 from channelscope.models.growth import MIN_GAIN, BoostingParams
@@ -145,6 +145,12 @@ def test_a_table_must_match_the_signature(rows):
         with_prediction(rows.drop("a").withColumn("b", F.lit("text")), model)
 
 
+def test_slabs_follow_the_order_of_values(spark):
+    values = [-1.7e308, -2.0, -1.0, -5e-324, -0.0, 0.0, 5e-324, 1e-9, 1.0, 1.0000001, 1.01, 1.7e308]
+    slabs = [row[0] for row in local_table(spark, zip(values), "x double").select(slab_of("x")).collect()]
+    assert slabs == sorted(slabs)
+
+
 def test_edges_divide_rows_evenly_and_separate_rare_values(spark):
     values = spark.range(1000).selectExpr(
         "double(id) AS even", "int(id = 7) AS rare", "int(id != 7) AS usual", "1 AS fixed"

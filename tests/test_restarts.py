@@ -66,6 +66,12 @@ def test_deliveries_are_applied_once_in_any_order(
     assert len(stored_rows(spark, f"{output}/{quarantine}")) == len(undisturbed) > 0
 
 
+def test_merging_metrics_again_adds_no_duplicates(spark, awkward_dir, output):
+    for _ in range(2):
+        metrics = QUERIES["evaluation_metric_rows"](spark, awkward_dir, output)
+        assert_matches_sql(metrics, awkward_dir, sql_definition("evaluation_metric_rows"))
+
+
 def test_a_stopped_refresh_leaves_the_old_labels_and_needs_no_old_sales(
     spark, awkward_dir, tmp_path, output, monkeypatch
 ):
@@ -119,7 +125,7 @@ def test_a_sale_rescores_its_own_city_or_all_if_it_moves_the_scale(spark, awkwar
             write_table(folder, "retail_sales", batches[part], part)
         current = stream_current_recommendation(spark, folder, output, Pace(files_per_batch=1))
         assert_matches_sql(current, folder, sql_definition("current_recommendations"))
-        assert table.last_written().count() == (current.count() if everyone else 1)
+        assert table.read_touched(["city_id"]).count() == (current.count() if everyone else 1)
 
 
 def test_late_factors_replace_the_unmatched_row(spark, tmp_path, output):
