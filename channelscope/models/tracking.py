@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from channelscope.errors import ModelError
 from channelscope.functions.quoting import literal
+from channelscope.functions.rowwise import evaluated_once
 from channelscope.models.ensemble import TreeEnsemble
 from channelscope.models.persistence import load_model
 from channelscope.operators.ranking import top_per_group
@@ -155,7 +156,7 @@ def last_param(name: str) -> Column:
 
 def scored_runs(runs: DataFrame, metric: str) -> DataFrame:
     """The runs that have the metric, with its value as ``score``."""
-    return runs.withColumn("score", last_metric(metric)).where("score IS NOT NULL")
+    return runs.withColumn("score", evaluated_once(last_metric(metric))).where("score IS NOT NULL")
 
 
 def latest_experiment(experiments: DataFrame) -> Row:

@@ -118,16 +118,22 @@ def weekly_sales_trend(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
     """
     sales = rules.columns("sales")
     weekly = fill_week_gaps(pivot_weekly_sales(read_table(spark, data_dir, "retail_sales"), rules), sales)
-    series = Window.partitionBy("city_id", "channel_key").orderBy("week_start")
-    recent = series.rowsBetween(-3, 0)
-    previous = F.lag("total_sales").over(series)
-    change = (F.col("total_sales") - previous).cast("double")
-    return stack(weekly, CITY_WEEK, "channel_key", rules.keys, {"total_sales": sales}).select(
+    # The windows run before the channels become rows, so a fifth as many rows are sorted.
+    weeks = "PARTITION BY city_id ORDER BY week_start"
+    recent = f"{weeks} ROWS BETWEEN 3 PRECEDING AND CURRENT ROW"
+    series = weekly.selectExpr(
+        "*",
+        f"count(*) OVER ({recent}) AS recent_weeks",
+        *(f"lag({name}) OVER ({weeks}) AS previous_{name}" for name in sales),
+        *(f"sum({name}) OVER ({recent}) AS recent_{name}" for name in sales),
+    )
+    measures = {"total_sales": sales} | {name: rules.columns(name) for name in ("previous_sales", "recent_sales")}
+    return stack(series, [*CITY_WEEK, "recent_weeks"], "channel_key", rules.keys, measures).selectExpr(
         "city_id",
         "channel_key",
         "week_start",
         "total_sales",
-        previous.alias("previous_sales"),
-        F.when(previous > 0, change / previous).alias("growth"),
-        (F.sum("total_sales").over(recent).cast("double") / F.count("*").over(recent)).alias("mean_4_weeks"),
+        "previous_sales",
+        "IF(previous_sales > 0, double(total_sales - previous_sales) / previous_sales, NULL) AS growth",
+        "double(recent_sales) / recent_weeks AS mean_4_weeks",
     )

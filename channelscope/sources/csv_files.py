@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.errors import InputError
+from channelscope.functions.csv_text import field_count_sql
 from channelscope.functions.parsing import mark_to_null, parse_as, parse_integer, parse_number
 from channelscope.functions.quoting import identifier
 from channelscope.operators.sizing import collect_at_most
 from channelscope.session import concurrently
 from channelscope.sources import filesystem
-from channelscope.sources.schemas import CSV_DATASETS, CsvDataset
+from channelscope.sources.schemas import CSV_DATASETS, TEXT, CsvDataset, record
 
 # Spark plans a scan from the list of its files, so that list has to be of a size it can hold anyway.
 MAX_FILES_PER_SCAN = 1_000_000
@@ -53,18 +54,27 @@ def _file_groups(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, b
     return groups
 
 
+def _scan(spark: SparkSession, files: list[str], charset: str, spans_lines: bool) -> DataFrame:
+    options = {"header": True, "escape": '"', "encoding": charset, "multiLine": spans_lines}
+    header = spark.read.csv(files[0], **options).columns
+    schema = record(**dict.fromkeys([*header, "_irregular"], TEXT))
+    records = spark.read.csv(files, schema, columnNameOfCorruptRecord="_irregular", **options)
+    # Spark would quietly drop surplus fields, although they mean that the record's values have slipped.
+    # It notices them only when it parses every column, so the message names them all.
+    message = f"'a record has more fields than the header: ' || concat_ws(',', {', '.join(map(identifier, header))})"
+    check = f"IF({field_count_sql('_irregular')} > {len(header)}, raise_error({message}), true)"
+    return records.where(check).selectExpr(*map(identifier, header), "_metadata.file_path AS source_file")
+
+
 def read_csv_text(spark: SparkSession, *paths: str) -> DataFrame:
     """All records of the files as text columns named by their headers, plus ``source_file``.
 
     Each file is read as UTF-8 if it is valid as such, else as ISO-8859-1. Missing-value marks and
     columns that a file lacks are null. A file is split among tasks unless it has line breaks inside quotes.
+    A record with more fields than its header fails the scan.
     """
-    scans = [
-        spark.read.csv(files, header=True, escape='"', encoding=charset, multiLine=spans_lines).selectExpr(
-            "*", "_metadata.file_path AS source_file"
-        )
-        for (charset, spans_lines, _), files in _file_groups(spark, paths).items()
-    ]
+    groups = _file_groups(spark, paths)
+    scans = [_scan(spark, files, charset, spans_lines) for (charset, spans_lines, _), files in groups.items()]
     if not scans:
         raise InputError(f"no file with a header in {', '.join(paths)}")
     records = functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
@@ -87,11 +97,13 @@ def infer_types(texts: DataFrame, names: Sequence[str]) -> DataFrame:
 def read_csv_dataset(spark: SparkSession, path: str, layout: CsvDataset) -> DataFrame:
     """A dataset under its table's column names and types. Further columns keep their names and get inferred types."""
     texts = read_csv_text(spark, path).drop("source_file")
-    absent = [header for header in layout.headers.values() if header not in texts.columns]
+    headers = layout.headers
+    present = [column for column in layout.schema if headers[column.name] in texts.columns]
+    absent = [header for name, header in headers.items() if header not in texts.columns and name not in layout.optional]
     if absent:
         raise InputError(f"{path} lacks the columns {', '.join(absent)}")
-    further = [name for name in texts.columns if name not in layout.headers.values()]
-    declared = (parse_as(layout.headers[column.name], column.dataType).alias(column.name) for column in layout.schema)
+    further = [name for name in texts.columns if name not in headers.values()]
+    declared = (parse_as(headers[column.name], column.dataType).alias(column.name) for column in present)
     return infer_types(texts, further).select(*declared, *map(identifier, further))
 
 

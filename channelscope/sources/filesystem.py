@@ -63,3 +63,9 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a uniquely named folder that this process created."""
     system, path = _resolve(spark, folder)
     system.delete(path, True)
+
+
+def remove_own_folder_at_exit(spark: SparkSession, folder: str) -> None:
+    """Like ``remove_own_folder``, but only when the application ends."""
+    system, path = _resolve(spark, folder)
+    system.deleteOnExit(path)

@@ -113,16 +113,20 @@ TABLES = {
 
 @dataclass(frozen=True)
 class CsvDataset:
-    """A kind of CSV file: the table it feeds, and each column's name in the header."""
+    """A kind of CSV file: the table it feeds, each column's name in the header, and those an export may lack."""
 
     table: str
     headers: dict[str, str]
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
         return T.StructType([TABLES[self.table][name] for name in self.headers])
 
 
+# Files of rows that await a prediction; their headers are the names of the features.
+SCORING_DATASET = "scoring"
+
 # Header names exactly as the senders write them.
 CSV_DATASETS = {
     "retail": CsvDataset(
@@ -135,6 +139,7 @@ CSV_DATASETS = {
             "sales_amount": "Sales",
             "units_sold": "Units_Sold",
         },
+        optional=("sku_id",),
     ),
     "city": CsvDataset(
         "cities",
@@ -180,6 +185,7 @@ CSV_DATASETS = {
             "festival": "Festival",
             "bulletin": "Bulletin",
         },
+        optional=("avg_temp_c", "rainfall_mm", "festival", "bulletin"),
     ),
     "products": CsvDataset(
         "products",

@@ -54,18 +54,22 @@ def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a table once, write it to the shared folder, and return a reader of that copy.
 
     The copy outlives any executor, later steps read only the columns they need from it, and Spark
-    plans their joins from its true size.
+    plans their joins from its true size. It is removed when the enclosing ``staging_scope`` ends, or
+    else the application.
     """
     spark = frame.sparkSession
     folder = _new_folder(spark, "staged")
-    _staged_in_scope.get([]).append(folder)
     frame.write.parquet(folder, partitionBy=partition_by)
+    if (scope := _staged_in_scope.get(None)) is None:
+        filesystem.remove_own_folder_at_exit(spark, folder)
+    else:
+        scope.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that are staged inside the block when the block ends."""
+    """Remove the tables that are staged inside the block when it ends; for applications that run long."""
     staged: list[str] = []
     outer_scope = _staged_in_scope.set(staged)
     try:

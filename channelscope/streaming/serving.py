@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from channelscope.config import MAIN_MODEL
 from channelscope.functions.dates import monday_of
 from channelscope.functions.rowwise import ratio
-from channelscope.jobs.scoring import SCORING_DATASET, score_records, with_outcome
+from channelscope.jobs.scoring import score_records, with_outcome
 from channelscope.models.ensemble import TreeEnsemble
 from channelscope.models.evaluation import IS_JUDGED, IS_RIGHT
 from channelscope.models.tracking import find_model
 from channelscope.operators.joins import left_join
 from channelscope.operators.sizing import broadcast_if_small, fill_cores
+from channelscope.sources.schemas import SCORING_DATASET
 from channelscope.sources.store import StoredTable
 from channelscope.sources.tables import read_table
 from channelscope.sources.uploads import open_files

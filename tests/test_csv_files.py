@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 
 from channelscope.sources.csv_files import infer_types, load_datasets, read_csv_text
 from tests.support import tuples_of
@@ -34,6 +35,14 @@ def test_types_are_inferred_from_all_values(spark, tmp_path, values, kind):
     assert dict(infer_types(read_csv_text(spark, str(tmp_path)), ["a.b"]).dtypes)["a.b"] == kind
 
 
+def test_a_short_record_is_filled_but_a_long_one_fails(spark, tmp_path):
+    (tmp_path / "short.csv").write_text('a,b\n"1,5"\n')
+    (tmp_path / "long.csv").write_text("a,b\n1,250.00,3\n")
+    assert tuples_of(read_csv_text(spark, f"{tmp_path}/short.csv").drop("source_file")) == [("1,5", None)]
+    with pytest.raises(PySparkException, match="more fields than the header"):
+        read_csv_text(spark, f"{tmp_path}/long.csv").select("a").collect()
+
+
 def test_datasets_that_fail_are_reported_and_skipped(spark, tmp_path):
     (tmp_path / "products.csv").write_text(
         "SKU_ID,Product_Name,Flavor,Pack_Size_ML,List_Price,Stock\n1,A,Lime,x,2.5,4\n"
