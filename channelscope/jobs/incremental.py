@@ -161,7 +161,7 @@ def refresh_labels(inputs: RawInputs, output: str, refresh_name: str, rules: Rul
     weekly_sales, market = concurrently(
         spark,
         lambda: _absorb_new_sales(StoredTable(spark, f"{output}/stored_weekly_sales"), inputs.retail_sales, rules),
-        lambda: Market.from_inputs(inputs, rules),
+        lambda: Market.prepare(inputs, rules),
     )
     labels = score_weekly_sales(weekly_sales, market).select(*CITY_WEEK, LABEL)
     published = StoredTable(spark, f"{output}/published_labels", CITY_WEEK)

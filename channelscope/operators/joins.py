@@ -13,16 +13,18 @@ from channelscope.operators.sizing import broadcast_if_small, full_width
 
 # A lookup key with more rows than this is not joined in a single task.
 MAX_ROWS_PER_KEY = 100
-MAX_MEAN_ROWS_PER_KEY = 2
+# Beyond this many rows for the average key, the other side is spread out before the join.
+MAX_MEAN_ROWS_PER_KEY = 3
 
 
-def _key_sizes(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_sizes(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each complete key with the ``count`` of its rows."""
     return frame.select(*keys).dropna().groupBy(*keys).count()
 
 
 def repeated_keys(frame: DataFrame, keys: Sequence[str], more_than: int = 1) -> DataFrame:
     """The complete keys that occur in more than the given number of rows."""
-    return _key_sizes(frame, keys).where(F.col("count") > more_than).drop("count")
+    return key_sizes(frame, keys).where(F.col("count") > more_than).drop("count")
 
 
 def crowded_keys(frame: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
@@ -64,7 +66,8 @@ class Lookup:
 
     @classmethod
     def prepare(cls, rows: DataFrame, keys: Sequence[str], max_rows_per_key: int = MAX_ROWS_PER_KEY) -> Lookup:
-        mean, most = _key_sizes(rows, keys).agg(F.avg("count"), F.max("count")).fillna(0).first()
+        mean_if_ordinary = F.avg(F.when(F.col("count") <= max_rows_per_key, F.col("count")))
+        mean, most = key_sizes(rows, keys).agg(mean_if_ordinary, F.max("count")).fillna(0).first()
         crowded = crowded_keys(rows, keys, max_rows_per_key) if most > max_rows_per_key else None
         return cls(rows, keys, mean > MAX_MEAN_ROWS_PER_KEY, crowded)
 

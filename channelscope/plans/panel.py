@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from channelscope.config import AGE_GROUPS, CITY_WEEK, DEFAULT_RULES, INCOME_BRACKETS, Rules
 from channelscope.functions.parsing import nan_to_null
 from channelscope.functions.quoting import identifier
-from channelscope.operators.joins import Lookup, left_join, require_unique_keys
+from channelscope.operators.joins import Lookup, key_sizes, left_join, require_unique_keys
+from channelscope.operators.reshape import repeat_rows
 from channelscope.operators.scaling import Bounds, bounds_table, load_bounds
 from channelscope.operators.sizing import broadcast_if_small
 from channelscope.plans.cities import bracket_cities
@@ -65,14 +66,13 @@ class Market:
     rules: Rules
 
     @classmethod
-    def prepare(
-        cls, cities: DataFrame, consumers: DataFrame, reports: DataFrame, rules: Rules = DEFAULT_RULES
-    ) -> Market:
+    def prepare(cls, inputs: RawInputs, rules: Rules = DEFAULT_RULES) -> Market:
+        on_monday = "weekday(week_start) = 0"
         brackets, profiles, impacts = concurrently(
-            cities.sparkSession,
-            lambda: bracket_cities(cities).select("city_id", *CITY_COLUMNS),
-            lambda: with_affinity(profile_cities(consumers, rules), rules),
-            lambda: broadcast_if_small(pivot_brand_impacts(reports, rules)),
+            inputs.spark,
+            lambda: bracket_cities(inputs.cities).select("city_id", *CITY_COLUMNS),
+            lambda: with_affinity(profile_cities(inputs.consumer_behavior, rules), rules),
+            lambda: broadcast_if_small(pivot_brand_impacts(inputs.competitor_signals, rules).where(on_monday)),
         )
         profiles = profiles.selectExpr(
             "city_id",
@@ -86,10 +86,6 @@ class Market:
         )
         return cls(brackets, profiles, impacts, rules)
 
-    @classmethod
-    def from_inputs(cls, inputs: RawInputs, rules: Rules = DEFAULT_RULES) -> Market:
-        return cls.prepare(inputs.cities, inputs.consumer_behavior, inputs.competitor_signals, rules)
-
     def attach_once(self, weekly_sales: DataFrame) -> DataFrame:
         """Add the scoring inputs and keep one row per week and city.
 
@@ -125,28 +121,35 @@ class Panel:
     market: Market
 
 
-def build_panel(inputs: RawInputs, rules: Rules = DEFAULT_RULES, with_median_income: bool = True) -> Panel:
+def _factor_rows(market_factors: DataFrame, scoring_only: bool) -> DataFrame:
+    """The factors to join. Without their values, only the few keys that repeat have any effect."""
+    if scoring_only:
+        return repeat_rows(stage(key_sizes(market_factors, CITY_WEEK).where("count > 1")), "count")
+    return clean_factors(market_factors).drop("received_at")
+
+
+def build_panel(inputs: RawInputs, rules: Rules = DEFAULT_RULES, scoring_only: bool = False) -> Panel:
     """Join all five inputs. Repeated keys in the city list or the market factors multiply rows.
 
-    The median income enters no score and is the costliest column, so it can be left out.
+    ``scoring_only`` gives the same rows without the median income and the market factors, which cost
+    the most and enter no score.
     """
     if rules.unique_keys:
         require_unique_keys(inputs.cities, ["city_id"], "cities")
         require_unique_keys(inputs.market_factors, CITY_WEEK, "market_factors")
-    factors = clean_factors(inputs.market_factors).drop("received_at")
-    weekly_sales, market, city_lookup, factor_lookup, medians = concurrently(
+    weekly_sales, market, cities, factors, medians = concurrently(
         inputs.spark,
         lambda: stage(pivot_weekly_sales(inputs.retail_sales, rules)),
-        lambda: Market.from_inputs(inputs, rules),
+        lambda: Market.prepare(inputs, rules),
         lambda: Lookup.prepare(inputs.cities, ["city_id"]),
-        lambda: Lookup.prepare(factors, CITY_WEEK),
-        lambda: stage(median_incomes(inputs.consumer_behavior)) if with_median_income else None,
+        lambda: Lookup.prepare(_factor_rows(inputs.market_factors, scoring_only), CITY_WEEK),
+        lambda: None if scoring_only else stage(median_incomes(inputs.consumer_behavior)),
     )
-    profiles = left_join(market.profiles, medians, ["city_id"]) if with_median_income else market.profiles
+    profiles = market.profiles if scoring_only else left_join(market.profiles, medians, ["city_id"])
     rows = left_join(weekly_sales, profiles, ["city_id"])
-    rows = replace(city_lookup, rows=market.cities).attach_to(rows)
-    rows = left_join(factor_lookup.attach_to(rows), market.impacts, ["week_start"])
-    columns = [name for name in panel_columns(factors, rules) if with_median_income or name != "median_income"]
+    rows = replace(cities, rows=market.cities).attach_to(rows)
+    rows = left_join(factors.attach_to(rows), market.impacts, ["week_start"])
+    columns = [name for name in panel_columns(factors.rows, rules) if name in rows.columns]
     return Panel(rows.selectExpr(*map(identifier, columns)), weekly_sales, market)
 
 
@@ -162,6 +165,6 @@ def panel_scaling_bounds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Fit the count, minimum and maximum of each column that scoring scales, and store them as ``scaling_bounds``."""
-    panel = build_panel(RawInputs.read(spark, data_dir), rules, with_median_income=False)
+    panel = build_panel(RawInputs.read(spark, data_dir), rules, scoring_only=True)
     bounds = bounds_table(panel.rows, scaled_columns(rules))
     return publish(bounds, f"{output_folder(spark, output_dir)}/scaling_bounds")

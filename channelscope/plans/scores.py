@@ -78,7 +78,7 @@ def score_city_weeks(inputs: RawInputs, rules: Rules = DEFAULT_RULES) -> DataFra
     weekly_sales, market = concurrently(
         inputs.spark,
         lambda: stage(pivot_weekly_sales(inputs.retail_sales, rules).drop(*rules.columns("units"))),
-        lambda: Market.from_inputs(inputs, rules),
+        lambda: Market.prepare(inputs, rules),
     )
     return score_weekly_sales(weekly_sales, market)
 
@@ -96,7 +96,7 @@ def channel_scores(
     ``stored_bounds`` is the location of an earlier run's ``scaling_bounds``, to score on that run's scale.
     """
     bounds = load_bounds(StoredTable(spark, stored_bounds).read()) if stored_bounds else None
-    panel = build_panel(RawInputs.read(spark, data_dir), rules, with_median_income=False)
+    panel = build_panel(RawInputs.read(spark, data_dir), rules, scoring_only=True)
     return score_panel(panel, bounds).select(*CITY_WEEK, *score_columns(rules))
 
 
@@ -184,7 +184,7 @@ def frozen_bounds_scoring(
     New sales then cannot move the scale. Scaled values are not clipped; ``sales_out_of_range`` counts
     the channels whose sales lie outside the stored bounds.
     """
-    panel = build_panel(RawInputs.read(spark, data_dir), rules, with_median_income=False)
+    panel = build_panel(RawInputs.read(spark, data_dir), rules, scoring_only=True)
     is_history = F.col("week_start") < history_end
     fitted = panel.market.bounds_table(panel.weekly_sales.where(is_history))
     bounds = load_bounds(publish(fitted, f"{output_folder(spark, output_dir)}/scaling_bounds"))
@@ -213,8 +213,8 @@ def label_restatements(
     parts, old_market, new_market = concurrently(
         spark,
         lambda: stage(by_arrival),
-        lambda: Market.from_inputs(inputs.as_of(cutoff), rules),
-        lambda: Market.from_inputs(inputs, rules),
+        lambda: Market.prepare(inputs.as_of(cutoff), rules),
+        lambda: Market.prepare(inputs, rules),
     )
     old, new = concurrently(
         spark,

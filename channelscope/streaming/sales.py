@@ -48,7 +48,7 @@ def stream_current_recommendation(
     cities are rescored. The other inputs are read once, when the job starts.
     """
     output = output_folder(spark, output_dir)
-    market = Market.from_inputs(RawInputs.read(spark, data_dir), rules)
+    market = Market.prepare(RawInputs.read(spark, data_dir), rules)
     weekly = StoredTable(spark, f"{output}/recommendation_sales", CITY_WEEK)
     current = StoredTable(spark, f"{output}/current_recommendations", ["city_id"])
     bounds_in_use = None
