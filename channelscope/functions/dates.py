@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from channelscope.functions.quoting import literal
+
+
+def date_literal(day: dt.date) -> Column:
+    """A date taken from the data as a column. ``lit`` fails on placeholders such as 0001-01-01."""
+    return F.expr(literal(day))
+
 
 def monday_of(name: str) -> Column:
     """The Monday on or before a date or timestamp."""

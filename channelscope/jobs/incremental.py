@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.config import CITY_WEEK, DEFAULT_RULES, LABEL, Rules
-from channelscope.functions.dates import quarter_of
+from channelscope.functions.dates import date_literal, quarter_of
 from channelscope.operators.joins import left_join
 from channelscope.operators.ranking import top_per_group
 from channelscope.operators.sizing import MAX_DATES, collect_at_most, distinct_dates
@@ -46,7 +46,7 @@ def _applied(table: StoredTable) -> list[str]:
 
 
 def _not_applied(rows: DataFrame, table: StoredTable) -> DataFrame:
-    return rows.where(~F.col("delivery").isin([dt.date.fromisoformat(day) for day in _applied(table)]))
+    return rows.where(~F.col("delivery").isin([date_literal(dt.date.fromisoformat(day)) for day in _applied(table)]))
 
 
 def merge_deliveries(table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -59,12 +59,13 @@ def merge_deliveries(table: StoredTable, changes: DataFrame, combine: Callable[[
     pending, week = stage(_not_applied(changes, table), partition_by="delivery"), F.col("week_start")
     spans = pending.groupBy("delivery").agg(F.min(week), F.max(week))
     for delivery, first_week, last_week in sorted(collect_at_most(spans, MAX_DATES, "deliveries")):
-        rows, notes = pending.where(F.col("delivery") == delivery).drop("delivery"), table.notes()
+        rows, notes = pending.where(F.col("delivery") == date_literal(delivery)).drop("delivery"), table.notes()
         if "last_week" in notes:
             stored_until = dt.date.fromisoformat(notes["last_week"])
-            late = rows.where(week <= stored_until)
-            stored = table.read(matching=late).where(week.between(first_week, last_week))
-            rows = rows.where(week > stored_until).unionByName(combine(stored.unionByName(late)))
+            is_late = week <= date_literal(stored_until)
+            late = rows.where(is_late)
+            stored = table.read(matching=late).where(week.between(date_literal(first_week), date_literal(last_week)))
+            rows = rows.where(~is_late).unionByName(combine(stored.unionByName(late)))
             last_week = max(last_week, stored_until)
         applied = [*notes.get("deliveries", []), delivery.isoformat()]
         table.upsert(rows, {"deliveries": applied, "last_week": last_week.isoformat()})
@@ -137,7 +138,7 @@ def market_factor_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 def _absorb_new_sales(table: StoredTable, retail_sales: DataFrame, rules: Rules) -> DataFrame:
     """Add the sales received since the last call to the stored weekly sales.
 
-    The scan skips everything up to the latest arrival seen so far, so new rows must carry a later time.
+    Rows up to the latest arrival seen so far are dropped at the scan, so new rows must carry a later time.
     """
     if next_arrival := table.notes().get("next_arrival"):
         retail_sales = retail_sales.where(~received_before(dt.datetime.fromisoformat(next_arrival)))
@@ -154,8 +155,8 @@ def _absorb_new_sales(table: StoredTable, retail_sales: DataFrame, rules: Rules)
 def refresh_labels(inputs: RawInputs, output: str, refresh_name: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bring ``published_labels`` up to date, and return it with what this refresh did to each row.
 
-    Old sales rows are not read again, but all weeks are rescored, since a new extreme moves every
-    score. Only new and changed labels are written, in one commit.
+    Old sales rows are not needed again and can be archived. All weeks are still rescored, since a new
+    extreme moves every score. Only new and changed labels are written, in one commit.
     """
     spark = inputs.spark
     weekly_sales, market = concurrently(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from channelscope.config import MAIN_MODEL
 from channelscope.errors import NoTrainingRows
+from channelscope.functions.dates import date_literal
 from channelscope.jobs.promotion import Verdict, challenge_serving_version
 from channelscope.jobs.registration import register_run
 from channelscope.jobs.training import run_training
@@ -69,21 +70,27 @@ class DriftWatch:
     min_distance: float
     params: BoostingParams
 
+    def last_day(self, start: dt.date) -> dt.date:
+        return start + (self.length - dt.timedelta(days=1))
+
+    def known_by_end_of(self, start: dt.date) -> DataFrame:
+        return self.rows.where(F.col("week_start") <= date_literal(self.last_day(start)))
+
     def period(self, start: dt.date) -> DataFrame:
-        return self.rows.where((F.col("week_start") >= start) & (F.col("week_start") < start + self.length))
+        return self.known_by_end_of(start).where(F.col("week_start") >= date_literal(start))
 
     def compare(self, baseline_start: dt.date, start: dt.date) -> tuple[list[str], float | None]:
         """The features that have drifted between two periods, and the largest distance of any feature."""
         watched = [name for name in FEATURES if name not in SEASONAL_FEATURES]
         both = self.period(baseline_start).union(self.period(start))
-        compared = compare_distributions(both, watched, F.col("week_start") < start).dropna().collect()
+        compared = compare_distributions(both, watched, F.col("week_start") < date_literal(start)).dropna().collect()
         drifted = sorted(row.feature for row in compared if has_drifted(row, self.min_distance))
         return drifted, max((row.ks_distance for row in compared), default=None)
 
     def retrain(self, start: dt.date) -> Verdict:
         """Fit on all weeks so far, and challenge the serving model on the period's rows that the fit held out."""
         tracker, experiment = self.tracker, f"drift-{start}"
-        known = labelled(self.rows.where(F.col("week_start") < start + self.length))
+        known = labelled(self.known_by_end_of(start))
         run_training(known, ["row_id"], FEATURES, self.params, tracker, experiment, "run")
         candidate = register_run(tracker, tracker.best_run_of(experiment), self.model_name).version_no
         holdout = held_out(labelled(self.period(start)), ["row_id"], self.params.seed)
@@ -103,7 +110,8 @@ class DriftWatch:
 def due_periods(weeks: Sequence[dt.date], last_checked: dt.date, length: dt.timedelta) -> list[dt.date]:
     """The starts of the later periods that have rows and whose last week has been reached."""
     starts = {week - (week - last_checked) % length for week in weeks}
-    return sorted(start for start in starts if last_checked < start <= max(weeks) + dt.timedelta(weeks=1) - length)
+    first_to_last_week = length - dt.timedelta(weeks=1)
+    return sorted(start for start in starts if start > last_checked and max(weeks) - start >= first_to_last_week)
 
 
 def drift_triggered_retraining(
@@ -111,28 +119,29 @@ def drift_triggered_retraining(
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = MAIN_MODEL,
+    first_week: dt.date | None = None,
     weeks_per_check: int = WEEKS_PER_CHECK,
     min_distance: float = MIN_DRIFT_DISTANCE,
     params: BoostingParams = RETRAINING_PARAMS,
 ) -> DataFrame:
     """Check each new period of feature weeks for drift, retrain if there is any, and promote only a better model.
 
-    The first period is the first baseline, and a period that led to retraining becomes the next. A
-    period is checked once its last week has arrived. Returns ``drift_checks``, the log of all checks;
-    a later run with the same output location goes on where it ends.
+    The period from ``first_week``, by default the earliest, is the first baseline; a period that led to
+    retraining becomes the next. A period is checked once its last week has arrived. Returns
+    ``drift_log``, with a row per check; a later run with the same output location goes on where it ends.
     """
     output = output_folder(spark, output_dir)
     rows, length = read_table(spark, data_dir, "feature_rows"), dt.timedelta(weeks=weeks_per_check)
     watch = DriftWatch(rows, Tracker(spark, output, data_dir), model_name, length, min_distance, params)
     weeks = distinct_dates(rows, "week_start")
-    log = StoredTable(spark, f"{output}/drift_checks")
+    log = StoredTable(spark, f"{output}/drift_log")
     if weeks:
         notes = {name: dt.date.fromisoformat(day) for name, day in log.notes().items()}
-        baseline = notes.get("baseline", weeks[0])
-        for start in due_periods(weeks, notes.get("last_checked", weeks[0]), length):
+        baseline = notes.get("baseline", first_week or weeks[0])
+        for start in due_periods(weeks, notes.get("last_checked", baseline), length):
             drifted, max_distance = watch.compare(baseline, start)
             reaction = watch.react(start, bool(drifted))
-            entry = (start, start + length - dt.timedelta(days=1), baseline, drifted, max_distance, *reaction)
+            entry = (start, watch.last_day(start), baseline, drifted, max_distance, *reaction)
             baseline = baseline if reaction.candidate_version is None else start
             progress = {"baseline": baseline.isoformat(), "last_checked": start.isoformat()}
             log.append(local_table(spark, [entry], CHECK_SCHEMA), progress)

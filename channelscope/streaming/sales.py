@@ -14,7 +14,7 @@ from channelscope.plans.sales import channel_totals, overall_totals, pivot_weekl
 from channelscope.plans.scores import score_weekly_sales
 from channelscope.sources.store import StoredTable
 from channelscope.sources.tables import RawInputs
-from channelscope.sources.workspace import output_folder
+from channelscope.sources.workspace import output_folder, stage
 from channelscope.streaming.runner import Pace, keep_current, run_stream, stream_table
 
 # A sale is late if it arrives this many full days after its week began.
@@ -56,6 +56,8 @@ def stream_current_recommendation(
     def rescore(changed: DataFrame, _: int) -> None:
         nonlocal bounds_in_use
         sales = weekly.upsert(changed).read()
+        if len(weekly.folders()) > 1:
+            sales = stage(sales)
         bounds = market.bounds(sales)
         rescore_all = bounds != bounds_in_use
         if not rescore_all:

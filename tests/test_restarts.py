@@ -2,6 +2,8 @@
 
 import datetime as dt
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -66,6 +68,16 @@ def test_deliveries_are_applied_once_in_any_order(
     assert len(stored_rows(spark, f"{output}/{quarantine}")) == len(undisturbed) > 0
 
 
+def test_placeholder_dates_merge_like_any_others(spark, tmp_path):
+    sales = [
+        {"sale_date": day, "city_id": 1, "channel": "any", "units_sold": 1, "received_at": dt.datetime(2023, month, 1)}
+        for day in ("0001-01-01", "2023-03-01", "9999-12-31")
+        for month in (3, 4)
+    ]
+    folder = write_table(tmp_path, "retail_sales", sales)
+    assert_matches_sql(incremental.weekly_sales_upsert(spark, folder), folder, sql_definition("merged_weekly_sales"))
+
+
 def test_merging_metrics_again_adds_no_duplicates(spark, awkward_dir, output):
     for _ in range(2):
         metrics = QUERIES["evaluation_metric_rows"](spark, awkward_dir, output)
@@ -128,6 +140,28 @@ def test_a_sale_rescores_its_own_city_or_all_if_it_moves_the_scale(spark, awkwar
         assert table.read_touched(["city_id"]).count() == (current.count() if everyone else 1)
 
 
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, output):
+    sale = {"sale_date": "2024-01-03", "city_id": 1, "channel": "HoReCa"}
+    folder, table = write_table(tmp_path, "retail_sales", [sale], 1), StoredTable(spark, f"{output}/live_weekly_sales")
+
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while table.version() < version and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(QUERIES["stream_weekly_sales"], spark, folder, output, Pace(poll_seconds=1))
+        wait_for(1)
+        # A running stream must never see a half-written file, so the second one is linked in when complete.
+        write_table(tmp_path / "draft", "retail_sales", [sale, sale])
+        (tmp_path / "retail_sales.parquet" / "part-2.parquet").hardlink_to(tmp_path / "draft" / "retail_sales.parquet")
+        wait_for(2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert running.result().first().row_count == 3
+
+
 def test_late_factors_replace_the_unmatched_row(spark, tmp_path, output):
     week = {"week_start": dt.date(2024, 1, 1), "city_id": 1}
     write_table(tmp_path, "retail_sales", [{"sale_date": "2024-01-03", "city_id": 1, "channel": "any"}], 1)
