@@ -21,6 +21,7 @@ from channelscope.sources.tables import read_table
 from channelscope.sources.workspace import stage
 
 SEGMENTS = 5
+MIN_TASKS = 8
 CITIES_PER_TASK = 200_000
 MAX_ITERATIONS = 300
 # The clustering has settled when no mean moves further than this.
@@ -49,7 +50,8 @@ def _assign(mixes: DataFrame, shares: Sequence[str], centres: Sequence[Point]) -
 
 def _first_centres(mixes: DataFrame, shares: Sequence[str], segments: int, seed: int, cities: int) -> list[Point]:
     # Spark ML draws its starting points per partition, so the cities are laid out the same way every time.
-    ordered = mixes.repartition(math.ceil(cities / CITIES_PER_TASK), "city_id").sortWithinPartitions("city_id")
+    tasks = max(MIN_TASKS, math.ceil(cities / CITIES_PER_TASK))
+    ordered = mixes.repartition(tasks, "city_id").sortWithinPartitions("city_id")
     points = ordered.select(array_to_vector(F.array(*shares)).alias("features"))
     model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE / 2).fit(points)
     return [centre.tolist() for centre in model.clusterCenters()]
