@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.config import CITY_WEEK, DEFAULT_RULES, Rules
-from channelscope.operators.joins import left_join
 from channelscope.operators.reshape import repeat_rows
 from channelscope.plans.panel import Market, clean_factors
 from channelscope.plans.recommendations import latest_recommendations
@@ -74,9 +73,12 @@ def _join_sides(sides: DataFrame) -> DataFrame:
     """The joined rows with their number of ``copies``. The unmatched row of a week that has factors gets none."""
     sales = sides.where("NOT is_factor").select(*CITY_WEEK, "total_sales", "total_units")
     factors = sides.where("is_factor").selectExpr(*CITY_WEEK, *JOINED_FACTORS, "true AS has_factors", "copies")
-    joined = left_join(sales, factors, CITY_WEEK).fillna({"has_factors": False, "copies": 1})
-    withdrawn = factors.selectExpr(*CITY_WEEK, "false AS has_factors", "0L AS copies").distinct()
-    return joined.unionByName(withdrawn, allowMissingColumns=True)
+    covered = factors.select(*CITY_WEEK).distinct()
+    unmatched = sales.join(covered, list(CITY_WEEK), "anti").selectExpr("*", "false AS has_factors", "1L AS copies")
+    withdrawn = covered.selectExpr("*", "false AS has_factors", "0L AS copies")
+    # Unlike a left join, the inner join can be split where one week and city has very many factor rows.
+    matched = sales.join(factors, list(CITY_WEEK))
+    return matched.unionByName(unmatched, allowMissingColumns=True).unionByName(withdrawn, allowMissingColumns=True)
 
 
 def stream_sales_with_factors(
