@@ -55,6 +55,11 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
+def broadcast_if_few(stored: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a stored table of fixed-width rows for broadcast if a count proves it small; else leave it to a shuffle."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def full_width(spark: SparkSession) -> int:
     """A number of tasks that keeps all cores busy, for a shuffle that Spark must not coalesce."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -6,9 +6,9 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,13 +27,13 @@ def _process_folder() -> tempfile.TemporaryDirectory:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset. It then gets a temporary folder that ends with the process.
+    Only a session in a single JVM may leave it unset. It then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     with _setup_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
             folder = _process_folder().name
         if not context.getCheckpointDir():
@@ -78,3 +78,10 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         _staged_in_scope.reset(outer_scope)
         for folder in staged:
             filesystem.remove_own_folder(spark, folder)
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the table that ``build`` returns, and remove those that it staged on the way."""
+    outside = copy_context()
+    with staging_scope(spark):
+        return outside.run(stage, build())
