@@ -1,7 +1,9 @@
 """Building input tables, and comparing results."""
 
 import math
+import os
 import shutil
+import time
 from pathlib import Path
 
 import duckdb
@@ -12,18 +14,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from channelscope.sources.schemas import TABLES
 from channelscope.sources.store import StoredTable
 
+FIRST_PART_TIME = time.time() - 3_600
+
 
 class Stopped(Exception):
     """Stands for a crash in the middle of a job."""
 
 
 def write_table(folder, name, rows, part=None):
-    """Write dictionaries as an input table, or as one more ``part`` of it; absent entries are null."""
+    """Write dictionaries as an input table, or as one more numbered ``part`` of it; absent entries are null."""
     path = Path(folder) / f"{name}.parquet"
     if part is not None:
         path = path / f"part-{part}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name])), path)
+    if part is not None:
+        # A stream takes files in the order of their times, and files written back to back may have the same.
+        os.utime(path, (FIRST_PART_TIME + part, FIRST_PART_TIME + part))
     return str(folder)
 
 
@@ -41,10 +48,8 @@ def copy_tables(source, folder, without=()):
 def run_sql(folder, statement):
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
