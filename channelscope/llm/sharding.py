@@ -110,7 +110,7 @@ def _divide(sizes: DataFrame, cells: Sequence[_Cell], cells_per_pass: int) -> li
 def _outsized(cells: Sequence[_Cell], shards: int) -> set[_Cell]:
     """The cells that outweigh an even share of what the larger ones leave."""
     found, left = set(), sum(cell.size for cell in cells)
-    for cell in heapq.nlargest(shards - 1, cells, key=lambda cell: cell.size):
+    for cell in heapq.nlargest(min(shards, len(cells)) - 1, cells, key=lambda cell: (cell.size, cell.first_key)):
         if cell.size * (shards - len(found)) <= left:
             break
         found.add(cell)
