@@ -87,22 +87,25 @@ def tree_rules(description: str) -> Iterator[Rule]:
 
 
 def _training_rows(docs: DataFrame, labels: DataFrame, settings: RuleFitSettings) -> DataFrame:
-    """The label and statistics of the sample, in a fixed order. Ids are drawn first, so no other text is measured."""
+    """The label and statistics of the sample. Ids are drawn first, so no other text is measured."""
     labelled = labels.where("label IN (0, 1)").distinct().join(docs, "id", "semi").withColumn("stratum", F.lit(0))
     drawn = balanced_sample(labelled, F.struct("id", "label"), "stratum", settings.max_training_rows, settings.seed)
     sample = docs.join(F.broadcast(stage(drawn)), "id")
     measured = sample.select("draw", "label", text_statistics("text").alias("statistics")).distinct()
-    return stage(measured.orderBy("draw", "statistics").limit(settings.max_training_rows)).coalesce(1)
+    return stage(measured.orderBy("draw", "statistics").limit(settings.max_training_rows))
 
 
-def _with_features(sample: DataFrame, expressions: list[str]) -> DataFrame:
-    return sample.select("label", array_to_vector(F.expr(f"array({', '.join(expressions)})")).alias("features"))
+def _examples(sample: DataFrame, expressions: list[str]) -> DataFrame:
+    """The distinct labels and feature vectors with their ``count``, in a fixed order and stored for repeated passes."""
+    counted = sample.groupBy("label", F.expr(f"array({', '.join(expressions)}) AS features")).count()
+    stored = stage(counted.coalesce(1).sortWithinPartitions("features", "label")).coalesce(1)
+    return stored.withColumn("features", array_to_vector("features"))
 
 
 def _candidate_rules(sample: DataFrame, settings: RuleFitSettings) -> list[Rule]:
     forest = RandomForestClassifier(
-        numTrees=settings.trees, maxDepth=settings.depth, maxBins=settings.bins, seed=settings.seed
-    ).fit(_with_features(sample, [f"statistics.{name}" for name in TextStatistics._fields]))
+        weightCol="count", numTrees=settings.trees, maxDepth=settings.depth, maxBins=settings.bins, seed=settings.seed
+    ).fit(_examples(sample, [f"statistics.{name}" for name in TextStatistics._fields]))
     return sorted({rule for tree in forest.trees for rule in tree_rules(tree.toDebugString)})
 
 
@@ -129,8 +132,12 @@ def fit_rule_ensemble(
         if not rules:
             return RuleEnsemble(math.log((good + 1) / (poor + 1)), {})
         lasso = LogisticRegression(
-            elasticNetParam=1.0, regParam=settings.penalty, maxIter=settings.iterations, standardization=False
-        ).fit(_with_features(sample, [f"double({_holds(rule, 'statistics')})" for rule in rules]))
+            weightCol="count",
+            elasticNetParam=1.0,
+            regParam=settings.penalty,
+            maxIter=settings.iterations,
+            standardization=False,
+        ).fit(_examples(sample, [f"double({_holds(rule, 'statistics')})" for rule in rules]))
     weighted = sorted(zip(rules, lasso.coefficients.toArray().tolist(), strict=True), key=lambda pair: -abs(pair[1]))
     return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weighted if weight})
 
