@@ -124,7 +124,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack documents; a row per piece, with its ``token_ids`` and their checksum."""
-    encoding = Encoding(vocabulary_path(PACKING_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT, drops_whitespace=True)
+    encoding = Encoding(vocabulary_path(PACKING_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT, word_level=True)
     return packing.pack_examples(with_token_ids(docs, encoding), SEQUENCE_LIMITS).selectExpr(
         "id AS doc_id",
         "start",

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from channelscope.errors import InputError
-from channelscope.llm.columns import free_names, utf8
+from channelscope.llm.columns import free_names, text_or_empty
 
 ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 500_000
-MAX_REMEMBERED_WORD_BYTES = 64
+TEXTS_PER_STEP = 256
+WORDS_PER_CALL = 256
+# Latin-1 letters, which no normal form changes, and perhaps some punctuation after them.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!#$%&*,.:;?]*)$"
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -32,54 +37,81 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Encoder(dict):
-    """Encodes texts, and as a dictionary remembers the ids of a bounded number of words."""
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+    return pa.array((id_bytes(encoding.ids) for encoding in encodings), pa.binary())
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
 
-    def whole(self, text: bytes) -> bytes:
-        return id_bytes(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    coded = values.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
 
-    def by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        ids = self.whole(word)
-        if len(word) <= MAX_REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
+class _WordEncoder:
+    """Gives the same ids as a word-level tokenizer, but encodes each distinct word of a batch only once."""
+
+    def __init__(self, tokenizer: Tokenizer, ends_word: np.ndarray) -> None:
+        self.in_full, self.ends_word = functools.partial(_encode_each, tokenizer), ends_word
+        self.merges = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+
+    def _letters(self, words: pa.Array) -> pa.Array:
+        """Lower-case letters need no normalising or splitting, which is most of the tokenizer's time."""
+        ids = bytearray()
+        for start in range(0, len(words), WORDS_PER_CALL):
+            line = " ".join(words.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False))
+            ids += id_bytes(self.merges.encode_batch_fast([line])[0].ids)
+        ends = ID_BYTES * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1)
+        buffers = [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        parts = _once_each(pc.utf8_lower(letters), self._letters), _once_each(pc.coalesce(marks, words), self.in_full)
+        return pc.binary_join_element_wise(*parts, b"", null_handling="replace")
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        steps = (texts.slice(start, TEXTS_PER_STEP) for start in range(0, len(texts), TEXTS_PER_STEP))
+        words = pa.chunked_array(map(pc.ascii_split_whitespace, steps))
+        coded = pc.list_flatten(words).dictionary_encode().combine_chunks()
+        known, joined, done = self._words(coded.dictionary), [], 0
+        for step in words.chunks:
+            ids = known.take(coded.indices.slice(done, len(step.values)))
+            joined.append(pc.binary_join(pa.ListArray.from_arrays(step.offsets, ids), b""))
+            done += len(ids)
+        return pa.concat_arrays(joined)
 
 
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer file, and the id that ends each example. The tokenizer adds no special tokens of its own.
 
-    Set ``drops_whitespace`` for a tokenizer that splits at white space and keeps none of it. A word then always
-    has the same ids, so a task encodes each only once, which is many times faster.
+    Set ``word_level`` for a byte-level BPE that lowers case, drops white space, parts letters from punctuation and
+    marks the end of each word. A word then always has the same ids, which allows a much faster way to get them.
     """
 
     path: str
     end_id: int
-    drops_whitespace: bool = False
+    word_level: bool = False
 
     def ids(self, spark: SparkSession, text_col: str) -> Column:
         """The ids of each whole text; null has none."""
         tokenizer = Tokenizer.from_file(self.path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        shared = spark.sparkContext.broadcast(tokenizer)
+        shared, ends_word = spark.sparkContext.broadcast(tokenizer), None
+        if self.word_level:
+            if not (suffix := getattr(tokenizer.model, "end_of_word_suffix", None)):
+                raise InputError(f"{self.path} does not mark the ends of words")
+            tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+            ends_word = np.array([token.endswith(suffix) for token in tokens])
 
         @F.arrow_udf("binary")
-        def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(shared.value)
-            encode = encoder.by_word if self.drops_whitespace else encoder.whole
-            for texts in batches:
-                yield pa.array((encode(text.as_py()) for text in texts), pa.binary())
+        def token_ids(texts: pa.Array) -> pa.Array:
+            return _WordEncoder(shared.value, ends_word)(texts) if self.word_level else _encode_each(shared.value, texts)
 
-        return token_ids(utf8(text_col))
+        return token_ids(F.make_valid_utf8(text_or_empty(text_col)))
 
 
 def with_token_ids(docs: DataFrame, encoding: Encoding, text_col: str = "text") -> DataFrame:

@@ -10,10 +10,10 @@ from tokenizers import Tokenizer
 from channelscope.llm import packing
 from channelscope.llm.packing import SequenceLimits, assemble_sequences, fill_sequences, pack_examples
 from channelscope.llm.queries import PACKING_VOCABULARY, pack_documents, packed_sequences
-from channelscope.llm.tokenizing import Encoding, id_bytes, vocabulary_path, with_instruction_ids
+from channelscope.llm.tokenizing import Encoding, id_bytes, vocabulary_path, with_instruction_ids, with_token_ids
 from channelscope.operators.sizing import local_table
 from channelscope.sources.workspace import stage
-from tests.llm.corpus import ODD_ROWS, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of, table_rows, tuples_of
 
 
@@ -101,6 +101,16 @@ def test_pools_and_helpings_do_not_depend_on_partitioning(spark, monkeypatch):
     assert max(lengths) <= 32 and 4 * sum(lengths) == sum(len(ids or b"") for _, ids in rows)
 
 
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, encode):
+    # Made-up noise from the characters that normalising and splitting treat in special ways.
+    draw = random.Random(6)
+    pieces = [*"aaeISJÉßÿµ×7 \n.,!*'", *map(chr, (0x85, 0xA0, 0x130, 0x301, 0x307, 0x30C, 0x3A3)), "'s", "<|endoftext|>"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(8))) for _ in range(5_000)] + list(map(chr, range(256)))
+    encoding = Encoding(vocabulary_path(PACKING_VOCABULARY), 2, word_level=True)
+    found = with_token_ids(documents(spark, enumerate(texts)), encoding).toArrow()["token_ids"].to_pylist()
+    assert found == [id_bytes(encode(text)) for text in texts]
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs, encode):
     pieces, tokens = rows_of(pack_documents(odd_docs)), collections.Counter()
     for piece in pieces:
