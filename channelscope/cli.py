@@ -30,12 +30,14 @@ def _keyword_defaults(target: Callable) -> dict[str, object]:
 
 
 def _add_options(parser: argparse.ArgumentParser, defaults: dict[str, object], hints: dict[str, object]) -> None:
-    """An option for each plain setting, and for each plain field of a group of settings."""
+    """An option for each plain setting or list of texts, and for each plain field of a group of settings."""
     for name, default in defaults.items():
         kind = next((plain for plain in (bool, *_READERS) if hints[name] in (plain, plain | None)), None)
         flag, note = f"--{name.replace('_', '-')}", f"default: {default}"
         if dataclasses.is_dataclass(default):
             _add_options(parser, vars(default), typing.get_type_hints(type(default)))
+        elif hints[name] == Sequence[str]:
+            parser.add_argument(flag, nargs="*", default=default, help=f"default: {' '.join(default) or 'none'}")
         elif kind is bool:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=note)
         elif kind and name != "output_dir":

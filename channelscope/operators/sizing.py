@@ -42,17 +42,18 @@ def distinct_dates(frame: DataFrame, name: str) -> list[dt.date]:
 
 
 def fetch_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
-    """The whole table if it is within the broadcast limits, else None."""
-    rows = frame.limit(max_rows + 1).toArrow()
-    return rows if rows.num_rows <= max_rows and rows.nbytes <= MAX_BROADCAST_BYTES else None
+    """The whole table if it is within the broadcast limits, else None. Rows and bytes are counted before it is sent."""
+    rows = frame.limit(max_rows + 1).selectExpr("collect_list(struct(*)) AS rows")
+    is_small = f"size(rows) <= {max_rows} AND octet_length(string(rows)) <= {MAX_BROADCAST_BYTES}"
+    found = rows.where(is_small).toArrow()["rows"]
+    return pa.Table.from_struct_array(found[0].values) if len(found) else None
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a join's lookup side once: broadcast if it proves small, else staged for a shuffle join."""
-    rows = fetch_if_small(frame, max_rows)
-    if rows is None:
-        return stage(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+    stored = stage(frame)
+    rows = fetch_if_small(stored, max_rows)
+    return stored if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows, stored.schema))
 
 
 def broadcast_if_few(stored: DataFrame, max_rows: int) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from channelscope.errors import StorageError
@@ -25,6 +27,15 @@ def from_uri(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def is_addressable(spark: SparkSession, location: str) -> bool:
+    """Whether the session has a file system for the location, which may come from another tool's records."""
+    try:
+        _resolve(spark, location)
+    except (Py4JJavaError, PySparkException):
+        return False
+    return True
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.exists(path)
@@ -45,15 +56,21 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, text: str, draft_location: str) -> None:
-    """Create a small file whole or not at all, by writing a draft and renaming it."""
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make this the content of a small UTF-8 file."""
     system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, draft_location)
-    stream = system.create(draft, False)
+    stream = system.create(path, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, location: str, text: str, draft_location: str) -> None:
+    """Create a small file whole or not at all, by writing a draft and renaming it."""
+    system, path = _resolve(spark, location)
+    _, draft = _resolve(spark, draft_location)
+    write_text(spark, draft_location, text)
     system.mkdirs(path.getParent())
     if system.exists(path) or not system.rename(draft, path):
         raise StorageError(f"could not create {location}; is another job writing there?")

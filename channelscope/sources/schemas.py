@@ -108,6 +108,8 @@ TABLES = {
     "prediction_log": record(
         case_id=LONG, version_id=LONG, city_id=LONG, scored_at=TIME, predicted_label=TEXT, actual_label=TEXT
     ),
+    "deployments": record(deployment_id=LONG, model_name=TEXT, version_no=LONG, deployed_at=TIME),
+    "export_blocks": record(block_id=LONG, file_path=TEXT, block_no=LONG, block_bytes=T.BinaryType()),
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from channelscope.errors import InputError
 from channelscope.session import concurrently
+from channelscope.sources import filesystem
 from channelscope.sources.schemas import TABLES
 
 # Stored types that are converted to the declared type instead of being refused.
@@ -45,6 +46,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return filesystem.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open an input table and check it against its declared schema."""
     try:

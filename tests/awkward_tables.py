@@ -240,6 +240,32 @@ def _uploads(pick, tables):
     ]
 
 
+def cut_into_blocks(contents, max_bytes):
+    """Files by path as rows of ``export_blocks``: cut anywhere, numbered with gaps, and out of order."""
+    draw, blocks = random.Random(5), []
+    for path, content in contents.items():
+        start = 0
+        while start <= len(content):
+            end = start + draw.randint(0, max_bytes)
+            blocks.append({"file_path": path, "block_no": 3 * len(blocks), "block_bytes": content[start:end]})
+            start = end
+    return [block | {"block_id": number} for number, block in enumerate(draw.sample(blocks, len(blocks)))]
+
+
+def _deployments():
+    history = [(7, "channel_picker", 9, 0), (3, "channel_picker", 2, 4), (2, "channel_picker", 4, 4)]
+    history += [(4, "channel_picker", 77, 8), (5, "solo's", 1, 2), (6, "solo's", 1, 7), (1, "unknown", 1, 0)]
+    return [
+        {
+            "deployment_id": number,
+            "model_name": name,
+            "version_no": version,
+            "deployed_at": dt.datetime.combine(WEEKS[week], dt.time()),
+        }
+        for number, name, version, week in history
+    ]
+
+
 def write_awkward_tables(folder, seed=1):
     pick = random.Random(seed).choice
 
@@ -273,6 +299,8 @@ def write_awkward_tables(folder, seed=1):
         ),
     }
     tables["landing_files"] = _uploads(pick, tables)
+    scoring = {row["file_path"]: row["file_bytes"] for row in tables["landing_files"] if row["dataset"] == "scoring"}
+    tables |= {"export_blocks": cut_into_blocks(scoring, 200), "deployments": _deployments()}
     for name, rows in tables.items():
         write_table(folder, name, rows)
     return str(folder)

@@ -65,6 +65,13 @@ def uploads(folder, dataset=None):
     return [open_upload(row) for row in table_rows(folder, "landing_files") if dataset in (None, row["dataset"])]
 
 
+def exports(folder):
+    contents = {}
+    for block in sorted(table_rows(folder, "export_blocks"), key=lambda block: block["block_no"]):
+        contents[block["file_path"]] = contents.get(block["file_path"], b"") + block["block_bytes"]
+    return [open_upload({"file_path": path, "dataset": None, "file_bytes": whole}) for path, whole in contents.items()]
+
+
 def to_number(text):
     if text is None or set(text.strip(" ")) - set("0123456789+-.eE"):
         return None
@@ -105,6 +112,13 @@ def newest_version(folder, model_name="channel_picker"):
     return max(versions, key=lambda row: (row["created_at"], row["version_no"]))
 
 
+def serving_version(folder, model_name="channel_picker"):
+    versions = {row["version_no"]: row for row in table_rows(folder, "model_versions") if row["model_name"] == model_name}
+    history = sorted(table_rows(folder, "deployments"), key=lambda row: (row["deployed_at"], row["deployment_id"]))
+    valid = [row for row in history if row["model_name"] == model_name and row["version_no"] in versions]
+    return versions[valid[-1]["version_no"]]
+
+
 def margins(trees, features):
     totals = {}
     for tree in trees:

@@ -65,6 +65,10 @@ def stored_rows(spark, location):
     return rows_of(StoredTable(spark, location).read())
 
 
+def latest_run(spark, location):
+    return StoredTable(spark, f"{location}/training_runs").read().orderBy("run_id", ascending=False).first()
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.7g}") if abs(value) > 1e-9 else 0.0
