@@ -27,6 +27,8 @@ logger = logging.getLogger(__name__)
 
 # Merged changes are folded into one folder once a reader would have to combine this many.
 MAX_MERGED_FOLDERS = 16
+# The first folder is rewritten only once the changes have reached this share of its rows.
+MAX_CHANGED_SHARE = 0.25
 
 # With these options quotes, backslashes, line breaks and outer spaces survive a round trip.
 FORMAT_OPTIONS = {
@@ -66,6 +68,14 @@ def _newest_per_key(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stacked.withColumn("_recency", recency).where("_recency = 1").drop("_layer", "_recency")
 
 
+def _overlaid(base: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The base with the changes in place of its own rows. While these are few, the base is not shuffled."""
+    stacked = _stacked(changes)
+    same_key = F.expr(" AND ".join(f"base.{name} <=> changed.{name}" for name in keys))
+    untouched = base.alias("base").join(stacked.select(*keys).alias("changed"), same_key, "anti")
+    return untouched.unionByName(_newest_per_key(stacked, keys))
+
+
 class StoredTable:
     """A table at ``location``. Only its writer has to name the format, and the ``keys`` if it merges rows.
 
@@ -107,12 +117,11 @@ class StoredTable:
         commit = self._last_commit()
         if not commit.number:
             raise InputError(f"no table has been written at {self.location}")
-        is_layered = commit.keys and len(commit.folders) > 1
-        rows = _stacked(self._layers(commit)) if is_layered else self._load(commit, self._paths(commit))
-        if matching is not None:
-            shared = [name for name in commit.keys if name in matching.columns]
-            rows = rows.join(matching.select(*shared), shared, "semi").select(*rows.columns)
-        return _newest_per_key(rows, commit.keys) if is_layered else rows
+        layers = self._layers(commit) if commit.keys else [self._load(commit, self._paths(commit))]
+        if matching is None:
+            return _overlaid(layers[0], layers[1:], commit.keys) if layers[1:] else layers[0]
+        rows, shared = _stacked(layers), [name for name in commit.keys if name in matching.columns]
+        return _newest_per_key(rows.join(matching.select(*shared), shared, "semi").select(*rows.columns), commit.keys)
 
     def read_touched(self, keys: Sequence[str]) -> DataFrame:
         """The current rows that share the given key columns with a row that the latest write stored."""
@@ -135,7 +144,10 @@ class StoredTable:
         last = self._last_commit()
         if len(last.folders) < MAX_MERGED_FOLDERS:
             return self._write(rows, last, last.folders, notes)
-        return self._write(_newest_per_key(_stacked([*self._layers(last), rows]), self.keys), last, [], notes)
+        base, *changes = self._layers(last)
+        if _stacked(changes).count() < MAX_CHANGED_SHARE * base.count():
+            return self._write(_newest_per_key(_stacked([*changes, rows]), self.keys), last, last.folders[:1], notes)
+        return self._write(_overlaid(base, [*changes, rows], self.keys), last, [], notes)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.location}/_commits/{number:012d}.json"
@@ -151,7 +163,8 @@ class StoredTable:
 
     def _load(self, commit: _Commit, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        return self.spark.read.load(paths, commit.file_format, schema, **FORMAT_OPTIONS[commit.file_format])
+        options = FORMAT_OPTIONS[commit.file_format] | {"maxColumns": len(schema) + 1}
+        return self.spark.read.load(paths, commit.file_format, schema, **options)
 
     def _layers(self, commit: _Commit) -> list[DataFrame]:
         return [self._load(commit, [path]) for path in self._paths(commit)]

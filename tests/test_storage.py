@@ -14,7 +14,7 @@ from channelscope.sources.store import StoredTable, publish
 from channelscope.sources.tables import conform, read_table
 from channelscope.sources.workspace import shared_folder, stage, staging_scope
 from tests.awkward_tables import TEXTS
-from tests.support import tuples_of
+from tests.support import physical_plan, tuples_of
 
 
 def test_replace_and_append(spark, output):
@@ -38,6 +38,16 @@ def test_merging_keeps_the_newest_row_and_folds_old_changes(spark, output, monke
         assert dict(StoredTable(spark, output).read().collect()) == expected
 
 
+def test_a_few_changes_never_rewrite_or_shuffle_a_large_table(spark, output, monkeypatch):
+    monkeypatch.setattr(store, "MAX_MERGED_FOLDERS", 3)
+    table = StoredTable(spark, output, ["id"]).upsert(spark.range(100).selectExpr("id", "0 AS value"))
+    (base,) = table.folders()
+    for value in range(1, 5):
+        table.upsert(spark.range(2).selectExpr("id", f"{value} AS value"))
+    assert table.folders()[0] == base and physical_plan(table.read()).count("hashpartitioning") == 1
+    assert dict(table.read().collect()) == dict.fromkeys(range(100), 0) | {0: 4, 1: 4}
+
+
 def test_a_failed_write_raises_and_leaves_the_table_as_it_was(spark, output):
     table = StoredTable(spark, output).replace(spark.range(2), {"done": 1})
     with pytest.raises(PySparkException):
@@ -70,8 +80,9 @@ def test_staged_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
     assert folder_of(kept).exists() and not passing.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = types.SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = types.SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
         shared_folder(types.SimpleNamespace(sparkContext=context, conf={}))
 
