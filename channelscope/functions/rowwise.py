@@ -57,6 +57,12 @@ def lookup(name: str, table: Mapping) -> Column:
     return F.expr(f"CASE {identifier(name)} {branches} END")
 
 
+def position_in(name: str, levels: Sequence[str]) -> Column:
+    """The place of the column's text among any number of levels, from 0; null if it is not one of them."""
+    listed = f"CAST({literal(list(levels))} AS ARRAY<STRING>)"
+    return F.expr(f"nullif(array_position({listed}, {identifier(name)}), 0) - 1")
+
+
 def pick(name: str, columns: Mapping[str, str]) -> Column:
     """The value of the column that ``columns`` assigns to this row's value of ``name``."""
     branches = " ".join(f"WHEN {literal(key)} THEN {identifier(column)}" for key, column in columns.items())

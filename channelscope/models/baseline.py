@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from channelscope.config import DEFAULT_RULES, LABEL
 from channelscope.errors import NoTrainingRows
-from channelscope.functions.rowwise import arg_max, lookup, pick, weighted_sum
-from channelscope.models.boosting import MAX_CLASSES
+from channelscope.functions.quoting import literal
+from channelscope.functions.rowwise import position_in
+from channelscope.models.binning import level_counts
 from channelscope.models.features import labelled_feature_rows
-from channelscope.operators.sizing import collect_at_most, local_table
+from channelscope.operators.sizing import local_table
 from channelscope.sources.store import publish
 from channelscope.sources.workspace import output_folder
 
@@ -27,7 +28,7 @@ def _fit_softmax(rows: DataFrame, labels: list[str]) -> list[tuple[float, list[f
         return [(0.0, [0.0] * len(INPUTS))]
     examples = rows.select(
         array_to_vector(F.array(*INPUTS)).alias("features"),
-        lookup(LABEL, {label: float(code) for code, label in enumerate(labels)}).alias("label"),
+        position_in(LABEL, labels).cast("double").alias("label"),
     )
     model = LogisticRegression(
         family="multinomial", regParam=2 * WEIGHT_PENALTY, standardization=False, maxIter=1000, tol=1e-9
@@ -41,7 +42,7 @@ def softmax_baseline(spark: SparkSession, data_dir: str, output_dir: str | None
     Missing inputs count as 0. The weights and intercepts are stored as ``softmax_weights``.
     """
     rows = labelled_feature_rows(spark, data_dir).select("row_id", LABEL, *INPUTS).fillna(0.0, list(INPUTS))
-    labels = sorted(row[LABEL] for row in collect_at_most(rows.select(LABEL).distinct(), MAX_CLASSES, "classes"))
+    labels = sorted(level_counts(rows, LABEL))
     if not labels:
         raise NoTrainingRows(f"no row has a value in {LABEL}")
     fitted = dict(zip(labels, _fit_softmax(rows, labels), strict=True))
@@ -52,15 +53,15 @@ def softmax_baseline(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     publish(weights_table, f"{output_folder(spark, output_dir)}/softmax_weights")
 
-    margins = {
-        f"margin_{code}": weighted_sum(dict(zip(INPUTS, weights, strict=True))) + intercept
-        for code, (intercept, weights) in enumerate(fitted.values())
-    }
-    scored = rows.withColumns(margins).withColumn("own_margin", pick(LABEL, dict(zip(labels, margins, strict=True))))
-    odds = " + ".join(f"exp({name} - own_margin)" for name in margins)
-    return scored.select(
-        "row_id",
-        F.col(LABEL).alias("actual_label"),
-        F.expr(f"1 / ({odds}) AS actual_probability"),
-        arg_max(list(margins), labels).alias("predicted_label"),
+    coefficients = literal([[intercept, *weights] for intercept, weights in fitted.values()])
+    margin = " + ".join(f"class[{place}] * {name}" for place, name in enumerate(["1", *INPUTS]))
+    return (
+        rows.withColumn("margins", F.expr(f"transform({coefficients}, class -> {margin})"))
+        .withColumn("own_margin", F.get("margins", position_in(LABEL, labels).cast("int")))
+        .selectExpr(
+            "row_id",
+            f"{LABEL} AS actual_label",
+            "1 / aggregate(margins, 0D, (odds, margin) -> odds + exp(margin - own_margin)) AS actual_probability",
+            f"element_at({literal(labels)}, int(array_position(margins, array_max(margins)))) AS predicted_label",
+        )
     )

@@ -45,6 +45,7 @@ class TreeEnsemble:
         trees = sorted(trees, key=lambda tree: (tree["class_label"], tree["round_no"]))
         labels = sorted({tree["class_label"] for tree in trees})
         positions = {name: position for position, name in enumerate(signature)}
+        codes = {label: code for code, label in enumerate(labels)}
         roots, nodes, children = [], [], []
         for tree in trees:
             roots.append(len(nodes))
@@ -60,7 +61,7 @@ class TreeEnsemble:
             categories=dict(categories or {}),
             depth=_longest_path(np.array(roots), np.array(children)),
             tree_root=np.array(roots),
-            tree_class=np.array([labels.index(tree["class_label"]) for tree in trees]),
+            tree_class=np.array([codes[tree["class_label"]] for tree in trees]),
             tree_round=np.array([tree["round_no"] for tree in trees]),
             node_feature=np.array([positions.get(node["feature"], 0) for node in nodes]),
             node_threshold=np.array([node.get("threshold") for node in nodes], dtype=float),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from channelscope.errors import ModelError
 from channelscope.functions.quoting import identifier
-from channelscope.functions.rowwise import lookup
+from channelscope.functions.rowwise import position_in
 from channelscope.models.ensemble import TreeEnsemble
 
 _RANKED_PREDICTION = (
@@ -27,7 +27,7 @@ _RANKED_PREDICTION = (
 def numeric_inputs(signature: Sequence[str], categories: Mapping[str, Sequence[str]]) -> list[Column]:
     """The features as doubles. A text feature becomes its level's position, and an unseen level is missing."""
     return [
-        lookup(name, {level: code for code, level in enumerate(categories[name])}).cast("double").alias(name)
+        position_in(name, categories[name]).cast("double").alias(name)
         if name in categories
         else F.expr(f"double({identifier(name)}) AS {identifier(name)}")
         for name in signature

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from channelscope.config import CITY_WEEK, DEFAULT_RULES, LABEL
 from channelscope.errors import NoTrainingRows
 from channelscope.functions.dates import half_year_of
-from channelscope.models.boosting import MAX_CLASSES, fit_boosted_trees
+from channelscope.models.binning import level_counts
+from channelscope.models.boosting import BinnedRows, fit_boosted_trees
 from channelscope.models.features import MODEL_INPUTS, VALIDATION_START, labelled_feature_rows
 from channelscope.models.growth import BoostingParams
 from channelscope.models.inference import with_prediction
 from channelscope.models.metrics import collect_metrics, confusion_counts, report_rows
 from channelscope.models.tracking import Run, Tracker, utc_now
-from channelscope.operators.sizing import collect_at_most, distinct_dates, local_table
+from channelscope.operators.sizing import distinct_dates, local_table
 from channelscope.operators.splitting import with_fold
 from channelscope.plans.scores import labelled
 from channelscope.session import concurrently
@@ -109,25 +110,25 @@ def tune_channel_model(
     Every setting is recorded as a run of one new experiment, with its saved model, so that the
     registration job picks up the best. That one is also stored as ``best_model``.
     """
-    tracker = Tracker(spark, output_folder(spark, output_dir))
+    tracker = Tracker(spark, output_folder(spark, output_dir), data_dir, inputs_optional=True)
     experiment = f"tuning-{uuid.uuid4().hex[:12]}"
     rows = labelled_feature_rows(spark, data_dir)
     is_training = F.col("week_start") < validation_start
-    training, validation = rows.where(is_training), rows.where(~is_training).withColumnRenamed(LABEL, "actual_label")
+    training = BinnedRows.prepare(rows.where(is_training), MODEL_INPUTS, LABEL)
+    validation = rows.where(~is_training).withColumnRenamed(LABEL, "actual_label")
 
     def trial(depth: int, rate_percent: int) -> Run:
         started_at, artifacts = utc_now(), tracker.artifact_uri(experiment, f"depth{depth}-rate{rate_percent}")
         params = BoostingParams(rounds=rounds, max_depth=depth, learning_rate=rate_percent / 100)
-        model = fit_boosted_trees(training, MODEL_INPUTS, LABEL, params)
+        model = training.fit(params)
         model.save(spark, f"{artifacts}/model")
         cases = with_prediction(validation, model.ensemble()).withColumn("split", F.lit("validation"))
         metrics = collect_metrics(report_rows(confusion_counts(cases, ["split"]), ["split"]))
         return Run(artifacts, started_at, params.as_run_params(), metrics)
 
     settings = list(itertools.product(TRIAL_DEPTHS, TRIAL_RATE_PERCENTS))
-    *runs, train_rows, validation_rows = concurrently(
-        spark, *(functools.partial(trial, *setting) for setting in settings), training.count, validation.count
-    )
+    trials = (functools.partial(trial, *setting) for setting in settings)
+    train_rows, (*runs, validation_rows) = training.row_count, concurrently(spark, *trials, validation.count)
     tracker.record_runs(experiment, runs)
     best = max(runs, key=lambda run: run.metrics.get("f1_score", 0.0))
     publish(StoredTable(spark, f"{best.artifact_uri}/model").read(), f"{tracker.location}/best_model")
@@ -170,8 +171,7 @@ def next_week_channel_forecast(
     """Predict a city's best channel before the week begins, for the labelled weeks from ``forecast_start`` on."""
     rows = read_table(spark, data_dir, "feature_rows")
     is_training = F.col("week_start") < forecast_start
-    seen = collect_at_most(labelled(rows).where(is_training).select(LABEL).distinct(), MAX_CLASSES, "classes")
-    histories = _city_histories(rows, sorted(row[LABEL] for row in seen))
+    histories = _city_histories(rows, sorted(level_counts(rows.where(is_training), LABEL)))
     inputs = [name for name in histories.columns if name not in CITY_WEEK]
     cases = stage(labelled(rows).select("row_id", *CITY_WEEK, LABEL).join(histories, list(CITY_WEEK)))
     model = fit_boosted_trees(cases.where(is_training), inputs, LABEL, FORECAST_PARAMS)
