@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from channelscope.functions.quoting import identifier, literal
 
+ISO_DATE = "yyyy-MM-dd"
 DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 INTEGER_PATTERN = r"^ *+[+-]?[0-9]++ *+\z"
 NUMBER_PATTERN = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -40,10 +41,13 @@ MISSING_MARKS = (
 )
 
 
-def parse_date(name: str) -> Column:
-    """The date, if the text is exactly ``yyyy-MM-dd`` and in the calendar."""
+def parse_date(name: str, date_format: str = ISO_DATE) -> Column:
+    """The date, if the text is exactly in the format, a Spark date pattern, and in the calendar."""
     text = identifier(name)
-    return F.expr(f"IF({text} RLIKE {literal(DATE_PATTERN)}, try_cast({text} AS DATE), NULL)")
+    if date_format == ISO_DATE:
+        return F.expr(f"IF({text} RLIKE {literal(DATE_PATTERN)}, try_cast({text} AS DATE), NULL)")
+    day = f"date(try_to_timestamp({text}, {literal(date_format)}))"
+    return F.expr(f"IF(date_format({day}, {literal(date_format)}) = {text} AND year({day}) > 0, {day}, NULL)")
 
 
 def parse_integer(name: str) -> Column:

@@ -1,84 +1,181 @@
-"""Plain CSV files of any size, read with Spark's own reader.
+"""CSV files of any size, each parsed by many tasks and by the same rules as the uploads.
 
-Use this for large exports with a regular form. Files that need a verdict each, or whose records need
-positions, go through ``uploads`` instead.
+A chunk of lines can only be parsed once it is known whether it begins inside a quoted field. So each task first
+works out, for both cases, where its chunks would end and how many records begin in them. A running pass over those
+few numbers settles the case and the first record number of every chunk, and then all are parsed side by side.
 """
 
 from __future__ import annotations
 
 import functools
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.errors import InputError
-from channelscope.functions.csv_text import field_count_sql
-from channelscope.functions.parsing import mark_to_null, parse_as, parse_integer, parse_number
-from channelscope.functions.quoting import identifier
-from channelscope.operators.sizing import collect_at_most
+from channelscope.functions.csv_text import CLOSED_QUOTES_PATTERN, RECORD_PATTERN, field_count_sql, fields_sql
+from channelscope.functions.parsing import ISO_DATE, parse_as, parse_date, parse_integer, parse_number
+from channelscope.functions.quoting import identifier, literal
+from channelscope.operators.joins import left_join
+from channelscope.operators.sizing import broadcast_if_small
 from channelscope.session import concurrently
-from channelscope.sources import filesystem
-from channelscope.sources.schemas import CSV_DATASETS, TEXT, CsvDataset, record
+from channelscope.sources.csv_chunks import chunks_of_files
+from channelscope.sources.schemas import CSV_DATASETS, CsvDataset
+from channelscope.sources.uploads import LOADED, NO_HEADER, OPEN_QUOTE, SURPLUS_FIELDS, decoded, named_fields
+from channelscope.sources.workspace import stage
 
-# Spark plans a scan from the list of its files, so that list has to be of a size it can hold anyway.
-MAX_FILES_PER_SCAN = 1_000_000
+_DATE_COLUMNS = ("sale_date", "week_start")
 
 
-def _file_groups(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, bool, int], list[str]]:
-    """The files that one scan can read together, by charset, line breaks inside quotes, and header.
+def _with_text(chunks: DataFrame) -> DataFrame:
+    """Decode the chunks: as UTF-8 if all of their file is valid as such, else as ISO-8859-1."""
+    files = chunks.groupBy("file_path").agg(
+        F.expr("IF(bool_and(is_valid_utf8(string(content))), 'UTF-8', 'ISO-8859-1') AS charset"),
+        F.expr("min(place) FILTER (WHERE length(content) > 0) AS first_place"),
+    )
+    text = decoded("content", starts_file="place = first_place")
+    return chunks.join(broadcast_if_small(files), "file_path").select("file_path", "place", "charset", text.alias("text"))
+
 
-    The files are inspected line by line, so even a single huge one is spread over many tasks.
+def _chunk_states(texts: DataFrame) -> DataFrame:
+    """For each chunk, whether it ``starts_inside`` and ``ends_inside`` quotes, and the numbers of its records.
+
+    A chunk either ends in the same state however it began, or it keeps or flips the state. So the state after
+    any chunk is that after the last chunk of the first kind, flipped as often as it has been since.
     """
-    try:
-        lines = spark.read.text(list(paths))
-    except AnalysisException as error:
-        raise InputError(f"cannot read {', '.join(paths)}: {error.getCondition()}") from error
-    traits = (
-        lines.where("value != ''")
+    quoted, closed, record = """('"' || text)""", literal(CLOSED_QUOTES_PATTERN), literal(RECORD_PATTERN)
+    in_order = "OVER (PARTITION BY file_path ORDER BY place)"
+    both_cases = texts.selectExpr(
+        "file_path",
+        "place",
+        "charset",
+        f"NOT text RLIKE {closed} AS open_from_outside",
+        f"NOT {quoted} RLIKE {closed} AS open_from_inside",
+        f"regexp_count(text, {record}) AS begun_from_outside",
+        f"regexp_count({quoted}, {record}) - 1 AS begun_from_inside",
+    )
+    settled = "IF(open_from_outside = open_from_inside, open_from_outside != flipped, NULL)"
+    return (
+        both_cases.selectExpr("*", f"count_if(open_from_outside AND NOT open_from_inside) {in_order} % 2 = 1 AS flipped")
+        .selectExpr("*", f"coalesce(last({settled}, true) {in_order}, false) != flipped AS ends_inside")
+        .selectExpr("*", f"lag(ends_inside, 1, false) {in_order} AS starts_inside")
+        .selectExpr("*", "IF(starts_inside, begun_from_inside, begun_from_outside) AS begun")
+        .selectExpr("*", f"sum(begun) {in_order} - 1 AS last_record")
         .selectExpr(
-            "value", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS line_order"
+            "file_path",
+            "place",
+            "charset",
+            "starts_inside",
+            "ends_inside",
+            "last_record - begun + int(NOT starts_inside) AS first_record",
+            "last_record",
+            "max_by(ends_inside, place) OVER (PARTITION BY file_path) AS is_unclosed",
+        )
+    )
+
+
+def _records(texts: DataFrame, states: DataFrame) -> DataFrame:
+    """The text of each ``record``, numbered from 0 for the header. Only those that cross chunks are shuffled."""
+
+    def parts(chunks: DataFrame) -> DataFrame:
+        found = f"""regexp_extract_all(IF(starts_inside, '"', '') || text, {literal(RECORD_PATTERN)}, 0)"""
+        return chunks.selectExpr("*", f"posexplode({found}) AS (position, part)").selectExpr(
+            "file_path",
+            "place",
+            "first_record + position AS record_no",
+            "starts_inside AND position = 0 AS continues",
+            "continues OR (ends_inside AND record_no = last_record) AS is_fragment",
+            "IF(continues, substr(part, 2), part) AS record",
         )
-        .groupBy("file_path")
-        .agg(
-            F.expr("IF(bool_and(is_valid_utf8(value)), 'UTF-8', 'ISO-8859-1') AS charset"),
-            F.expr("""bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1) AS spans_lines"""),
-            F.expr("min_by(xxhash64(value), struct(file_block_start, line_order)) AS header_hash"),
+
+    chunks = texts.join(states.where("NOT is_unclosed"), ["file_path", "place"])
+    whole = parts(chunks).where("NOT is_fragment").select("file_path", "record_no", "record")
+    fragments = parts(chunks.where("starts_inside OR ends_inside")).where("is_fragment")
+    in_order = F.expr("array_join(sort_array(collect_list(struct(place, record))).record, '')")
+    return whole.union(fragments.groupBy("file_path", "record_no").agg(in_order))
+
+
+def _report(states: DataFrame, records: DataFrame) -> DataFrame:
+    files = states.groupBy("file_path", "charset", "is_unclosed").agg(F.max("last_record").alias("record_count"))
+    shapes = records.groupBy("file_path").agg(
+        F.expr("max(record) FILTER (WHERE record_no = 0) AS header"),
+        F.expr(f"max({field_count_sql('record')}) AS most_fields"),
+    )
+    reason = f"""CASE WHEN is_unclosed THEN '{OPEN_QUOTE}' WHEN header IS NULL THEN '{NO_HEADER}'
+                      WHEN most_fields > size(header) THEN '{SURPLUS_FIELDS}' END"""
+    return (
+        left_join(files, shapes.withColumn("header", F.expr(fields_sql("header"))), ["file_path"])
+        .withColumn("skip_reason", F.expr(reason))
+        .selectExpr(
+            "file_path",
+            "charset",
+            f"IF(skip_reason IS NULL, '{LOADED}', IF(skip_reason = '{NO_HEADER}', 'empty', 'malformed')) AS load_status",
+            "skip_reason",
+            "IF(skip_reason IS NULL, header, NULL) AS header",
+            "IF(skip_reason IS NULL, record_count, NULL) AS record_count",
         )
     )
-    groups: dict[tuple[str, bool, int], list[str]] = {}
-    for uri, *group in sorted(collect_at_most(traits, MAX_FILES_PER_SCAN, "files in one scan")):
-        groups.setdefault(tuple(group), []).append(re.sub(r"([\\*?\[\]{}])", r"\\\1", filesystem.from_uri(uri)))
-    return groups
 
 
-def _scan(spark: SparkSession, files: list[str], charset: str, spans_lines: bool) -> DataFrame:
-    options = {"header": True, "escape": '"', "encoding": charset, "multiLine": spans_lines}
-    header = spark.read.csv(files[0], **options).columns
-    schema = record(**dict.fromkeys([*header, "_irregular"], TEXT))
-    records = spark.read.csv(files, schema, columnNameOfCorruptRecord="_irregular", **options)
-    # Spark would quietly drop surplus fields, although they mean that the record's values have slipped.
-    # It notices them only when it parses every column, so the message names them all.
-    message = f"'a record has more fields than the header: ' || concat_ws(',', {', '.join(map(identifier, header))})"
-    check = f"IF({field_count_sql('_irregular')} > {len(header)}, raise_error({message}), true)"
-    return records.where(check).selectExpr(*map(identifier, header), "_metadata.file_path AS source_file")
+@dataclass(frozen=True)
+class CsvFiles:
+    """Parsed files. ``report`` has a row for each, like the load report of uploads; a bad file affects no other."""
+
+    report: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def parse(cls, chunks: DataFrame) -> CsvFiles:
+        texts = _with_text(chunks)
+        states = stage(_chunk_states(texts))
+        records = stage(_records(texts, states))
+        return cls(stage(_report(states, records)), records.where("record_no > 0"))
+
+    def only(self, condition: Column) -> CsvFiles:
+        """The files whose ``file_path`` meets the condition."""
+        return CsvFiles(self.report.where(condition), self.records.where(condition))
+
+    def column_names(self) -> list[str]:
+        """The names in the headers of the loaded files, in their order; fails if no file loaded."""
+        names = self.report.selectExpr("posexplode(header) AS (position, name)").groupBy("name").min("position")
+        if found := sorted(names.collect(), key=lambda row: row[::-1]):
+            return [row.name for row in found]
+        skipped = self.report.first()
+        raise InputError(f"cannot read {skipped.file_path}: {skipped.skip_reason}" if skipped else "there is no such file")
+
+    def split_records(self, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """One row per record of the loaded files among the given rows of the report, with its ``fields``."""
+        chosen = broadcast_if_small(files.where(F.col("load_status") == LOADED).select("file_path", *keep))
+        fields = f"{fields_sql('record')} AS fields"
+        return self.records.join(chosen, "file_path").selectExpr("file_path", *keep, "record_no", fields)
+
+    def named_fields(self, headers: Mapping[str, str], numbers: Sequence[str] = ()) -> DataFrame:
+        """As ``uploads.named_fields``. Of two equal names in a header, the first counts."""
+        return named_fields(self.report, headers, numbers=numbers, split=self.split_records)
+
+
+def require_distinct_names(names: Iterable[str], reserved: Iterable[str] = ()) -> None:
+    """Fail unless the names from a header can all be columns; Spark does not tell upper from lower case in those."""
+    taken = {"file_path", "record_no", "fields", *reserved}
+    for name in names:
+        if name.lower() in taken:
+            raise InputError(f"the column {name} clashes with another; rename or exclude it")
+        taken.add(name.lower())
 
 
 def read_csv_text(spark: SparkSession, *paths: str) -> DataFrame:
-    """All records of the files as text columns named by their headers, plus ``source_file``.
+    """All records of the files as text columns named by their headers, after ``file_path`` and ``record_no``.
 
-    Each file is read as UTF-8 if it is valid as such, else as ISO-8859-1. Missing-value marks and
-    columns that a file lacks are null. A file is split among tasks unless it has line breaks inside quotes.
-    A record with more fields than its header fails the scan.
+    Missing-value marks and columns that a file lacks are null. Empty files are passed over, and a malformed one
+    is an error; ``CsvFiles`` can report and skip it instead.
     """
-    groups = _file_groups(spark, paths)
-    scans = [_scan(spark, files, charset, spans_lines) for (charset, spans_lines, _), files in groups.items()]
-    if not scans:
-        raise InputError(f"no file with a header in {', '.join(paths)}")
-    records = functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
-    return records.withColumns({name: mark_to_null(name) for name in records.columns})
+    files = CsvFiles.parse(chunks_of_files(spark, *paths))
+    if malformed := files.report.where("load_status = 'malformed'").first():
+        raise InputError(f"cannot read {malformed.file_path}: {malformed.skip_reason}")
+    require_distinct_names(names := files.column_names())
+    return files.named_fields({name: name for name in names}).drop("fields")
 
 
 def infer_types(texts: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -86,36 +183,53 @@ def infer_types(texts: DataFrame, names: Sequence[str]) -> DataFrame:
     if not names:
         return texts
     parsers = (parse_integer, parse_number)
-    fits = texts.agg(
-        *(F.array(*(F.count(parse(name)) == F.count(identifier(name)) for parse in parsers)) for name in names)
-    ).first()
-    return texts.withColumns(
-        {name: parsers[fit.index(True)](name) for name, fit in zip(names, fits, strict=True) if any(fit)}
-    )
-
-
-def read_csv_dataset(spark: SparkSession, path: str, layout: CsvDataset) -> DataFrame:
-    """A dataset under its table's column names and types. Further columns keep their names and get inferred types."""
-    texts = read_csv_text(spark, path).drop("source_file")
-    headers = layout.headers
-    present = [column for column in layout.schema if headers[column.name] in texts.columns]
-    absent = [header for name, header in headers.items() if header not in texts.columns and name not in layout.optional]
-    if absent:
-        raise InputError(f"{path} lacks the columns {', '.join(absent)}")
-    further = [name for name in texts.columns if name not in headers.values()]
-    declared = (parse_as(headers[column.name], column.dataType).alias(column.name) for column in present)
-    return infer_types(texts, further).select(*declared, *map(identifier, further))
-
-
-def load_datasets(spark: SparkSession, paths: Mapping[str, str]) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """Open the named datasets. Returns those that could be read, and the reason for each of the others."""
-
-    def attempt(name: str) -> DataFrame | str:
+    cells = texts.selectExpr(f"posexplode(array({', '.join(map(identifier, names))})) AS (position, value)")
+    fits = cells.groupBy("position").agg(*(F.count(parse("value")) == F.count("value") for parse in parsers))
+    chosen = {names[position]: parsers[fit.index(True)] for position, *fit in fits.collect() if any(fit)}
+    return texts.withColumns({name: parse(name) for name, parse in chosen.items()})
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """The ``rows`` of a dataset, the ``report`` on its files, and the ``unreadable_dates`` found in them."""
+
+    rows: DataFrame
+    report: DataFrame
+    unreadable_dates: DataFrame
+
+
+def read_dataset(files: CsvFiles, layout: CsvDataset, date_format: str = ISO_DATE) -> Dataset:
+    """Files under their table's column names and types. Further columns keep their names and get inferred types."""
+    found = files.column_names()
+    declared = {name: header for name, header in layout.headers.items() if header in found}
+    if absent := [header for name, header in layout.headers.items() if name not in (*declared, *layout.optional)]:
+        raise InputError(f"{layout.table} lacks the columns {', '.join(absent)}")
+    further = [name for name in found if name not in declared.values()]
+    require_distinct_names(further, declared)
+    texts = files.named_fields(declared | {name: name for name in further})
+
+    values = {name: parse_as(name, layout.schema[name].dataType) for name in declared}
+    unreadable = F.lit(None).cast("string")
+    for name in declared.keys() & _DATE_COLUMNS:
+        day = parse_date(name, date_format)
+        values[name], unreadable = day.cast(layout.schema[name].dataType), F.when(day.isNull(), F.col(name))
+    rows = infer_types(texts, further).withColumns(values).select(*values, *map(identifier, further))
+    return Dataset(rows, files.report, texts.select("file_path", "record_no", unreadable.alias("text")).dropna())
+
+
+def load_datasets(
+    spark: SparkSession, sources: Mapping[str, str | CsvFiles], date_formats: Mapping[str, str] | None = None
+) -> tuple[dict[str, Dataset], dict[str, str]]:
+    """Open the named datasets, each a path or parsed files. Returns those that could be read, and why the others not."""
+
+    def attempt(name: str, source: str | CsvFiles) -> Dataset | str:
         try:
-            return read_csv_dataset(spark, paths[name], CSV_DATASETS[name])
+            files = CsvFiles.parse(chunks_of_files(spark, source)) if isinstance(source, str) else source
+            return read_dataset(files, CSV_DATASETS[name], (date_formats or {}).get(name, ISO_DATE))
         except InputError as error:
             return str(error)
 
-    outcomes = dict(zip(paths, concurrently(spark, *(functools.partial(attempt, name) for name in paths)), strict=True))
+    attempts = concurrently(spark, *(functools.partial(attempt, *named) for named in sources.items()))
+    outcomes = dict(zip(sources, attempts, strict=True))
     failures = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, str)}
     return {name: outcome for name, outcome in outcomes.items() if name not in failures}, failures

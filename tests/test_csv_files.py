@@ -1,53 +1,94 @@
+"""Large CSV files, cut into chunks, against a parser that reads one character at a time."""
+
+import collections
+import datetime as dt
+import random
+
 import pytest
-from pyspark.errors import PySparkException
 
-from channelscope.sources.csv_files import infer_types, load_datasets, read_csv_text
-from tests.support import tuples_of
+from channelscope.errors import InputError
+from channelscope.operators.sizing import local_table
+from channelscope.sources.csv_chunks import chunks_of_blocks, chunks_of_files
+from channelscope.sources.csv_files import CsvFiles, infer_types, load_datasets, read_csv_text
+from channelscope.sources.tables import read_table
+from tests import brute_force
+from tests.awkward_tables import BROKEN_FILES, cut_into_blocks
+from tests.support import tuples_of, write_table
+
+
+def assert_parsed_alike(files, contents):
+    records = collections.defaultdict(list)
+    for path, record_no, fields in sorted(files.split_records(files.report).collect()):
+        records[path].append(fields)
+        assert record_no == len(records[path])
+    found = {row.file_path: row for row in files.report.collect()}
+    assert found.keys() == contents.keys()
+    for path, row in found.items():
+        upload = brute_force.open_upload({"file_path": path, "dataset": None, "file_bytes": contents[path]})
+        expected = (upload.charset, upload.status, upload.header, upload.header and len(upload.records), upload.records)
+        assert (row.charset, row.load_status, row.header, row.record_count, records[path]) == expected, contents[path]
+
+
+def test_random_bytes_parse_alike_wherever_blocks_chunks_and_tasks_end(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Made-up noise from the characters that matter to CSV.
+    draw, pieces = random.Random(4), [b'"', b'"', b",", b"\n", b"\n", b"\r\n", b"\r", b"a", b" ", "é😀".encode()]
+    starts = [b"", b"a,b,c,d\n", b"\xe9,b,c\r\n", b'\xef\xbb\xbf"a\n",b,c\n']
+    noise = [draw.choice(starts) + b"".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(600)]
+    # These two are long enough to be shared by several tasks, the second without a line feed for them to cut at.
+    long = [b"," * 50 + b"\n" + b"".join(draw.choices(pieces, k=12_000)) + b'x",\n', "é😀".encode() * 4_000]
+    contents = {f"{number}.csv": content for number, content in enumerate([*BROKEN_FILES, *noise, *long])}
+    blocks = read_table(spark, write_table(tmp_path, "export_blocks", cut_into_blocks(contents, 9)), "export_blocks")
+    assert_parsed_alike(CsvFiles.parse(chunks_of_blocks(blocks, chunk_bytes=2)), contents)
+
+
+def test_a_file_with_stray_quotes_and_quoted_line_breaks_is_parsed_by_many_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "8k")
+    # Made up for the test: a quoted field that looks like a record, and UTF-8 text that is spoiled by its last byte.
+    content = b"id,note\r\n" + '1,5" pack\r\n2,"é\r\n3,x\r\n"\r\n'.encode() * 2_000 + b"4,\xe9"
+    (tmp_path / "large.csv").write_bytes(content)
+    files = CsvFiles.parse(chunks_of_files(spark, str(tmp_path), chunk_bytes=1_000))
+    assert len(files.records.inputFiles()) > 4
+    assert_parsed_alike(files, {f"file:{tmp_path}/large.csv": content})
 
 
 def test_charset_and_column_order_are_found_per_file(spark, tmp_path):
     text = 'id,km²\n1,café\n2,NA\n3,"a ""b"", c"\n'
-    for name, charset in [("plain.csv", "utf-8"), ("with mark [1].csv", "utf-8-sig"), ("latin 100%.csv", "iso-8859-1")]:
+    for name, charset in [("plain.csv", "utf-8"), ("with mark [1].csv", "utf-8-sig"), ("latin 100%+.csv", "iso-8859-1")]:
         (tmp_path / name).write_bytes(text.encode(charset))
-    (tmp_path / "turned.csv").write_bytes('km²,id\r\n"two\nlinés",4\r\n'.encode("iso-8859-1"))
+    (tmp_path / "turned.csv").write_bytes('km²,id,id\r\n"two\r\nlinés",4,ignored\r\n"1,5"'.encode("iso-8859-1"))
     (tmp_path / "empty.csv").write_bytes(b"")
     records = read_csv_text(spark, str(tmp_path))
-    expected = sorted([("1", "café"), ("2", None), ("3", 'a "b", c')] * 3) + [("4", "two\nlinés")]
-    assert tuples_of(records.select("id", "km²")) == expected
-    assert records.select("source_file").distinct().count() == 4
-
+    expected = [(None, "1,5"), *sorted([("1", "café"), ("2", None), ("3", 'a "b", c')] * 3), ("4", "two\r\nlinés")]
+    assert tuples_of(records.drop("file_path", "record_no")) == expected
+    assert records.select("file_path").distinct().count() == 4
 
-def test_one_late_byte_decides_the_charset_of_a_file_that_many_tasks_read(spark, tmp_path):
-    # Made up for the test: UTF-8 text that is spoiled by its last byte.
-    (tmp_path / "large.csv").write_bytes(b"name\n" + "é\n".encode() * 20_000 + b"\xe9\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
-    try:
-        records = read_csv_text(spark, str(tmp_path))
-        assert records.rdd.getNumPartitions() > 4
-        assert dict(records.groupBy("name").count().collect()) == {"Ã©": 20_000, "é": 1}
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
+def test_a_record_with_more_fields_than_the_header_fails_a_plain_read(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("a,b\n1,250.00,3\n")
+    with pytest.raises(InputError, match="more fields than the header"):
+        read_csv_text(spark, f"{tmp_path}/long.csv")
 
-@pytest.mark.parametrize(("values", "kind"), [("1,NA,-2", "bigint"), ("1,2.5,", "double"), ("1,7d,3", "string")])
-def test_types_are_inferred_from_all_values(spark, tmp_path, values, kind):
-    (tmp_path / "values.csv").write_text("a.b\n" + values.replace(",", "\n"))
-    assert dict(infer_types(read_csv_text(spark, str(tmp_path)), ["a.b"]).dtypes)["a.b"] == kind
 
+def test_types_are_inferred_from_all_values(spark):
+    rows = [("1", "1", "1"), (None, "2.5", "7d"), ("-2", None, "3")]
+    texts = local_table(spark, rows, "`a.b` string, `c d` string, e string")
+    assert infer_types(texts, texts.columns).dtypes == [("a.b", "bigint"), ("c d", "double"), ("e", "string")]
 
-def test_a_short_record_is_filled_but_a_long_one_fails(spark, tmp_path):
-    (tmp_path / "short.csv").write_text('a,b\n"1,5"\n')
-    (tmp_path / "long.csv").write_text("a,b\n1,250.00,3\n")
-    assert tuples_of(read_csv_text(spark, f"{tmp_path}/short.csv").drop("source_file")) == [("1,5", None)]
-    with pytest.raises(PySparkException, match="more fields than the header"):
-        read_csv_text(spark, f"{tmp_path}/long.csv").select("a").collect()
 
-
-def test_datasets_that_fail_are_reported_and_skipped(spark, tmp_path):
-    (tmp_path / "products.csv").write_text(
-        "SKU_ID,Product_Name,Flavor,Pack_Size_ML,List_Price,Stock\n1,A,Lime,x,2.5,4\n"
-    )
+def test_files_and_datasets_that_fail_are_reported_and_skipped(spark, tmp_path):
+    (tmp_path / "products.csv").write_text("SKU_ID,Product_Name,Flavor,Pack_Size_ML,List_Price,Stock\n1,A,Lime,x,2.5,4\n")
+    (tmp_path / "products cut off.csv").write_text('SKU_ID,Product_Name\n2,"B')
     (tmp_path / "city.csv").write_text("City_ID\n1\n")
-    tables, failures = load_datasets(spark, {name: f"{tmp_path}/{name}.csv" for name in ("products", "city", "retail")})
-    assert {name: tuples_of(table) for name, table in tables.items()} == {"products": [(1, "A", "Lime", None, 2.5, 4)]}
+    datasets, failures = load_datasets(spark, {name: f"{tmp_path}/{name}*.csv" for name in ("products", "city", "retail")})
+    assert {name: tuples_of(found.rows) for name, found in datasets.items()} == {"products": [(1, "A", "Lime", None, 2.5, 4)]}
+    assert tuples_of(datasets["products"].report.select("load_status")) == [("loaded",), ("malformed",)]
     assert "lacks the columns" in failures["city"] and "cannot read" in failures["retail"]
+
+
+def test_dates_follow_the_given_format_and_the_others_are_reported(spark, tmp_path):
+    misfits = ["2023-01-09", "1/9/2023", "02/30/2023", "01/09/2023 noon"]
+    (tmp_path / "external.csv").write_text("\n".join(["Week_Start_Date,City_ID", "01/09/2023", "NA", *misfits]))
+    datasets, _ = load_datasets(spark, {"external": str(tmp_path)}, {"external": "MM/dd/yyyy"})
+    assert tuples_of(datasets["external"].rows.select("week_start").dropna()) == [(dt.date(2023, 1, 9),)]
+    assert tuples_of(datasets["external"].unreadable_dates.drop("file_path")) == list(enumerate(misfits, 3))
