@@ -7,29 +7,24 @@ any point and be run again.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.config import CITY_WEEK, DEFAULT_RULES, LABEL, Rules
+from channelscope.errors import InputError
 from channelscope.functions.dates import date_literal, quarter_of
+from channelscope.jobs.sales_ledger import absorb_sales
 from channelscope.operators.joins import left_join
 from channelscope.operators.ranking import top_per_group
 from channelscope.operators.sizing import MAX_DATES, collect_at_most, distinct_dates
 from channelscope.plans.panel import Market, clean_factors
-from channelscope.plans.sales import (
-    MONEY_TOTAL,
-    add_up_weekly_sales,
-    channel_totals,
-    overall_totals,
-    undated_sales,
-    usable_sales,
-)
+from channelscope.plans.sales import MONEY_TOTAL, overall_totals, undated_sales, usable_sales
 from channelscope.plans.scores import FIRST_PUBLICATION, score_weekly_sales
 from channelscope.session import concurrently
 from channelscope.sources.store import StoredTable
-from channelscope.sources.tables import RawInputs, read_table, received_before
+from channelscope.sources.tables import RawInputs, read_table
 from channelscope.sources.workspace import output_folder, stage
 
 SALES_KEY = (*CITY_WEEK, "channel")
@@ -49,7 +44,22 @@ def _not_applied(rows: DataFrame, table: StoredTable) -> DataFrame:
     return rows.where(~F.col("delivery").isin([date_literal(dt.date.fromisoformat(day)) for day in _applied(table)]))
 
 
-def merge_deliveries(table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def delivery_sizes(table: StoredTable, rows: DataFrame) -> dict[str, int]:
+    """The number of rows in each delivery. Fails if one has grown since it was applied, as those rows would be lost."""
+    counts = collect_at_most(rows.groupBy("delivery").count(), MAX_DATES, "deliveries")
+    sizes, applied = {day.isoformat(): size for day, size in counts}, table.notes().get("delivery_sizes", {})
+    for day, size in sorted(applied.items()):
+        if sizes.get(day, 0) > size:
+            raise InputError(
+                f"the delivery of {day} has grown from {size} to {sizes[day]} rows since it was applied;"
+                " send the further rows with a later delivery, or rebuild the table in a new location"
+            )
+    return sizes | applied
+
+
+def merge_deliveries(
+    table: StoredTable, changes: DataFrame, sizes: Mapping[str, int], combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Merge the deliveries that a weekly table has not seen, oldest first and one commit each; return the table.
 
     ``changes`` has one row per delivery and key. Rows of weeks beyond the table's last are new for
@@ -68,7 +78,8 @@ def merge_deliveries(table: StoredTable, changes: DataFrame, combine: Callable[[
             rows = rows.where(~is_late).unionByName(combine(stored.unionByName(late)))
             last_week = max(last_week, stored_until)
         applied = [*notes.get("deliveries", []), delivery.isoformat()]
-        table.upsert(rows, {"deliveries": applied, "last_week": last_week.isoformat()})
+        receipts = {"deliveries": applied, "delivery_sizes": {day: sizes[day] for day in applied if day in sizes}}
+        table.upsert(rows, receipts | {"last_week": last_week.isoformat()})
     return (table if table.exists() else table.replace(pending.drop("delivery"))).read()
 
 
@@ -92,8 +103,8 @@ def _add_up_sales(rows: DataFrame) -> DataFrame:
 def weekly_sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each quarter's delivery of sales into ``merged_weekly_sales``; late rows correct old weeks.
 
-    A delivery is applied once, so offer it only when it is complete. Rows without a valid date go to
-    ``quarantined_sales``.
+    A delivery is applied once, so offer it only when it is complete; the job fails if one has grown since.
+    Rows without a valid date go to ``quarantined_sales``.
     """
     output = output_folder(spark, output_dir)
     sales = _with_delivery(read_table(spark, data_dir, "retail_sales"))
@@ -103,9 +114,10 @@ def weekly_sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
         .agg(*overall_totals(), F.expr("1L AS deliveries"), F.max("received_at").alias("last_received_at"))
     )
     table = StoredTable(spark, f"{output}/merged_weekly_sales", SALES_KEY)
+    sizes = delivery_sizes(table, sales)
     merged, _ = concurrently(
         spark,
-        lambda: merge_deliveries(table, changes, _add_up_sales),
+        lambda: merge_deliveries(table, changes, sizes, _add_up_sales),
         lambda: quarantine_deliveries(StoredTable(spark, f"{output}/quarantined_sales"), undated_sales(sales)),
     )
     return merged
@@ -120,48 +132,32 @@ def market_factor_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge revised market factors into ``current_factors``, which has one row per week and city.
 
     The row received last holds, whole; ties go to the greatest values. Rows with a null key go to
-    ``quarantined_factors``.
+    ``quarantined_factors``. The job fails if a delivery has grown since it was applied.
     """
     output = output_folder(spark, output_dir)
     factors = _with_delivery(read_table(spark, data_dir, "market_factors"))
     has_key = F.expr("week_start IS NOT NULL AND city_id IS NOT NULL")
     changes = _latest_revisions(clean_factors(factors.where(has_key)), [*CITY_WEEK, "delivery"])
     table = StoredTable(spark, f"{output}/current_factors", CITY_WEEK)
+    sizes = delivery_sizes(table, factors)
     merged, _ = concurrently(
         spark,
-        lambda: merge_deliveries(table, changes, _latest_revisions),
+        lambda: merge_deliveries(table, changes, sizes, _latest_revisions),
         lambda: quarantine_deliveries(StoredTable(spark, f"{output}/quarantined_factors"), factors.where(~has_key)),
     )
     return merged
 
 
-def _absorb_new_sales(table: StoredTable, retail_sales: DataFrame, rules: Rules) -> DataFrame:
-    """Add the sales received since the last call to the stored weekly sales.
-
-    Rows up to the latest arrival seen so far are dropped at the scan, so new rows must carry a later time.
-    """
-    if next_arrival := table.notes().get("next_arrival"):
-        retail_sales = retail_sales.where(~received_before(dt.datetime.fromisoformat(next_arrival)))
-    totals = [*channel_totals(rules), F.max("received_at").alias("received_at")]
-    fresh = stage(usable_sales(retail_sales, rules).groupBy(*CITY_WEEK).agg(*totals))
-    (latest,) = fresh.agg(F.max("received_at")).first()
-    fresh = fresh.drop("received_at")
-    if latest is None:
-        return table.read() if table.exists() else fresh
-    weekly = add_up_weekly_sales(table.read().unionByName(fresh), rules) if table.exists() else fresh
-    return table.replace(weekly, {"next_arrival": (latest + dt.timedelta(microseconds=1)).isoformat()}).read()
-
-
 def refresh_labels(inputs: RawInputs, output: str, refresh_name: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bring ``published_labels`` up to date, and return it with what this refresh did to each row.
 
-    Old sales rows are not needed again and can be archived. All weeks are still rescored, since a new
-    extreme moves every score. Only new and changed labels are written, in one commit.
+    Old sales rows are not needed again and can be archived by day of arrival. All weeks are still rescored,
+    since a new extreme moves every score. Only new and changed labels are written, in one commit.
     """
     spark = inputs.spark
     weekly_sales, market = concurrently(
         spark,
-        lambda: _absorb_new_sales(StoredTable(spark, f"{output}/stored_weekly_sales"), inputs.retail_sales, rules),
+        lambda: absorb_sales(StoredTable(spark, f"{output}/stored_weekly_sales"), inputs.retail_sales, rules),
         lambda: Market.prepare(inputs, rules),
     )
     labels = score_weekly_sales(weekly_sales, market).select(*CITY_WEEK, LABEL)

@@ -38,29 +38,36 @@ def stream_weekly_sales(
     return keep_current(totals, table, pace)
 
 
+def _outline(weeks: DataFrame, rules: Rules) -> DataFrame:
+    """Few rows with the same scaling bounds as these whole weeks: each one's extremes, and the cities that occur."""
+    sales = rules.columns("sales")
+    ends = (F.struct(F.lit(end.__name__).alias("kind"), *(end(name).alias(name) for name in sales)) for end in (F.min, F.max))
+    extremes = weeks.groupBy("week_start").agg(F.array(*ends).alias("ends")).selectExpr("week_start", "inline(ends)")
+    return extremes.unionByName(weeks.select("city_id").distinct(), allowMissingColumns=True)
+
+
 def stream_current_recommendation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Keep ``current_recommendations`` current: each city's latest best channel, the one before, and its lead.
 
     A batch rescores only the cities it has sales for, unless it moves a minimum or maximum; then all
-    cities are rescored. The other inputs are read once, when the job starts.
+    cities are rescored. To tell which, the extremes are kept per week and renewed only for the weeks that
+    the batch touches. The other inputs are read once, when the job starts.
     """
     output = output_folder(spark, output_dir)
     market = Market.prepare(RawInputs.read(spark, data_dir), rules)
     weekly = StoredTable(spark, f"{output}/recommendation_sales", CITY_WEEK)
+    outline = StoredTable(spark, f"{output}/recommendation_outline", [*CITY_WEEK, "kind"])
     current = StoredTable(spark, f"{output}/current_recommendations", ["city_id"])
     bounds_in_use = None
 
     def rescore(changed: DataFrame, _: int) -> None:
         nonlocal bounds_in_use
-        sales = weekly.upsert(changed).read()
-        if len(weekly.folders()) > 1:
-            sales = stage(sales)
-        bounds = market.bounds(sales)
+        outline.upsert(_outline(weekly.upsert(changed).read_touched(["week_start"]), rules))
+        bounds = market.bounds(stage(outline.read()))
         rescore_all = bounds != bounds_in_use
-        if not rescore_all:
-            sales = weekly.read_touched(["city_id"])
+        sales = weekly.read() if rescore_all else weekly.read_touched(["city_id"])
         latest = latest_recommendations(score_weekly_sales(sales, market, bounds), rules)
         (current.replace if rescore_all else current.upsert)(latest)
         bounds_in_use = bounds

@@ -10,8 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from channelscope.catalog import QUERIES
+from channelscope.config import DEFAULT_RULES
+from channelscope.errors import InputError
 from channelscope.jobs import incremental
+from channelscope.jobs.sales_ledger import absorb_sales
 from channelscope.sources.store import StoredTable
+from channelscope.sources.tables import read_table
 from channelscope.sql_definitions import sql_definition
 from channelscope.streaming.runner import Pace
 from channelscope.streaming.sales import stream_current_recommendation, stream_sales_with_factors
@@ -78,6 +82,36 @@ def test_placeholder_dates_merge_like_any_others(spark, tmp_path):
     assert_matches_sql(incremental.weekly_sales_upsert(spark, folder), folder, sql_definition("merged_weekly_sales"))
 
 
+@pytest.mark.parametrize(("job", "source"), [row[:2] for row in MERGES])
+def test_a_delivery_that_has_grown_since_it_was_applied_is_reported(spark, tmp_path, output, job, source):
+    row = {"sale_date": "2024-01-01", "week_start": dt.date(2024, 1, 1), "city_id": 1, "channel": "any"}
+    QUERIES[job](spark, write_table(tmp_path, source, [row | {"received_at": dt.datetime(2024, 1, 2)}], 1), output)
+    with pytest.raises(InputError, match="2024-01-01 has grown from 1 to 2 rows"):
+        QUERIES[job](spark, write_table(tmp_path, source, [row | {"received_at": dt.datetime(2024, 3, 9)}], 2), output)
+
+
+def test_stored_sales_take_each_row_once_whatever_its_arrival_time(spark, tmp_path, output):
+    table = StoredTable(spark, output)
+
+    def sale(units, day, hour=12, city_id=1):
+        arrival = dt.datetime(2024, 5, day, hour)
+        return {"sale_date": "2024-05-01", "city_id": city_id, "channel": "HoReCa", "units_sold": units, "received_at": arrival}
+
+    def absorbed(folder, rows, part=None):
+        sales = read_table(spark, write_table(tmp_path / folder, "retail_sales", rows, part), "retail_sales")
+        return dict(absorb_sales(table, sales, DEFAULT_RULES).select("city_id", "units_horeca").collect())
+
+    first, equal_and_earlier = [sale(1, 9), sale(7, 9, hour=13, city_id=2)], [sale(1, 9), sale(10, 2)]
+    assert absorbed("parts", first, 1) == {1: 1, 2: 7}
+    assert absorbed("parts", equal_and_earlier, 2) == {1: 12, 2: 7}
+    assert absorbed("compacted", [*first, *equal_and_earlier, sale(100, 9, hour=1)]) == {1: 112, 2: 7}
+    assert spark.read.parquet(table.folders()[-1]).count() == 1
+    with pytest.raises(InputError, match="archive whole days"):
+        absorbed("half archived", first[1:])
+    for _ in range(2):
+        assert absorbed("archived", [sale(1_000, 9)]) == {1: 1_112, 2: 7}
+
+
 def test_merging_metrics_again_adds_no_duplicates(spark, awkward_dir, output):
     for _ in range(2):
         metrics = QUERIES["evaluation_metric_rows"](spark, awkward_dir, output)
@@ -138,6 +172,8 @@ def test_a_sale_rescores_its_own_city_or_all_if_it_moves_the_scale(spark, awkwar
         current = stream_current_recommendation(spark, folder, output, Pace(files_per_batch=1))
         assert_matches_sql(current, folder, sql_definition("current_recommendations"))
         assert table.read_touched(["city_id"]).count() == (current.count() if everyone else 1)
+        renewed = spark.read.parquet(StoredTable(spark, f"{output}/recommendation_outline").folders()[-1])
+        assert {row.week_start for row in renewed.collect()} == {dt.date(2024, 4, 8), None}
 
 
 def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, output):
