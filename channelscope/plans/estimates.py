@@ -13,6 +13,7 @@ from channelscope.functions.dates import month_of
 from channelscope.functions.parsing import nan_to_null
 from channelscope.functions.rowwise import lookup
 from channelscope.operators.reshape import stack
+from channelscope.operators.sizing import local_table
 from channelscope.plans.consumers import located
 from channelscope.plans.sales import known_channel_sales
 from channelscope.sources.schemas import FEATURES
@@ -33,10 +34,13 @@ def approx_unique_customers(spark: SparkSession, data_dir: str, rules: Rules = D
     cells = consumers.groupBy("city_id", F.coalesce(key, F.lit("other")).alias("channel_key")).agg(
         F.count("*").alias("row_count"), F.theta_sketch_agg("customer_id", SKETCH_LOG_SIZE).alias("customers")
     )
-    return cells.cube("city_id", "channel_key").agg(
+    levels = cells.cube("city_id", "channel_key").agg(
         F.sum("row_count").alias("row_count"),
         F.theta_sketch_estimate(F.theta_union_agg("customers", SKETCH_LOG_SIZE)).alias("unique_customers"),
     )
+    # A cube of no rows has no grand total either.
+    with_total = levels.union(local_table(spark, [(None, None, 0, 0)], levels.schema.toNullable()))
+    return with_total.groupBy("city_id", "channel_key").agg(*(F.max(name).alias(name) for name in levels.columns[2:]))
 
 
 def approx_sku_reach(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -100,10 +100,11 @@ def channel_scores(
     return score_panel(panel, bounds).select(*CITY_WEEK, *score_columns(rules))
 
 
-def channel_ranking(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All channels of each labelled week and city in order, with what affinity, sentiment and sales add to each.
+def rank_channels(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A row per channel of each scored row, with the parts of its score and its ``place``.
 
-    The demographic score is the same for every channel and is left out.
+    The demographic score is the same for every channel and is left out. The places follow the combined
+    scores, which round as the label does, so the first is always the best channel.
     """
     weights = rules.weights
     parts = {
@@ -111,23 +112,27 @@ def channel_ranking(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
         "sentiment_part": ("sentiment", weights.market * weights.sentiment),
         "sales_part": ("scaled_sales", weights.sales),
     }
-    scores = rules.columns("channel_score")
+    scores = rules.columns("combined")
     values, sums, places = {}, {}, {}
     for position, key in enumerate(rules.keys):
         for part, (source, weight) in parts.items():
             values[f"{part}_{key}"] = weighted_sum({f"{source}_{key}": weight})
+        sums[f"channel_score_{key}"] = row_sum([f"{part}_{key}" for part in parts])
         own = scores[position]
-        sums[own] = row_sum([f"{part}_{key}" for part in parts])
         # Counting the channels ahead within the row ranks them without a shuffle.
         ahead = [f"int({other} >= {own})" for other in scores[:position]]
         ahead += [f"int({other} > {own})" for other in scores[position + 1 :]]
         places[f"place_{key}"] = F.expr(" + ".join(["1", *ahead]))
-    rows = labelled(score_city_weeks(RawInputs.read(spark, data_dir), rules))
-    ranked = rows.withColumns(values).withColumns(sums).withColumns(places)
+    ranked = scored.withColumns(values).withColumns(sums).withColumns(places)
     measures = {name: rules.columns(name) for name in (*parts, "channel_score", "place")}
     return stack(ranked, CITY_WEEK, "channel_label", rules.labels, measures)
 
 
+def channel_ranking(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All channels of each labelled week and city in order, with what affinity, sentiment and sales add to each."""
+    return rank_channels(labelled(score_city_weeks(RawInputs.read(spark, data_dir), rules)), rules)
+
+
 def weight_sensitivity(
     spark: SparkSession,
     data_dir: str,
