@@ -13,7 +13,17 @@ from channelscope.jobs import (
     scoring,
     training,
 )
-from channelscope.models import baseline, diagnostics, drift, evaluation, features, segments, tracking, validation
+from channelscope.models import (
+    baseline,
+    deployments,
+    diagnostics,
+    drift,
+    evaluation,
+    features,
+    segments,
+    tracking,
+    validation,
+)
 from channelscope.plans import (
     audits,
     cities,
@@ -35,12 +45,15 @@ GROUPS = {
         publishing.channel_panel_job,
         publishing.channel_panel_from_files,
         publishing.channel_panel_from_exports,
+        publishing.channel_panel_from_blocks,
         publishing.open_category_panel,
         training.train_channel_model,
         training.train_from_raw_inputs,
+        training.train_from_labelled_csv,
         registration.register_best_run,
         promotion.promote_candidate_model,
         scoring.score_files_job,
+        scoring.serve_batch_request,
         release.weekly_release_cycle,
         retraining.drift_triggered_retraining,
     ),
@@ -120,6 +133,7 @@ GROUPS = {
         evaluation.evaluation_metric_rows,
         evaluation.paired_version_comparison,
         evaluation.accuracy_by_segment,
+        deployments.deployment_track_record,
         drift.feature_drift,
         drift.prediction_drift,
     ),

@@ -32,9 +32,6 @@ WEEKS_PER_CHECK = 26
 # A feature has drifted if its distance is at least this large and also this unlikely to arise by chance.
 MIN_DRIFT_DISTANCE = 0.1
 SIGNIFICANCE = 0.001
-# The weather changes with every season, and the model is meant to know all seasons.
-SEASONAL_FEATURES = ("avg_temp_c", "rainfall_mm")
-RETRAINING_PARAMS = BoostingParams(rounds=20, learning_rate=0.3)
 
 CHECK_SCHEMA = (
     "period_start date, period_end date, baseline_start date, drifted_features array<string>, max_distance double,"
@@ -66,6 +63,7 @@ class DriftWatch:
     rows: DataFrame
     tracker: Tracker
     model_name: str
+    watched: Sequence[str]
     length: dt.timedelta
     min_distance: float
     params: BoostingParams
@@ -81,9 +79,9 @@ class DriftWatch:
 
     def compare(self, baseline_start: dt.date, start: dt.date) -> tuple[list[str], float | None]:
         """The features that have drifted between two periods, and the largest distance of any feature."""
-        watched = [name for name in FEATURES if name not in SEASONAL_FEATURES]
         both = self.period(baseline_start).union(self.period(start))
-        compared = compare_distributions(both, watched, F.col("week_start") < date_literal(start)).dropna().collect()
+        in_baseline = F.col("week_start") < date_literal(start)
+        compared = compare_distributions(both, self.watched, in_baseline).dropna().collect()
         drifted = sorted(row.feature for row in compared if has_drifted(row, self.min_distance))
         return drifted, max((row.ks_distance for row in compared), default=None)
 
@@ -122,17 +120,22 @@ def drift_triggered_retraining(
     first_week: dt.date | None = None,
     weeks_per_check: int = WEEKS_PER_CHECK,
     min_distance: float = MIN_DRIFT_DISTANCE,
-    params: BoostingParams = RETRAINING_PARAMS,
+    unwatched: Sequence[str] = (),
+    params: BoostingParams = BoostingParams(),
 ) -> DataFrame:
     """Check each new period of feature weeks for drift, retrain if there is any, and promote only a better model.
 
     The period from ``first_week``, by default the earliest, is the first baseline; a period that led to
     retraining becomes the next. A period is checked once its last week has arrived. Returns
     ``drift_log``, with a row per check; a later run with the same output location goes on where it ends.
+
+    Every feature is watched unless it is ``unwatched``, as the weather might be, which changes with each season.
+    A candidate is fitted with the settings of a release.
     """
     output = output_folder(spark, output_dir)
     rows, length = read_table(spark, data_dir, "feature_rows"), dt.timedelta(weeks=weeks_per_check)
-    watch = DriftWatch(rows, Tracker(spark, output, data_dir), model_name, length, min_distance, params)
+    watched = [name for name in FEATURES if name not in unwatched]
+    watch = DriftWatch(rows, Tracker(spark, output, data_dir), model_name, watched, length, min_distance, params)
     weeks = distinct_dates(rows, "week_start")
     log = StoredTable(spark, f"{output}/drift_log")
     if weeks:

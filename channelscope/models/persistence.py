@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from channelscope.errors import ModelError
 from channelscope.models.ensemble import TreeEnsemble
 from channelscope.operators.sizing import local_table
+from channelscope.sources import filesystem
 from channelscope.sources.schemas import TEXT, TREES, record
 from channelscope.sources.store import StoredTable
 
@@ -37,6 +38,14 @@ class FittedModel:
         StoredTable(spark, location).replace(local_table(spark, [row], MODEL_SCHEMA))
 
 
+def saved_signature(spark: SparkSession, location: str) -> list[str] | None:
+    """The features of the model saved at a location; None if there is none, or the location cannot be reached."""
+    table = StoredTable(spark, location)
+    if not filesystem.is_addressable(spark, location) or not table.exists():
+        return None
+    return table.read().select("signature").first().signature
+
+
 def load_model(spark: SparkSession, location: str) -> TreeEnsemble:
     table = StoredTable(spark, location)
     if not table.exists():

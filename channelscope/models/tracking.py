@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from channelscope.errors import ModelError
 from channelscope.functions.quoting import literal
 from channelscope.functions.rowwise import evaluated_once
+from channelscope.models.deployments import serving_periods
 from channelscope.models.ensemble import TreeEnsemble
 from channelscope.models.persistence import load_model
 from channelscope.operators.ranking import top_per_group
@@ -20,7 +22,7 @@ from channelscope.session import concurrently
 from channelscope.sources import filesystem
 from channelscope.sources.schemas import TABLES
 from channelscope.sources.store import Notes, StoredTable
-from channelscope.sources.tables import read_table, read_tables
+from channelscope.sources.tables import has_table, read_table, read_tables
 
 SELECTION_METRIC = "f1_score"
 LEADERBOARD_PLACES = 3
@@ -46,13 +48,18 @@ class Tracker:
     """The tracking tables as jobs see them: the copy stored under ``location``, else the input in ``data_dir``.
 
     Inputs are never changed. The first write to a table copies the input and adds to the copy, so
-    jobs that share an output location see each other's runs and versions.
+    jobs that share an output location see each other's runs and versions, and new ids follow the input's.
+    With ``inputs_optional``, a table that the input lacks starts empty.
     """
 
-    def __init__(self, spark: SparkSession, location: str, data_dir: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, data_dir: str | None = None, inputs_optional: bool = False):
         self.spark = spark
         self.location = location
         self.data_dir = data_dir
+        self.inputs_optional = inputs_optional or data_dir is None
+
+    def _has_input(self, name: str) -> bool:
+        return self.data_dir is not None and has_table(self.spark, self.data_dir, name)
 
     def stored(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.location}/{name}", keys=TABLES[name].names[:1])
@@ -60,14 +67,14 @@ class Tracker:
     def read(self, name: str) -> DataFrame:
         if self.stored(name).exists():
             return self.stored(name).read()
-        if self.data_dir is None:
+        if self.inputs_optional and not self._has_input(name):
             return local_table(self.spark, [], TABLES[name])
         return read_table(self.spark, self.data_dir, name)
 
     def write(self, name: str, rows: Sequence[Sequence], notes: Notes | None = None) -> None:
         """Insert rows, or replace those with the same id."""
         table, changes = self.stored(name), local_table(self.spark, rows, TABLES[name])
-        if self.data_dir is not None and not table.exists():
+        if self._has_input(name) and not table.exists():
             untouched = self.read(name).join(changes, table.keys, "anti")
             changes = changes.unionByName(untouched.select(*changes.columns))
         table.upsert(changes, notes)
@@ -118,9 +125,14 @@ class Tracker:
         return StoredTable(self.spark, f"{self.location}/deployments", keys=["model_name"])
 
     def deployed_versions(self) -> dict[str, int]:
-        if not self.deployments.exists():
-            return {}
-        return dict(collect_at_most(self.deployments.read().select("model_name", "version_no"), MAX_MODELS, "models"))
+        """What serves each model: the version last deployed here, else the last valid one of the input's history."""
+        sources = [self.deployments.read()] if self.deployments.exists() else []
+        if self._has_input("deployments"):
+            history = read_table(self.spark, self.data_dir, "deployments")
+            known = read_table(self.spark, self.data_dir, "model_versions")
+            sources.insert(0, serving_periods(history, known).where("replaced_at IS NULL"))
+        serving = (collect_at_most(rows.select("model_name", "version_no"), MAX_MODELS, "models") for rows in sources)
+        return dict(itertools.chain.from_iterable(serving))
 
     def deploy(self, versions: Mapping[str, int]) -> None:
         """Make these the serving versions of their models. Rows that would not change are left untouched."""

@@ -11,12 +11,11 @@ from channelscope.functions.rowwise import ratio
 from channelscope.jobs.scoring import score_records, with_outcome
 from channelscope.models.ensemble import TreeEnsemble
 from channelscope.models.evaluation import IS_JUDGED, IS_RIGHT
-from channelscope.models.tracking import find_model
+from channelscope.models.tracking import Tracker, find_model
 from channelscope.operators.joins import left_join
 from channelscope.operators.sizing import broadcast_if_small, fill_cores
 from channelscope.sources.schemas import SCORING_DATASET
 from channelscope.sources.store import StoredTable
-from channelscope.sources.tables import read_table
 from channelscope.sources.uploads import open_files
 from channelscope.sources.workspace import output_folder, stage
 from channelscope.streaming.runner import Pace, run_stream, stream_table
@@ -39,8 +38,9 @@ def stream_score_files(
 
     A file that is empty, malformed or lacks a feature is recorded as such and does not stop the stream.
     """
-    _, model = find_model(read_table(spark, data_dir, "model_versions"), model_name)
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/scored_files")
+    tracker = Tracker(spark, output_folder(spark, output_dir), data_dir)
+    _, model = find_model(tracker.read("model_versions"), model_name)
+    table = StoredTable(spark, f"{tracker.location}/scored_files")
 
     def score(files: DataFrame, batch_id: int) -> None:
         if batch_id > table.notes().get("batch_id", -1):
@@ -66,11 +66,12 @@ def stream_model_accuracy(
         .groupBy("version_id", monday_of("scored_at").alias("week_start"))
         .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
     )
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/model_accuracy", ["version_id", "week_start"])
+    tracker = Tracker(spark, output_folder(spark, output_dir), data_dir)
+    table = StoredTable(spark, f"{tracker.location}/model_accuracy", ["version_id", "week_start"])
 
     def store(changed: DataFrame, _: int) -> None:
         # The registry is read for each batch, so that versions added in the meantime get their names.
-        versions = read_table(changed.sparkSession, data_dir, "model_versions")
+        versions = tracker.read("model_versions")
         named = left_join(
             changed, broadcast_if_small(versions.select("version_id", "model_name", "version_no")), ["version_id"]
         )

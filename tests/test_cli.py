@@ -6,7 +6,9 @@ from channelscope import cli
 from channelscope.catalog import QUERIES
 from channelscope.jobs.publishing import published_panel
 from channelscope.models.tracking import Tracker
+from channelscope.sources.schemas import FEATURES
 from channelscope.sources.store import StoredTable
+from tests.support import latest_run
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -31,10 +33,11 @@ def test_a_plain_query_is_stored_under_its_name(spark, small_dir, output):
 
 def test_options_reach_the_job(spark, small_dir, output):
     places = ["--input", small_dir, "--output", output]
-    assert cli.main(["train_channel_model", *places, "--rounds", "2", "--max-depth", "1", "--no-overlap-rounds"]) == 0
+    assert cli.main(["train_channel_model", *places, "--rounds", "2", "--max-depth", "1", "--excluded", "city_tier"]) == 0
     assert cli.main(["register_best_run", *places, "--model-name", "trial", "--metric", "accuracy"]) == 0
     tracker = Tracker(spark, output)
-    assert dict(tracker.read("training_runs").first().params)["n_estimators"] == "2"
+    assert dict(latest_run(spark, output).params)["n_estimators"] == "2"
+    assert tracker.read("model_versions").where("model_name = 'trial'").first().signature == list(FEATURES)
     assert tracker.serving_version("trial") == 1
 
 

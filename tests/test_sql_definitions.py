@@ -19,7 +19,7 @@ SAME_NAME = """
     preference_vs_sales_share flavor_demand_gap top_skus_per_channel market_factor_correlation
     label_codes feature_matrix run_leaderboard predict_with_probabilities boosting_round_accuracy prediction_reasons
     confusion_matrix classification_report evaluation_metric_rows paired_version_comparison accuracy_by_segment
-    feature_drift prediction_drift
+    feature_drift prediction_drift deployment_track_record
 """.split()
 DEFINITIONS = {name: name for name in SAME_NAME} | {
     "channel_panel_job": "published_panel",
