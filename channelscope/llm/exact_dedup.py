@@ -70,7 +70,8 @@ def _join_open_runs(runs: DataFrame) -> DataFrame:
     """The rows of the open runs, with the outcome of their whole group."""
     merit = F.expr("struct(demerit, id IS NULL, id, row_key, open_run)")
     heads = runs.where("content IS NOT NULL")
-    groups = with_group_aggregates(heads, "content", "open_run", best=(F.min, merit), copies=(F.sum, F.col("group_size")))
+    totals = {"best": (F.min, merit), "copies": (F.sum, F.col("group_size"))}
+    groups = with_group_aggregates(heads, "content", "open_run", **totals)
     outcome = {
         "keep_id": F.col("best.id"),
         "group_size": F.col("copies"),

@@ -102,7 +102,8 @@ def plan_mix(
     totals = ranged.groupBy("source_no", "range").agg(F.sum("size").alias("size"))
     in_earlier_ranges = F.sum("size").over(Window.partitionBy("source_no").orderBy("range")) - F.col("size")
     starts = totals.select("source_no", "range", in_earlier_ranges.alias("range_start"))
-    so_far = Window.partitionBy("source_no", "range").orderBy("draw", "row_key").rowsBetween(Window.unboundedPreceding, 0)
+    in_range = Window.partitionBy("source_no", "range").orderBy("draw", "row_key")
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.col("range_start") + F.sum("size").over(so_far) - F.col("size")
     summed = ranged.join(starts, ["source_no", "range"]).withColumn("before", before)
 

@@ -151,7 +151,9 @@ def _helpings(examples: Iterable[_Example]) -> Iterator[list[_Example]]:
     yield helping
 
 
-def _pack_pools(batches: Iterator[pa.RecordBatch], limits: SequenceLimits, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _pack_pools(
+    batches: Iterator[pa.RecordBatch], limits: SequenceLimits, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
     examples = (_Example(*(value.as_py() for value in row)) for row in rows)
     for pool, members in itertools.groupby(examples, key=lambda example: example.pool):

@@ -64,7 +64,7 @@ class RuleEnsemble:
     def score(self, statistics: str) -> Column:
         """The probability of good quality, from the named column of ``text_statistics``."""
         terms = [f"if({_holds(rule, statistics)}, {literal(weight)}, 0D)" for rule, weight in self.weights.items()]
-        log_odds = f"aggregate(array({', '.join(['0D', *terms])}), {literal(self.intercept)}, (total, term) -> total + term)"
+        log_odds = f"aggregate(array({', '.join([literal(self.intercept), *terms])}), 0D, (sum, term) -> sum + term)"
         return F.expr(f"1 / (1 + exp(-{log_odds}))")
 
     def to_json(self) -> str:
@@ -142,7 +142,9 @@ def fit_rule_ensemble(
     return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weighted if weight})
 
 
-def with_quality(docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text", score_col: str = "score") -> DataFrame:
+def with_quality(
+    docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
     """Add the probability that the text is of good quality. Only the text is read, all of it, and nothing is shuffled.
 
     A null text scores like an empty one, repeated rows get the same score, and an empty table gives no rows.

@@ -101,7 +101,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Count the bytes, pre-tokens and unigram tokens of every document."""
     vocabulary = load_unigram_vocabulary(vocabulary_path(COUNTING_VOCABULARY, tokenizer_dir))
     counted = with_token_counts(fill_cores(_documents(spark, data_dir), "doc_id"), vocabulary)
-    return counted.select("doc_id", F.octet_length(utf8("text")).cast("long").alias("n_bytes"), "n_pretokens", "n_tokens")
+    return counted.select("doc_id", _text_bytes().alias("n_bytes"), "n_pretokens", "n_tokens")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def fit_quality_rules(docs: DataFrame, data_dir: str) -> quality.RuleEnsemble:
     """Fit the quality classifier on the folder's labels for those of the documents that are not held out."""
-    return quality.fit_rule_ensemble(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return quality.fit_rule_ensemble(docs, labels.where(~is_held_out()))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

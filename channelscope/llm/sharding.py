@@ -168,7 +168,8 @@ def assign_shards(
     placement = {shard: plan.shard_of(F.col(key)), piece: hash_bucket(F.col(draw), pieces)}
     counts = measured.withColumns(placement).groupBy(shard, piece).count()
     earlier = F.sum("count").over(Window.partitionBy(shard).orderBy(piece)) - F.col("count")
-    placed = keyed.withColumns(placement).join(counts.select(shard, piece, earlier.alias(before)), [shard, piece], "left")
+    starts = counts.select(shard, piece, earlier.alias(before))
+    placed = keyed.withColumns(placement).join(starts, [shard, piece], "left")
     slot = F.col(before) + F.row_number().over(Window.partitionBy(shard, piece).orderBy(draw)) - 1
     return placed.withColumns({"shard": F.col(shard), "slot": slot}).drop(key, weight, draw, shard, piece, before)
 

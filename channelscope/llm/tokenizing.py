@@ -109,7 +109,9 @@ class Encoding:
 
         @F.arrow_udf("binary")
         def token_ids(texts: pa.Array) -> pa.Array:
-            return _WordEncoder(shared.value, ends_word)(texts) if self.word_level else _encode_each(shared.value, texts)
+            if self.word_level:
+                return _WordEncoder(shared.value, ends_word)(texts)
+            return _encode_each(shared.value, texts)
 
         return token_ids(F.make_valid_utf8(text_or_empty(text_col)))
 

@@ -110,7 +110,8 @@ class _Scorer:
             # A bin with k scores above it in this tile alone cannot hold the kth of all.
             above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
             rows, places = np.nonzero((counts > 0) & (above < self.k))
-            yield pa.record_batch({"id": query_ids[rows], "low": low[rows] + (places << shift), "n": counts[rows, places]})
+            edges = low[rows] + (places << shift)
+            yield pa.record_batch({"id": query_ids[rows], "low": edges, "n": counts[rows, places]})
 
     def finalists(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """With ``low`` the kth score itself: all that beat it, and of each tile's ties the k smallest ids."""

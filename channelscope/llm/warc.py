@@ -174,7 +174,8 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 64 << 10, span
     that are at most ``max_gap`` bytes apart are fetched together. An empty selection gives no rows.
     """
     spark = selected.sparkSession
-    ranges = selected.selectExpr("file", f"offset DIV {span_bytes} AS span", "offset AS start", "offset + length AS end")
+    span = f"offset DIV {span_bytes} AS span"
+    ranges = selected.selectExpr("file", span, "offset AS start", "offset + length AS end")
     total = ranges.selectExpr("coalesce(sum(end - start), 0)").first()[0]
     spread = ranges.repartition(max(full_width(spark), total // BYTES_PER_READING_TASK), "file", "span")
     spans = spread.groupBy("file", "span").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))

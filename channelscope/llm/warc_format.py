@@ -57,7 +57,7 @@ def encode_record(record: Record, date: str, content_type: str, compression_leve
 
 
 def decode_record(member: bytes) -> Record:
-    """The inverse of ``encode_record``. Damage raises an error: gzip checks the bytes, and the length is checked here."""
+    """The inverse of ``encode_record``. Damage raises an error: gzip checks the bytes, and this checks the length."""
     head, _, rest = gzip.decompress(member).partition(_END_OF_HEADERS)
     version, *lines = head.decode().split("\r\n")
     fields = dict(line.split(": ", 1) for line in lines)

@@ -78,7 +78,8 @@ def test_odd_rows_and_clashing_columns(odd_docs):
     assert_meets_targets(rows, totals((row[3], words(row[1])) for row in ODD_ROWS))
     mixed = apply_mix(odd_docs, plan)
     taken = totals((row["source"], row["taken"]) for row in rows)
-    assert mixed.columns == odd_docs.columns and totals((row.source, words(row.text)) for row in mixed.collect()) == taken
+    assert mixed.columns == odd_docs.columns
+    assert totals((row.source, words(row.text)) for row in mixed.collect()) == taken
     assert_own_columns_survive(mixed)
 
 

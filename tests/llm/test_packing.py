@@ -95,7 +95,8 @@ def test_pools_and_helpings_do_not_depend_on_partitioning(spark, monkeypatch):
     monkeypatch.setattr(packing, "MAX_HELPING_EXAMPLES", 16)
     rows = [(n, id_bytes(range(n % 30))) for n in range(200)] + [(7, id_bytes([1] * 9))] * 100 + [(None, None)]
     examples = local_table(spark, rows, "doc_id long, token_ids binary")
-    first, second = (pack_examples(t, SequenceLimits(32), pool_examples=40) for t in (examples, examples.repartition(3)))
+    tables = examples, examples.repartition(3)
+    first, second = (pack_examples(table, SequenceLimits(32), pool_examples=40) for table in tables)
     assert tuples_of(first) == tuples_of(second)
     lengths = sequence_lengths(rows_of(first))
     assert max(lengths) <= 32 and 4 * sum(lengths) == sum(len(ids or b"") for _, ids in rows)
@@ -104,7 +105,8 @@ def test_pools_and_helpings_do_not_depend_on_partitioning(spark, monkeypatch):
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, encode):
     # Made-up noise from the characters that normalising and splitting treat in special ways.
     draw = random.Random(6)
-    pieces = [*"aaeISJÉßÿµ×7 \n.,!*'", *map(chr, (0x85, 0xA0, 0x130, 0x301, 0x307, 0x30C, 0x3A3)), "'s", "<|endoftext|>"]
+    spaces_and_accents = map(chr, (0x85, 0xA0, 0x301, 0x307, 0x30C))
+    pieces = [*"aaeISJÉİΣßÿµ×7 \n.,!*'", *spaces_and_accents, "'s", "<|endoftext|>"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(8))) for _ in range(5_000)] + list(map(chr, range(256)))
     encoding = Encoding(vocabulary_path(PACKING_VOCABULARY), 2, word_level=True)
     found = with_token_ids(documents(spark, enumerate(texts)), encoding).toArrow()["token_ids"].to_pylist()

@@ -96,7 +96,8 @@ def test_few_rules_learn_a_conjunction_from_a_bounded_sample(spark):
 
 def test_odd_labels_one_class_and_no_labels(spark, odd_docs, no_docs):
     ignored = [(None, 0), (4, None), (6, 7), (999, 0)]
-    assert fit_rule_ensemble(odd_docs, labels(spark, [*ignored, (1, 1), (1, 1), (10, 1)])) == RuleEnsemble(math.log(4), {})
+    all_good = labels(spark, [*ignored, (1, 1), (1, 1), (10, 1)])
+    assert fit_rule_ensemble(odd_docs, all_good) == RuleEnsemble(math.log(4), {})
     unlearned = fit_rule_ensemble(no_docs, labels(spark, []))
     assert {row.score for row in with_quality(odd_docs, unlearned).collect()} == {0.5}
     both = fit_rule_ensemble(odd_docs, labels(spark, [*ignored, (1, 0), (2, 0), (8, 1), (10, 1)]), settings=QUICK)

@@ -76,7 +76,8 @@ def test_null_groups_and_sizes_count_as_zero_and_spare_shards_stay_empty(spark):
 def test_odd_rows_clashing_columns_and_empty_tables(odd_docs, no_docs):
     result = assign_shards(odd_docs, 3, F.xxhash64("text"), F.length("text"))
     rows = rows_of(result)
-    assert collections.Counter((row["doc_id"], row["text"]) for row in rows) == collections.Counter(r[:2] for r in ODD_ROWS)
+    returned = collections.Counter((row["doc_id"], row["text"], row["lang"], row["source"]) for row in rows)
+    assert returned == collections.Counter(ODD_ROWS)
     assert len({(row["text"], row["shard"]) for row in rows}) == len({row["text"] for row in rows})
     assert_slots_are_gapless(rows)
     assert_own_columns_survive(result, replaced=["shard", "slot"])
