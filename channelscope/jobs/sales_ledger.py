@@ -17,7 +17,7 @@ from channelscope.config import CITY_WEEK, Rules
 from channelscope.errors import InputError
 from channelscope.functions.quoting import literal
 from channelscope.operators.sizing import MAX_DATES, collect_at_most, local_table
-from channelscope.plans.sales import MONEY_TOTAL, add_up_weekly_sales, channel_totals, usable_sales
+from channelscope.plans.sales import add_up_weekly_sales, channel_totals, usable_sales
 from channelscope.sources.store import StoredTable
 from channelscope.sources.workspace import stage
 
@@ -82,7 +82,7 @@ def absorb_sales(table: StoredTable, retail_sales: DataFrame, rules: Rules) -> D
         if changed.keys() & known.keys():
             stored = table.read().join(F.broadcast(days), days.columns)
             both = totals.union(stored.selectExpr(*keys, *(f"-{name}" for name in measures)))
-            sums = (F.sum(name).cast(MONEY_TOTAL if name.startswith("sales") else "long").alias(name) for name in measures)
+            sums = (F.sum(name).cast(totals.schema[name].dataType).alias(name) for name in measures)
             totals = both.groupBy(*keys).agg(*sums).where(" OR ".join(f"{name} != 0" for name in measures))
         table.append(totals, {day.isoformat(): state for day, state in changed.items()})
     return stage(add_up_weekly_sales(table.read(), rules))

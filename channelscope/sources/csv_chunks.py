@@ -71,7 +71,8 @@ def chunks_of_blocks(blocks: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataF
 
     Each task takes a range of the blocks. A line that crosses ranges is put together from their tails and heads.
     """
-    pieces = blocks.selectExpr("file_path", "0L AS run", "block_no AS position", "coalesce(block_bytes, X'') AS content")
+    content = "coalesce(block_bytes, X'') AS content"
+    pieces = blocks.selectExpr("file_path", "0L AS run", "block_no AS position", content)
     ordered = pieces.repartitionByRange("file_path", "position").sortWithinPartitions("file_path", "position")
     parts = stage(_recut(ordered, chunk_bytes))
     earlier = Window.partitionBy("file_path").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)

@@ -36,7 +36,8 @@ def _with_text(chunks: DataFrame) -> DataFrame:
         F.expr("min(place) FILTER (WHERE length(content) > 0) AS first_place"),
     )
     text = decoded("content", starts_file="place = first_place")
-    return chunks.join(broadcast_if_small(files), "file_path").select("file_path", "place", "charset", text.alias("text"))
+    described = chunks.join(broadcast_if_small(files), "file_path")
+    return described.select("file_path", "place", "charset", text.alias("text"))
 
 
 def _chunk_states(texts: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def _chunk_states(texts: DataFrame) -> DataFrame:
     )
     settled = "IF(open_from_outside = open_from_inside, open_from_outside != flipped, NULL)"
     return (
-        both_cases.selectExpr("*", f"count_if(open_from_outside AND NOT open_from_inside) {in_order} % 2 = 1 AS flipped")
+        both_cases.selectExpr("*", f"count_if(open_from_outside > open_from_inside) {in_order} % 2 = 1 AS flipped")
         .selectExpr("*", f"coalesce(last({settled}, true) {in_order}, false) != flipped AS ends_inside")
         .selectExpr("*", f"lag(ends_inside, 1, false) {in_order} AS starts_inside")
         .selectExpr("*", "IF(starts_inside, begun_from_inside, begun_from_outside) AS begun")
@@ -111,7 +112,7 @@ def _report(states: DataFrame, records: DataFrame) -> DataFrame:
         .selectExpr(
             "file_path",
             "charset",
-            f"IF(skip_reason IS NULL, '{LOADED}', IF(skip_reason = '{NO_HEADER}', 'empty', 'malformed')) AS load_status",
+            f"decode(skip_reason, NULL, '{LOADED}', '{NO_HEADER}', 'empty', 'malformed') AS load_status",
             "skip_reason",
             "IF(skip_reason IS NULL, header, NULL) AS header",
             "IF(skip_reason IS NULL, record_count, NULL) AS record_count",
@@ -143,7 +144,9 @@ class CsvFiles:
         if found := sorted(names.collect(), key=lambda row: row[::-1]):
             return [row.name for row in found]
         skipped = self.report.first()
-        raise InputError(f"cannot read {skipped.file_path}: {skipped.skip_reason}" if skipped else "there is no such file")
+        if skipped is None:
+            raise InputError("there is no such file")
+        raise InputError(f"cannot read {skipped.file_path}: {skipped.skip_reason}")
 
     def split_records(self, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One row per record of the loaded files among the given rows of the report, with its ``fields``."""
@@ -220,7 +223,7 @@ def read_dataset(files: CsvFiles, layout: CsvDataset, date_format: str = ISO_DAT
 def load_datasets(
     spark: SparkSession, sources: Mapping[str, str | CsvFiles], date_formats: Mapping[str, str] | None = None
 ) -> tuple[dict[str, Dataset], dict[str, str]]:
-    """Open the named datasets, each a path or parsed files. Returns those that could be read, and why the others not."""
+    """Open the named datasets, each a path or parsed files. Returns those that can be read, and why others cannot."""
 
     def attempt(name: str, source: str | CsvFiles) -> Dataset | str:
         try:

@@ -41,7 +41,10 @@ def stream_weekly_sales(
 def _outline(weeks: DataFrame, rules: Rules) -> DataFrame:
     """Few rows with the same scaling bounds as these whole weeks: each one's extremes, and the cities that occur."""
     sales = rules.columns("sales")
-    ends = (F.struct(F.lit(end.__name__).alias("kind"), *(end(name).alias(name) for name in sales)) for end in (F.min, F.max))
+    ends = (
+        F.struct(F.lit(kind).alias("kind"), *(extreme(name).alias(name) for name in sales))
+        for kind, extreme in (("lowest", F.min), ("highest", F.max))
+    )
     extremes = weeks.groupBy("week_start").agg(F.array(*ends).alias("ends")).selectExpr("week_start", "inline(ends)")
     return extremes.unionByName(weeks.select("city_id").distinct(), allowMissingColumns=True)
 

@@ -113,7 +113,8 @@ def newest_version(folder, model_name="channel_picker"):
 
 
 def serving_version(folder, model_name="channel_picker"):
-    versions = {row["version_no"]: row for row in table_rows(folder, "model_versions") if row["model_name"] == model_name}
+    registry = table_rows(folder, "model_versions")
+    versions = {row["version_no"]: row for row in registry if row["model_name"] == model_name}
     history = sorted(table_rows(folder, "deployments"), key=lambda row: (row["deployed_at"], row["deployment_id"]))
     valid = [row for row in history if row["model_name"] == model_name and row["version_no"] in versions]
     return versions[valid[-1]["version_no"]]

@@ -33,7 +33,8 @@ def test_a_plain_query_is_stored_under_its_name(spark, small_dir, output):
 
 def test_options_reach_the_job(spark, small_dir, output):
     places = ["--input", small_dir, "--output", output]
-    assert cli.main(["train_channel_model", *places, "--rounds", "2", "--max-depth", "1", "--excluded", "city_tier"]) == 0
+    options = ["--rounds", "2", "--max-depth", "1", "--excluded", "city_tier"]
+    assert cli.main(["train_channel_model", *places, *options]) == 0
     assert cli.main(["register_best_run", *places, "--model-name", "trial", "--metric", "accuracy"]) == 0
     tracker = Tracker(spark, output)
     assert dict(latest_run(spark, output).params)["n_estimators"] == "2"

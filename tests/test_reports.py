@@ -45,7 +45,8 @@ def test_affinity_weighs_scaled_share_and_frequency(spark, tmp_path):
     answers = [(1, 1, "E-commerce", 5), (2, 1, "HoReCa", 8), (2, 2, "E-commerce", 1), (3, 1, "HoReCa", 2)]
     columns = "city_id customer_id preferred_channel purchase_frequency price_sensitivity age_group preferred_flavor"
     folder = write_rows(tmp_path, "consumer_behavior", columns, [(*row, "Low", "55+", "Lime") for row in answers])
-    found = dict(channel_affinity(spark, folder).where("channel_key = 'horeca'").select("city_id", "affinity").collect())
+    horeca = channel_affinity(spark, folder).where("channel_key = 'horeca'")
+    found = dict(horeca.select("city_id", "affinity").collect())
     assert found == pytest.approx({1: 0, 2: 0.3 * 0.5 + 0.7, 3: 0.3 + 0.7 * 0.25})
 
 
@@ -73,13 +74,15 @@ def test_restatements_are_the_differences_between_two_full_runs(spark, awkward_d
     folder = copy_tables(awkward_dir, tmp_path)
     for name in ("retail_sales", "consumer_behavior", "competitor_signals", "market_factors"):
         write_table(folder, name, [row for row in table_rows(folder, name) if row["received_at"] < FIRST_PUBLICATION])
-    expected = {(*key, old, labels[key]) for key, old in labels_of(channel_scores(spark, folder)).items() if old != labels[key]}
+    earlier = labels_of(channel_scores(spark, folder))
+    expected = {(*key, old, labels[key]) for key, old in earlier.items() if old != labels[key]}
     assert expected and set(tuples_of(label_restatements(spark, awkward_dir).drop("had_late_sales"))) == expected
 
 
 def test_with_frozen_bounds_a_record_sale_changes_no_other_row(spark, awkward_dir, tmp_path):
     record = {"sale_date": "2024-04-09", "city_id": 99, "channel": "HoReCa", "sales_amount": 10**6}
-    folder = write_table(copy_tables(awkward_dir, tmp_path), "retail_sales", [*table_rows(awkward_dir, "retail_sales"), record])
+    folder = copy_tables(awkward_dir, tmp_path)
+    write_table(folder, "retail_sales", [*table_rows(awkward_dir, "retail_sales"), record])
     before, after = (tuples_of(frozen_bounds_scoring(spark, data_dir)) for data_dir in (awkward_dir, folder))
     assert [row for row in after if row[1] != 99] == before
     assert [row[-1] for row in after if row[1] == 99] == [1]
@@ -94,7 +97,8 @@ def test_input_audits(spark, tmp_path):
     sales = [("2024-01-01", "HoReCa"), ("2024-1-1", "Ho-Re-Ca"), (None, "Kiosk"), (None, None)]
     write_rows(tmp_path, "retail_sales", "sale_date channel", sales)
     write_rows(tmp_path, "cities", "city_id city_tier", [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (2, "b"), (3, "a")])
-    write_rows(tmp_path, "market_factors", "week_start city_id rainfall_mm", [(week(0), 1, math.nan), (week(0), 1, None)])
+    factors = [(week(0), 1, math.nan), (week(0), 1, None)]
+    write_rows(tmp_path, "market_factors", "week_start city_id rainfall_mm", factors)
     write_rows(tmp_path, "consumer_behavior", "preferred_channel", [("E Commerce",), ("E-commerce",)])
     folder = write_table(tmp_path, "competitor_signals", [])
     quality = {row[:2]: row[2:] for row in tuples_of(audits.input_quality_report(spark, folder))}
@@ -123,7 +127,8 @@ def test_reports_on_a_known_series_of_labels(spark, awkward_dir, tmp_path, monke
     monkeypatch.setattr(recommendations, "score_city_weeks", lambda *_: scored)
     folder = write_rows(copy_tables(awkward_dir, tmp_path), "cities", "city_id city_tier", [(1, "Tier 2")])
 
-    assert tuples_of(recommendations.city_best_channel(spark, folder)) == [(1, 5, 2, "HoReCa", 3, 0.6, week(5), "HoReCa")]
+    standing = (1, 5, 2, "HoReCa", 3, 0.6, week(5), "HoReCa")
+    assert tuples_of(recommendations.city_best_channel(spark, folder)) == [standing]
     assert tuples_of(recommendations.channel_streaks(spark, folder).drop("city_id", "last_week")) == [
         (week(0), "HoReCa", 2, "Q_Commerce"),
         (week(2), "Q_Commerce", 1, None),
@@ -135,7 +140,8 @@ def test_reports_on_a_known_series_of_labels(spark, awkward_dir, tmp_path, monke
         ("HoReCa", "Q_Commerce", 1, 1, 0.5),
         ("Q_Commerce", "HoReCa", 1, 1, 1.0),
     ]
-    shares = recommendations.winner_share_by_tier(spark, folder).where("city_tier = 'Tier 2' AND optimal_channel = 'HoReCa'")
+    shares = recommendations.winner_share_by_tier(spark, folder)
+    shares = shares.where("city_tier = 'Tier 2' AND optimal_channel = 'HoReCa'")
     expected = {None: 3 / 5, dt.date(2024, 1, 1): 2 / 3, dt.date(2024, 4, 1): 1 / 2}
     assert dict(shares.select("quarter_start", "win_share").collect()) == expected
     assert tuples_of(recommendations.recommended_vs_top_selling(spark, folder)) == [
@@ -145,7 +151,8 @@ def test_reports_on_a_known_series_of_labels(spark, awkward_dir, tmp_path, monke
 
 
 def test_the_customer_estimate_keeps_its_total_without_input(spark, tmp_path):
-    assert tuples_of(approx_unique_customers(spark, write_table(tmp_path, "consumer_behavior", []))) == [(None, None, 0, 0)]
+    folder = write_table(tmp_path, "consumer_behavior", [])
+    assert tuples_of(approx_unique_customers(spark, folder)) == [(None, None, 0, 0)]
 
 
 def test_drift_of_a_feature_and_of_the_predictions(spark, tmp_path):
@@ -155,7 +162,8 @@ def test_drift_of_a_feature_and_of_the_predictions(spark, tmp_path):
     logged = [(case, 1, dt.datetime(2024, month, 9), label) for case, (month, label) in enumerate(answers)]
     folder = write_rows(tmp_path, "prediction_log", "case_id version_id scored_at predicted_label", logged)
     assert tuples_of(feature_drift(spark, folder).dropna()) == [("rainfall_mm", 4, 2, 0, 1, 2.5, 4.0, 0.5)]
-    assert tuples_of(prediction_drift(spark, folder).select("cases", "shift", "top_label")) == [(2, 0.75, "b"), (4, 0, "a")]
+    months = prediction_drift(spark, folder).select("cases", "shift", "top_label")
+    assert tuples_of(months) == [(2, 0.75, "b"), (4, 0, "a")]
 
 
 def test_reasons_are_the_steps_that_raised_the_chosen_margin(spark, tmp_path):
@@ -163,7 +171,8 @@ def test_reasons_are_the_steps_that_raised_the_chosen_margin(spark, tmp_path):
         branches = {"if_below": below, "if_not_below": not_below, "if_missing": below}
         return {"feature": feature, "threshold": 0.5, "node_value": value} | branches
 
-    nodes = [split("sales_horeca", 1.0, 2, 1), split("rainfall_mm", 2.0, 2, 3), {"node_value": 0.0}, {"node_value": 5.0}]
+    leaves = [{"node_value": 0.0}, {"node_value": 5.0}]
+    nodes = [split("sales_horeca", 1.0, 2, 1), split("rainfall_mm", 2.0, 2, 3), *leaves]
     trees = [{"round_no": 1, "class_label": "HoReCa", "nodes": nodes}]
     version = ("channel_picker", 1, ["sales_horeca", "rainfall_mm"], trees)
     write_rows(tmp_path, "model_versions", "model_name version_no signature trees", [version])

@@ -95,7 +95,8 @@ def test_stored_sales_take_each_row_once_whatever_its_arrival_time(spark, tmp_pa
 
     def sale(units, day, hour=12, city_id=1):
         arrival = dt.datetime(2024, 5, day, hour)
-        return {"sale_date": "2024-05-01", "city_id": city_id, "channel": "HoReCa", "units_sold": units, "received_at": arrival}
+        sold = {"sale_date": "2024-05-01", "city_id": city_id, "channel": "HoReCa", "units_sold": units}
+        return sold | {"received_at": arrival}
 
     def absorbed(folder, rows, part=None):
         sales = read_table(spark, write_table(tmp_path / folder, "retail_sales", rows, part), "retail_sales")
