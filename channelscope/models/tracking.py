@@ -124,19 +124,19 @@ class Tracker:
     def deployments(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.location}/deployments", keys=["model_name"])
 
+    def _deployed_here(self) -> dict[str, int]:
+        return _version_of_each_model(self.deployments.read()) if self.deployments.exists() else {}
+
     def deployed_versions(self) -> dict[str, int]:
         """What serves each model: the version last deployed here, else the last valid one of the input's history."""
-        sources = [self.deployments.read()] if self.deployments.exists() else []
-        if self._has_input("deployments"):
-            history = read_table(self.spark, self.data_dir, "deployments")
-            known = read_table(self.spark, self.data_dir, "model_versions")
-            sources.insert(0, serving_periods(history, known).where("replaced_at IS NULL"))
-        serving = (collect_at_most(rows.select("model_name", "version_no"), MAX_MODELS, "models") for rows in sources)
-        return dict(itertools.chain.from_iterable(serving))
+        if not self._has_input("deployments"):
+            return self._deployed_here()
+        periods = serving_periods(*read_tables(self.spark, self.data_dir, "deployments", "model_versions"))
+        return _version_of_each_model(periods.where("replaced_at IS NULL")) | self._deployed_here()
 
     def deploy(self, versions: Mapping[str, int]) -> None:
         """Make these the serving versions of their models. Rows that would not change are left untouched."""
-        changes = [(*version, utc_now()) for version in sorted(versions.items() - self.deployed_versions().items())]
+        changes = [(*version, utc_now()) for version in sorted(versions.items() - self._deployed_here().items())]
         if changes:
             schema = "model_name string, version_no bigint, deployed_at timestamp_ntz"
             self.deployments.upsert(local_table(self.spark, changes, schema))
@@ -151,6 +151,10 @@ class Tracker:
         return next((row.version_no for row in newest.collect()), None)
 
 
+def _version_of_each_model(serving: DataFrame) -> dict[str, int]:
+    return dict(collect_at_most(serving.select("model_name", "version_no"), MAX_MODELS, "models"))
+
+
 def _next_id(table: DataFrame, name: str) -> int:
     return (table.agg(F.max(name)).first()[0] or 0) + 1
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 import operator
 from collections.abc import Iterable, Iterator
+from pathlib import PurePosixPath
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +91,10 @@ def chunks_of_files(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_B
     """The chunks of the named files and of all files under the named folders, read in Spark's own splits.
 
     Spark's text reader drops a leading byte-order mark, and a last line is given the line feed that it may lack.
+    Names that start with ``_`` or ``.`` are hidden from it: a folder's are passed over, and naming one is an error.
     """
+    if hidden := [path for path in paths if PurePosixPath(path).name.startswith(("_", "."))]:
+        raise InputError(f"cannot read {', '.join(hidden)}: Spark takes such names for hidden")
     try:
         lines = spark.read.text(list(dict.fromkeys(paths)), lineSep="\n", recursiveFileLookup=True)
     except AnalysisException as error:

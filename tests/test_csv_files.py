@@ -71,6 +71,12 @@ def test_a_record_with_more_fields_than_the_header_fails_a_plain_read(spark, tmp
         read_csv_text(spark, f"{tmp_path}/long.csv")
 
 
+def test_naming_a_file_that_spark_would_pass_over_is_an_error(spark, tmp_path):
+    (tmp_path / "_draft.csv").write_text("a\n1\n")
+    with pytest.raises(InputError, match="hidden"):
+        chunks_of_files(spark, f"{tmp_path}/_draft.csv")
+
+
 def test_types_are_inferred_from_all_values(spark):
     rows = [("1", "1", "1"), (None, "2.5", "7d"), ("-2", None, "3")]
     texts = local_table(spark, rows, "`a.b` string, `c d` string, e string")
