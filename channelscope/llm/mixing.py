@@ -4,11 +4,12 @@ Each source gets a budget of words. Whole epochs of it are taken as far as they
 are ordered by a hash, their sizes are summed along that order, and the source is cut where the budget ends.
 
 The hashes are uniform, so equal intervals of them are ranges of equal size. Each range is sorted and summed in
-a task of its own, and only the totals of a source's ranges meet. A large source just has more ranges.
+a task of its own, and only the totals of the ranges are collected. A large source just has more ranges.
 """
 
 from __future__ import annotations
 
+import collections
 import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
@@ -24,6 +25,8 @@ from channelscope.sources.workspace import stage
 
 MAX_SOURCES = 100_000
 MAX_RANGE_ROWS = 1_000_000
+# Enough for some 900 billion documents.
+MAX_RANGES = 1_000_000
 
 Source = str | None
 # The weight of each source, or a function that gives them for the sources found: by code point, null last.
@@ -68,6 +71,16 @@ def _budgets(sized: DataFrame, weights: Weights, share: float, max_epochs: int)
     return local_table(sized.sparkSession, records, schema)
 
 
+def _range_starts(ranged: DataFrame) -> DataFrame:
+    """The words that precede each range in its source. There is about one range for each source or task."""
+    totals = ranged.groupBy("source_no", "range").agg(F.sum("size"))
+    reached, starts = collections.Counter(), []
+    for source_no, number, size in sorted(collect_at_most(totals, MAX_RANGES, "ranges")):
+        starts.append((source_no, number, reached[source_no]))
+        reached[source_no] += size
+    return local_table(ranged.sparkSession, starts, "source_no int, range long, range_start long")
+
+
 def plan_mix(
     docs: DataFrame,
     weights: Weights,
@@ -99,13 +112,10 @@ def plan_mix(
     draw = unit_hash(F.col("row_key"), seed=seed)
     ranged = budgeted.withColumns({"draw": draw, "range": F.floor(draw * F.col("ranges"))})
 
-    totals = ranged.groupBy("source_no", "range").agg(F.sum("size").alias("size"))
-    in_earlier_ranges = F.sum("size").over(Window.partitionBy("source_no").orderBy("range")) - F.col("size")
-    starts = totals.select("source_no", "range", in_earlier_ranges.alias("range_start"))
     in_range = Window.partitionBy("source_no", "range").orderBy("draw", "row_key")
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.col("range_start") + F.sum("size").over(so_far) - F.col("size")
-    summed = ranged.join(starts, ["source_no", "range"]).withColumn("before", before)
+    summed = ranged.join(F.broadcast(_range_starts(ranged)), ["source_no", "range"]).withColumn("before", before)
 
     in_last_epoch = "least(greatest(budget % source_size - before, 0), size)"
     taken = f"if(size = 0, 0, budget DIV source_size * size + {in_last_epoch}) AS taken"
