@@ -39,6 +39,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _text_bytes() -> Column:
+    return F.octet_length(utf8("text")).cast("long")
+
+
 def is_held_out() -> Column:
     """The fifth of the documents that no classifier learns from. A null id is not held out."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLDOUT_FOLDS).eqNullSafe(0)
@@ -46,7 +50,7 @@ def is_held_out() -> Column:
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Put every document into one of the shards, balanced by bytes, with equal texts together."""
-    size = F.octet_length(utf8("text")).cast("long") + 16
+    size = _text_bytes() + 16
     sharded = sharding.assign_shards(_documents(spark, data_dir), shards, F.xxhash64(utf8("text")), size)
     return sharded.select(
         "doc_id",
