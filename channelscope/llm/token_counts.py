@@ -1,31 +1,37 @@
 """Token counts under a unigram vocabulary, with the dynamic programme shared between words through a trie.
 
-The best segmentation of a prefix does not depend on what follows it. So each task inserts the distinct
-pre-tokens it meets into a trie, computes the forward score of a node once when it creates it, and stores the
-token count of each pre-token where it ends. A document's count is then a sum of lookups.
+The best segmentation of a prefix does not depend on what follows it. So a task inserts the distinct pre-tokens
+of a batch into a trie, computes one forward score for each node, and stores the token count of each pre-token
+where it ends. A document's count is the sum of those. The trie is held in arrays and worked a level at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelscope.llm.columns import free_names, utf8
+from channelscope.llm.columns import free_names, text_or_empty
 
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 # How much less likely than the rarest piece a character outside the vocabulary is, as a natural logarithm.
 UNKNOWN_PENALTY = 10.0
-MAX_TRIE_NODES = 750_000
+# Sorted pre-tokens go into tries of this many, which bounds memory and repeats only the prefix where two tries meet.
+PRETOKENS_PER_TRIE = 32_768
 
-# A cost is one integer: the negative log probability in fixed point, above the number of tokens. Adding costs adds
-# both, and the least cost is the likeliest segmentation, with ties to the fewest tokens.
-_SCORE_UNIT = 1 << 24
-_COUNT_BITS = 32
+# A cost is a complex number: the negative log probability in whole units, and the number of tokens. Adding costs adds
+# both exactly, and NumPy's minimum compares them in that order, so ties go to the fewest tokens.
+_UNITS_PER_NAT = 1 << 24
+_CODE_POINT_BITS = 21
+_FIRST_OF_UTF8_LENGTH = (0, 0x80, 0x800, 0x10000)
 
 
 def load_unigram_vocabulary(model_path: str) -> dict[str, float]:
@@ -44,63 +50,97 @@ def load_unigram_vocabulary(model_path: str) -> dict[str, float]:
     return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(ranked, 1)}
 
 
-def _cost(log_probability: float, tokens: int) -> int:
-    return (round(-log_probability * _SCORE_UNIT) << _COUNT_BITS) + tokens
+@dataclass(frozen=True)
+class PieceIndex:
+    """The vocabulary, read from the end of each piece. An ending and the character before it are a key.
 
-
-def piece_costs(vocabulary: Mapping[str, float]) -> tuple[dict[str, int | None], int]:
-    """The cost of each piece, None for the other endings of pieces, and the cost of an unknown character."""
-    endings = dict.fromkeys(piece[start:] for piece in vocabulary for start in range(1, len(piece)))
-    costs = endings | {piece: _cost(score, 1) for piece, score in vocabulary.items()}
-    return costs, _cost(min(vocabulary.values(), default=0.0) - UNKNOWN_PENALTY, 0)
-
-
-class PretokenTrie(dict):
-    """Maps the bytes of a pre-token to its token count, and inserts those it has not seen.
-
-    Nodes are numbers. ``forward`` holds the least cost of each node's prefix, and ``children`` is keyed by a node
-    and the next code point. At ``max_nodes`` the trie starts afresh, which costs time but changes no count.
+    A key's position among the sorted ``keys`` numbers the longer ending, from 1, and gives its cost, which is
+    infinite unless it is a whole piece.
     """
 
-    def __init__(self, costs: Mapping[str, int | None], unknown_cost: int, max_nodes: int = MAX_TRIE_NODES) -> None:
-        self.costs, self.unknown_cost, self.max_nodes = costs, unknown_cost, max_nodes
-        self.children: dict[int, int] = {}
-        self.forward = [0]
-
-    def _forward_cost(self, pretoken: str, path: list[int]) -> int:
-        """The least cost of the first ``len(path)`` characters, given that of each shorter prefix."""
-        end, costs = len(path), self.costs
-        best = path[-1] + self.unknown_cost + len(pretoken[end - 1].encode())
-        for start in range(end - 1, -1, -1):
-            if (piece := pretoken[start:end]) not in costs:
-                break
-            if (cost := costs[piece]) is not None and path[start] + cost < best:
-                best = path[start] + cost
-        return best
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self.forward) >= self.max_nodes:
-            self.clear()
-            self.children, self.forward = {}, [0]
-        pretoken, children, forward = WORD_START + word.decode(errors="replace"), self.children, self.forward
-        node, path = 0, [0]
-        for character in pretoken:
-            node = children.setdefault(node << 21 | ord(character), len(forward))
-            if node == len(forward):
-                forward.append(self._forward_cost(pretoken, path))
-            path.append(forward[node])
-        count = self[word] = path[-1] % (1 << _COUNT_BITS)
-        return count
-
-    def count(self, text: bytes) -> tuple[int, int]:
-        """The number of pre-tokens and of tokens in a text."""
-        words = text.replace(WORD_START.encode(), b" ").split(b" ") if text else []
-        return len(words), sum(map(self.__getitem__, words))
-
-
-def with_token_counts(
-    docs: DataFrame, vocabulary: Mapping[str, float], text_col: str = "text", max_trie_nodes: int = MAX_TRIE_NODES
-) -> DataFrame:
+    keys: np.ndarray
+    costs: np.ndarray
+    unknown_cost: float
+
+    @classmethod
+    def of(cls, vocabulary: Mapping[str, float]) -> PieceIndex:
+        endings = {piece[start:] for piece in vocabulary for start in range(len(piece))}
+        ordered = sorted(endings, key=lambda ending: (len(ending), ending[::-1]))
+        numbers = {ending: number for number, ending in enumerate(["", *ordered])}
+        keys = [numbers[ending[1:]] << _CODE_POINT_BITS | ord(ending[0]) for ending in ordered]
+        costs = np.rint([-vocabulary.get(ending, -math.inf) * _UNITS_PER_NAT for ending in ordered])
+        unknown_cost = round((UNKNOWN_PENALTY - min(vocabulary.values(), default=0.0)) * _UNITS_PER_NAT)
+        return cls(np.array([*keys, np.iinfo(np.int64).max]), costs, unknown_cost)
+
+
+@dataclass(frozen=True)
+class PretokenTrie:
+    """Nodes are numbered level by level from the root, 0. ``terminals`` has the node at which each pre-token ends."""
+
+    parents: np.ndarray
+    characters: np.ndarray
+    level_ends: list[int]
+    terminals: np.ndarray
+
+    @classmethod
+    def of(cls, pretokens: pa.Array) -> PretokenTrie:
+        """Insert sorted pre-tokens, in which those that share a prefix are neighbours."""
+        text = np.frombuffer("".join(pretokens.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.uint32)
+        lengths = pc.utf8_length(pretokens).to_numpy()
+        starts, reached = lengths.cumsum() - lengths, np.zeros(len(lengths), np.int64)
+        levels, level_ends, unfinished = [np.zeros(1, np.int64)], [1], np.flatnonzero(lengths)
+        while len(unfinished):
+            steps = reached[unfinished] << _CODE_POINT_BITS | text[starts[unfinished] + (len(levels) - 1)]
+            is_new = np.concatenate([[True], steps[1:] != steps[:-1]])
+            reached[unfinished] = is_new.cumsum() + (level_ends[-1] - 1)
+            unfinished = unfinished[lengths[unfinished] > len(levels)]
+            levels.append(steps[is_new])
+            level_ends.append(level_ends[-1] + len(levels[-1]))
+        return cls(*np.divmod(np.concatenate(levels), 1 << _CODE_POINT_BITS), level_ends, reached)
+
+    def _last_tokens(self, pieces: PieceIndex) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every token that a prefix can end with: the prefix's node, the node before the token, and its cost."""
+        nodes = np.arange(1, len(self.parents))
+        utf8_lengths = np.searchsorted(_FIRST_OF_UTF8_LENGTH, self.characters[nodes], side="right")
+        yield nodes, self.parents[nodes], pieces.unknown_cost + 1j * utf8_lengths
+        before, endings = nodes, np.zeros_like(nodes)
+        while len(nodes):
+            keys = endings << _CODE_POINT_BITS | self.characters[before]
+            places = np.searchsorted(pieces.keys, keys)
+            found = np.flatnonzero(pieces.keys[places] == keys)
+            nodes, before, endings = nodes[found], self.parents[before[found]], places[found] + 1
+            costs = pieces.costs[endings - 1]
+            whole = np.flatnonzero(costs < math.inf)
+            yield nodes[whole], before[whole], costs[whole] + 1j
+
+    def token_counts(self, pieces: PieceIndex) -> np.ndarray:
+        """The length of each pre-token's likeliest segmentation, from one forward cost for each node."""
+        nodes, before, costs = map(np.concatenate, zip(*self._last_tokens(pieces), strict=True))
+        order = np.argsort(nodes, kind="stable")
+        before, costs = before[order], costs[order]
+        firsts = np.r_[0, np.bincount(nodes, minlength=len(self.parents)).cumsum()]
+        forward = np.zeros(len(self.parents), complex)
+        for start, end in pairwise(self.level_ends):
+            own = slice(firsts[start], firsts[end])
+            forward[start:end] = np.minimum.reduceat(forward[before[own]] + costs[own], firsts[start:end] - own.start)
+        return forward[self.terminals].imag.astype(np.int64)
+
+
+def count_tokens(texts: pa.Array, pieces: PieceIndex, per_trie: int = PRETOKENS_PER_TRIE) -> pa.StructArray:
+    """The number of pre-tokens and of tokens in each text."""
+    words = pc.split_pattern(pc.replace_substring(texts, WORD_START, " "), " ")
+    coded = words.flatten().dictionary_encode()
+    pretokens = pc.binary_join_element_wise(WORD_START, coded.dictionary, "")
+    order, terminal_counts = pc.sort_indices(coded.dictionary).to_numpy(), np.empty(len(pretokens), np.int64)
+    for start in range(0, len(order), per_trie):
+        chosen = order[start : start + per_trie]
+        terminal_counts[chosen] = PretokenTrie.of(pretokens.take(chosen)).token_counts(pieces)
+    offsets, has_text = words.offsets.to_numpy().astype(np.int64), pc.binary_length(texts).to_numpy() > 0
+    tokens = np.add.reduceat(terminal_counts[coded.indices.to_numpy()], offsets[:-1])
+    return pa.StructArray.from_arrays([np.diff(offsets) * has_text, tokens * has_text], ["n_pretokens", "n_tokens"])
+
+
+def with_token_counts(docs: DataFrame, vocabulary: Mapping[str, float], text_col: str = "text") -> DataFrame:
     """Add ``n_pretokens`` and ``n_tokens``, the length of the likeliest segmentation. Nothing is shuffled.
 
     As in SentencePiece, the text gets a leading space, and every space begins a pre-token. A character that the
@@ -109,15 +149,12 @@ def with_token_counts(
     Whole texts are counted, however long they or their words are; a null or empty text has 0 of both. Repeated
     rows each get their counts, and an empty table gives no rows. Input columns of those two names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(piece_costs(vocabulary))
-    names = ["n_pretokens", "n_tokens"]
+    pieces = PieceIndex.of(vocabulary)
 
     @F.arrow_udf("n_pretokens long, n_tokens long")
-    def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie = PretokenTrie(*shared.value, max_trie_nodes)
-        for texts in batches:
-            yield pa.array([trie.count(text.as_py()) for text in texts], pa.struct(dict.fromkeys(names, pa.int64())))
+    def token_counts(texts: pa.Array) -> pa.Array:
+        return count_tokens(texts, pieces)
 
     (counts,) = free_names(docs, "counts")
-    counted = docs.withColumn(counts, count_tokens(utf8(text_col)))
-    return counted.withColumns({name: F.col(counts)[name] for name in names}).drop(counts)
+    counted = docs.withColumn(counts, token_counts(F.make_valid_utf8(text_or_empty(text_col))))
+    return counted.withColumns({name: F.col(counts)[name] for name in ("n_pretokens", "n_tokens")}).drop(counts)
