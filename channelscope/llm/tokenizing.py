@@ -109,9 +109,10 @@ class Encoding:
 
         @F.arrow_udf("binary")
         def token_ids(texts: pa.Array) -> pa.Array:
-            if self.word_level:
-                return _WordEncoder(shared.value, ends_word)(texts)
-            return _encode_each(shared.value, texts)
+            ids = _WordEncoder(shared.value, ends_word)(texts) if self.word_level else _encode_each(shared.value, texts)
+            # Workers are reused, and would otherwise hold on to the working memory of their largest batch.
+            pa.default_memory_pool().release_unused()
+            return ids
 
         return token_ids(F.make_valid_utf8(text_or_empty(text_col)))
 
