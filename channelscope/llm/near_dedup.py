@@ -1,10 +1,13 @@
 """Near-duplicate classes from banded MinHash candidates, screened by odd sketches and confirmed on full sets.
 
 Documents with the same shingle set become one *node*. Nodes that share a band are in one *bucket*, and every pair
-in a bucket ends up either examined or known to be in the same class. Yet a bucket's pairs are never listed:
+in a bucket ends up examined, ruled out by a bound, or in the same class. Yet a bucket's pairs are never listed:
 
 1. Each member is paired with the bucket's first node. That is linear, and merges a group of near copies.
-2. Buckets that still hold several classes are cut into blocks, and pairs of blocks are searched for members of
+2. A bucket with many members outside its largest class is a *crowd*, as texts around one template form. A member
+   leaves if too few of its shingles occur in other classes for any link, and the rest are paired with the member
+   that has the least text of its own. That is linear too, and loses no link.
+3. Buckets that still hold several classes are cut into blocks, and pairs of blocks are searched for members of
    different classes with close sketches. Blocks of a bucket's largest class never face each other. A task confirms
    the members found in its two blocks, and returns only as many links as it needs to connect them.
 """
@@ -26,6 +29,8 @@ from channelscope.sources.workspace import stage, stage_result
 # A block holds about this many shingles, with each member counting for MEMBER_WEIGHT more than it has.
 BLOCK_WEIGHT = 1 << 19
 MEMBER_WEIGHT = 1 << 10
+# Beyond this many members outside a bucket's largest class, their shingles are counted before any blocks are searched.
+CROWD_SIZE = 2_048
 # Keys of 24 bytes each, by which the texts of the candidates are picked from the corpus.
 MAX_BROADCAST_KEYS = 500_000
 
@@ -74,6 +79,39 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _crowds(members: DataFrame, components: DataFrame, crowd_size: int) -> DataFrame:
+    """The buckets that have more than ``crowd_size`` members outside their largest class."""
+    labelled = _with_component(members.where(F.col("bucket_size") > crowd_size), components)
+    classes = labelled.groupBy("bucket", "component").count()
+    buckets = classes.groupBy("bucket").agg((F.sum("count") - F.max("count")).alias("outsiders"))
+    return buckets.where(F.col("outsiders") > crowd_size).select("bucket")
+
+
+def _common_shingle_counts(labelled: DataFrame) -> DataFrame:
+    """For the nodes that have any, how many shingles are ``common`` to several classes, and how many their ``own``."""
+    held = labelled.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("is_common"))
+    common = stage(holders.where("is_common").select("shingle"))
+    counts = held.join(common, "shingle").groupBy("node", "n_shingles").agg(F.count("*").alias("common"))
+    return counts.selectExpr("node", "common", "n_shingles - common AS own")
+
+
+def _contenders(crowded: DataFrame, profiles: DataFrame, components: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members of crowds that could be linked with another class, led by the one with the fewest own shingles.
+
+    A pair from two classes shares at most the common shingles of one end, and its union holds all of that end's
+    shingles and the other's own. So no partner can do better than one with as few own shingles as the leader.
+    """
+    common, own = F.col("common"), F.col("own")
+    counts = _common_shingle_counts(_with_component(profiles.join(crowded, "node", "semi"), components))
+    hopeful = counts.where(resemblance.is_link(common, 2 * common + own))
+    placed = stage(crowded.drop("leader").join(hopeful, "node"))
+    leaders = stage(placed.groupBy("bucket").agg(F.min(F.struct("own", "node")).alias("best")))
+    could_link = resemblance.is_link(common, 2 * common + own + F.col("best.own"))
+    contenders = placed.join(leaders, "bucket").where(could_link)
+    return contenders.withColumn("leader", F.col("best.node")).select(crowded.columns)
+
+
 def _facing_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     """Put the members of each mixed bucket in a ``block``, and repeat them for every block they are ``facing``."""
     classes = members.groupBy("bucket", "component").agg(F.sum(F.col("n_shingles") + MEMBER_WEIGHT).alias("weight"))
@@ -129,8 +167,8 @@ def _remaining_links(
     members: DataFrame, profiles: DataFrame, components: DataFrame, resemblance: Resemblance, block_weight: int
 ) -> DataFrame:
     # The only pair of a bucket of two has been examined already.
-    crowded = members.where("bucket_size > 2").select("bucket", "node")
-    labelled = stage(crowded.join(_with_component(profiles.drop("shingles"), components), "node"))
+    unsettled = members.where("bucket_size > 2").select("bucket", "node")
+    labelled = stage(unsettled.join(_with_component(profiles.drop("shingles"), components), "node"))
     suspects = _suspects(_facing_blocks(labelled, block_weight), resemblance)
     tile = F.expr("struct(bucket, least(block, facing) AS first, greatest(block, facing) AS second)")
     loaded = suspects.join(profiles.select("node", "shingles"), "node").withColumn("tile", F.xxhash64(tile))
@@ -139,7 +177,7 @@ def _remaining_links(
     return tiles.applyInArrow(lambda rows: _spanning_links(rows, resemblance), "a long, b long")
 
 
-def _classes(texts: DataFrame, resemblance: Resemblance, block_weight: int) -> DataFrame:
+def _classes(texts: DataFrame, resemblance: Resemblance, block_weight: int, crowd_size: int) -> DataFrame:
     # Documents sort by id, null last. The number only names a row of the stored table and decides nothing.
     document = F.expr("struct(id IS NULL AS no_id, id, row_key, monotonically_increasing_id() AS number)")
     summarised = texts.select(document.alias("document"), resemblance.summary(F.col("text")).alias("summary"))
@@ -149,6 +187,12 @@ def _classes(texts: DataFrame, resemblance: Resemblance, block_weight: int) -> D
     profiles = stage(_profiles(texts, nodes, members, resemblance))
 
     components = connected_components(_links_to_leaders(members, profiles, resemblance))
+    crowds = stage(_crowds(members, components, crowd_size))
+    if not crowds.isEmpty():
+        contenders = stage(_contenders(members.join(crowds, "bucket", "semi"), profiles, components, resemblance))
+        members = members.join(crowds, "bucket", "anti").unionByName(contenders)
+        if not contenders.isEmpty():
+            components = connected_components(_links_to_leaders(contenders, profiles, resemblance).union(components))
     remaining = stage(_remaining_links(members, profiles, components, resemblance, block_weight))
     if not remaining.isEmpty():
         components = connected_components(remaining.union(components))
@@ -171,12 +215,13 @@ def find_near_copies(
     text_col: str = "text",
     resemblance: Resemblance = Resemblance(),
     block_weight: int = BLOCK_WEIGHT,
+    crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """One row per document: ``id``, ``n_shingles``, ``component_id``, ``kept`` and ``row_key``.
 
     Two documents are linked if the Jaccard similarity of their whole shingle sets reaches the threshold. A class
     is all that links connect. It is named by its smallest id, and that row is kept. ``block_weight`` bounds the
-    memory of a task and does not change the result.
+    memory of a task, and ``crowd_size`` says which buckets are thinned out first; neither changes the result.
 
     A text that is null or has no word has no shingles and is linked with nothing. A null id loses to any other.
     Exactly one row of a class is kept, even where rows repeat id and text; a shared id alone links nothing.
@@ -184,7 +229,7 @@ def find_near_copies(
     """
     keys = column(id_col).alias("id"), row_key(id_col, text_col).alias("row_key")
     texts = docs.select(*keys, utf8(text_col).alias("text"))
-    return stage_result(docs.sparkSession, lambda: _classes(texts, resemblance, block_weight))
+    return stage_result(docs.sparkSession, lambda: _classes(texts, resemblance, block_weight, crowd_size))
 
 
 def drop_near_copies(
