@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from channelscope.llm.columns import unit_hash
 from channelscope.operators.sizing import collect_at_most, local_table
+from channelscope.sources.workspace import stage
 
 # Standard deviations by which the first, approximate draw exceeds the quota, so that it does not fall short.
 _OVERDRAW = 6
@@ -17,14 +18,17 @@ _OVERDRAW = 6
 def balanced_sample(rows: DataFrame, key: Column, stratum: str, max_rows: int, seed: int) -> DataFrame:
     """At most ``max_rows`` rows, an equal quota from each non-null stratum, numbered in ``draw`` from 1.
 
-    The rows with the lowest hash of their key are taken, so the sample does not depend on partitioning.
-    All others are filtered out before the shuffle.
+    The keys with the lowest hash are taken, so the sample does not depend on partitioning. Rows of a stratum that
+    share a key count once, so a large group of copies cannot use up a quota. Only the drawn rows are shuffled whole.
     """
-    counts = rows.where(F.col(stratum).isNotNull()).groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
+    hashed = rows.where(F.col(stratum).isNotNull()).withColumn("chance", unit_hash(key, seed=seed))
+    chances = stage(hashed.select(stratum, "chance").distinct())
+    counts = chances.groupBy(stratum).agg(F.count("*").alias("stratum_keys"))
     strata = collect_at_most(counts, max_rows, f"values of {stratum} for a sample of that many rows")
     quota = max_rows // max(len(strata), 1)
-    chance = unit_hash(key, seed=seed)
-    sized = rows.join(F.broadcast(local_table(rows.sparkSession, strata, counts.schema)), stratum)
-    drawn = sized.where(chance * F.col("stratum_rows") < quota + _OVERDRAW * (math.sqrt(quota) + _OVERDRAW))
-    numbered = drawn.withColumn("draw", F.row_number().over(Window.partitionBy(stratum).orderBy(chance)))
-    return numbered.where(F.col("draw") <= quota).drop("stratum_rows")
+    sized = chances.join(F.broadcast(local_table(rows.sparkSession, strata, counts.schema)), stratum)
+    lowest = sized.where(F.col("chance") * F.col("stratum_keys") < quota + _OVERDRAW * (math.sqrt(quota) + _OVERDRAW))
+    draw = F.row_number().over(Window.partitionBy(stratum).orderBy("chance"))
+    drawn = lowest.select(stratum, "chance", draw.alias("draw")).where(F.col("draw") <= quota)
+    found = hashed.join(F.broadcast(drawn), [stratum, "chance"])
+    return found.dropDuplicates([stratum, "draw"]).drop("chance")
