@@ -24,6 +24,7 @@ from channelscope.llm.components import connected_components
 from channelscope.llm.groups import attach_decisions, with_group_aggregates
 from channelscope.llm.odd_sketch import Resemblance
 from channelscope.operators.sizing import broadcast_if_few, full_width
+from channelscope.session import single_use_shuffles
 from channelscope.sources.workspace import stage, stage_result
 
 # A block holds about this many shingles, with each member counting for MEMBER_WEIGHT more than it has.
@@ -229,7 +230,8 @@ def find_near_copies(
     """
     keys = column(id_col).alias("id"), row_key(id_col, text_col).alias("row_key")
     texts = docs.select(*keys, utf8(text_col).alias("text"))
-    return stage_result(docs.sparkSession, lambda: _classes(texts, resemblance, block_weight, crowd_size))
+    with single_use_shuffles(docs.sparkSession):
+        return stage_result(docs.sparkSession, lambda: _classes(texts, resemblance, block_weight, crowd_size))
 
 
 def drop_near_copies(
