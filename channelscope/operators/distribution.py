@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from channelscope.functions.parsing import nan_to_null
 from channelscope.functions.quoting import identifier, literal
-from channelscope.operators.joins import crowded_keys
+from channelscope.operators.joins import key_sizes
+from channelscope.operators.sizing import broadcast_if_small
 from channelscope.sources.workspace import stage
 
 MAX_VALUES_IN_MEMORY = 50_000
@@ -78,11 +79,13 @@ def exact_quantiles(
     fractions: Mapping[str, float],
     keys: Sequence[str] = (),
     max_in_memory: int = MAX_VALUES_IN_MEMORY,
+    group_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group, with a column per named fraction, interpolated linearly between neighbours.
 
     The groups are counted first. Those proved small take Spark's ``percentile``, which needs a single
-    shuffle, and the others are sorted range by range.
+    shuffle, and the others are sorted range by range. ``group_sizes``, a stored table with every group's
+    keys and the ``count`` of its rows, saves the scan that counts them.
 
     Null and NaN are skipped. Groups without a value or with a null key give no row; with no keys
     there is always one row.
@@ -91,8 +94,10 @@ def exact_quantiles(
     if not keys:
         method = _quantiles_in_memory if values.count() <= max_in_memory else _quantiles_by_range
         return method(values, keys, fractions)
-    large = crowded_keys(values, keys, max_in_memory)
-    if large is None:
+    sizes = stage(key_sizes(values, keys)) if group_sizes is None else group_sizes
+    large = sizes.where(F.col("count") > max_in_memory).select(*keys)
+    if large.isEmpty():
         return _quantiles_in_memory(values, keys, fractions)
+    large = broadcast_if_small(large)
     of_small = _quantiles_in_memory(values.join(large, list(keys), "anti"), keys, fractions)
     return of_small.union(_quantiles_by_range(values.join(large, list(keys), "semi"), keys, fractions))

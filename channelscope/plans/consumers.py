@@ -59,7 +59,10 @@ def profile_columns(rules: Rules = DEFAULT_RULES) -> list[str]:
 
 
 def profile_cities(consumers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every profile column except the median income, from a single aggregate."""
+    """Every profile column except the median income, from a single aggregate.
+
+    All cities are listed, with the number of their ``consumer_rows``; ``is_profiled`` marks those that have a profile.
+    """
     counts = (
         located(consumers)
         .groupBy("city_id")
@@ -71,21 +74,26 @@ def profile_cities(consumers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
             tally("customer_id", "high_price_share", price_sensitivity=HIGH_PRICE_SENSITIVITY),
             *tallies_by("customer_id", "age_group", AGE_GROUPS.values(), AGE_GROUPS),
             all_answered(PROFILE_QUESTIONS).alias("is_profiled"),
+            F.count("*").alias("consumer_rows"),
         )
     )
     shares = {name: ratio(name, "unique_customers") for name in ("high_price_share", *AGE_GROUPS)}
-    return counts.where("is_profiled").drop("is_profiled").withColumns(shares)
+    return counts.withColumns(shares)
 
 
-def median_incomes(consumers: DataFrame) -> DataFrame:
-    """The exact median income of each city that has one."""
-    return exact_quantiles(consumers, "income_level", {"median_income": 0.5}, ["city_id"])
+def median_incomes(consumers: DataFrame, cities: DataFrame) -> DataFrame:
+    """The exact median income of each city that has one. ``cities`` is the stored result of ``profile_cities``."""
+    sizes = cities.selectExpr("city_id", "consumer_rows AS count")
+    return exact_quantiles(consumers, "income_level", {"median_income": 0.5}, ["city_id"], group_sizes=sizes)
 
 
-def with_affinity(profiles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``affinity_<channel>`` and its parts, each scaled per channel over all profiled cities."""
+def with_affinity(cities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The profiles in a stored result of ``profile_cities``, with ``affinity_<channel>`` and its parts.
+
+    Each part is scaled per channel over all profiled cities.
+    """
     shares = {f"share_{key}": ratio(f"customers_{key}", "unique_customers") for key in rules.keys}
-    profiles = stage(profiles).withColumns(shares)
+    profiles = cities.where("is_profiled").withColumns(shares)
     bounds = fit_bounds(profiles, [*shares, *rules.columns("frequency")])
     weights = rules.weights
     affinities = {
@@ -113,13 +121,14 @@ def crosstab_answers(consumers: DataFrame, question: str, always: Sequence[str]
 def consumer_profile(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One profile per city: customers, channel preference, purchase frequency, price sensitivity, income and ages."""
     consumers = read_table(spark, data_dir, "consumer_behavior")
-    profiles = left_join(profile_cities(consumers, rules), median_incomes(consumers), ["city_id"])
+    cities = stage(profile_cities(consumers, rules))
+    profiles = left_join(cities.where("is_profiled"), median_incomes(consumers, cities), ["city_id"])
     return profiles.select("city_id", *profile_columns(rules))
 
 
 def channel_affinity(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How strongly each profiled city leans to each channel, from 0 to 1, by customer share and purchase frequency."""
-    profiles = with_affinity(profile_cities(read_table(spark, data_dir, "consumer_behavior"), rules), rules)
+    profiles = with_affinity(stage(profile_cities(read_table(spark, data_dir, "consumer_behavior"), rules)), rules)
     measures = {
         "customer_share": rules.columns("share"),
         "frequency": rules.columns("frequency"),

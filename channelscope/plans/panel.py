@@ -56,6 +56,27 @@ def clean_factors(market_factors: DataFrame) -> DataFrame:
     )
 
 
+def _city_profiles(consumers: DataFrame, rules: Rules, with_medians: bool) -> DataFrame:
+    """The consumer columns of the panel, in which frequencies are scaled."""
+    cities = stage(profile_cities(consumers, rules))
+    profiles, medians = concurrently(
+        consumers.sparkSession,
+        lambda: with_affinity(cities, rules),
+        lambda: stage(median_incomes(consumers, cities)) if with_medians else None,
+    )
+    profiles = profiles.selectExpr(
+        "city_id",
+        "unique_customers",
+        *rules.columns("customers"),
+        *(f"scaled_{name} AS {name}" for name in rules.columns("frequency")),
+        "total_frequency",
+        "high_price_share",
+        *AGE_GROUPS,
+        *rules.columns("affinity"),
+    )
+    return left_join(profiles, medians, ["city_id"]) if with_medians else profiles
+
+
 @dataclass(frozen=True)
 class Market:
     """What scoring needs besides sales, computed once: income brackets, consumer profiles and competitor impacts."""
@@ -66,24 +87,14 @@ class Market:
     rules: Rules
 
     @classmethod
-    def prepare(cls, inputs: RawInputs, rules: Rules = DEFAULT_RULES) -> Market:
+    def prepare(cls, inputs: RawInputs, rules: Rules = DEFAULT_RULES, with_medians: bool = False) -> Market:
         on_monday = "weekday(week_start) = 0"
         brackets, profiles, impacts = concurrently(
             inputs.spark,
             lambda: bracket_cities(inputs.cities).select("city_id", *CITY_COLUMNS),
-            lambda: with_affinity(profile_cities(inputs.consumer_behavior, rules), rules),
+            lambda: _city_profiles(inputs.consumer_behavior, rules, with_medians),
             lambda: broadcast_if_small(pivot_brand_impacts(inputs.competitor_signals, rules).where(on_monday)),
         )
-        profiles = profiles.selectExpr(
-            "city_id",
-            "unique_customers",
-            *rules.columns("customers"),
-            *(f"scaled_{name} AS {name}" for name in rules.columns("frequency")),
-            "total_frequency",
-            "high_price_share",
-            *AGE_GROUPS,
-            *rules.columns("affinity"),
-        )
         return cls(brackets, profiles, impacts, rules)
 
     def attach_once(self, weekly_sales: DataFrame) -> DataFrame:
@@ -137,16 +148,14 @@ def build_panel(inputs: RawInputs, rules: Rules = DEFAULT_RULES, scoring_only: b
     if rules.unique_keys:
         require_unique_keys(inputs.cities, ["city_id"], "cities")
         require_unique_keys(inputs.market_factors, CITY_WEEK, "market_factors")
-    weekly_sales, market, cities, factors, medians = concurrently(
+    weekly_sales, market, cities, factors = concurrently(
         inputs.spark,
         lambda: stage(pivot_weekly_sales(inputs.retail_sales, rules)),
-        lambda: Market.prepare(inputs, rules),
+        lambda: Market.prepare(inputs, rules, with_medians=not scoring_only),
         lambda: Lookup.prepare(inputs.cities, ["city_id"]),
         lambda: Lookup.prepare(_factor_rows(inputs.market_factors, scoring_only), CITY_WEEK),
-        lambda: None if scoring_only else stage(median_incomes(inputs.consumer_behavior)),
     )
-    profiles = market.profiles if scoring_only else left_join(market.profiles, medians, ["city_id"])
-    rows = left_join(weekly_sales, profiles, ["city_id"])
+    rows = left_join(weekly_sales, market.profiles, ["city_id"])
     rows = replace(cities, rows=market.cities).attach_to(rows)
     rows = left_join(factors.attach_to(rows), market.impacts, ["week_start"])
     columns = [name for name in panel_columns(factors.rows, rules) if name in rows.columns]
