@@ -44,9 +44,10 @@ def quantize(vector: Column, scale: float) -> Column:
 
 
 def _usable_vectors(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """The complete rows, stored with a ``row_no`` that tells them apart even where an id repeats."""
     rows = frame.select(column(id_col).cast("long").alias("id"), column(vector_col).cast("array<long>").alias("vector"))
     complete = rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return stage(complete.groupBy("id").agg(F.max("vector").alias("vector")))
+    return stage(complete.withColumn("row_no", F.monotonically_increasing_id()))
 
 
 def _count_and_longest(vectors: DataFrame) -> tuple[int, float]:
@@ -55,8 +56,8 @@ def _count_and_longest(vectors: DataFrame) -> tuple[int, float]:
 
 
 def _blocks(vectors: DataFrame, side: str, blocks: int, other_side: str, other_blocks: int) -> DataFrame:
-    """One side's blocks, each once for every block of the other side."""
-    block = hash_bucket(F.col("id"), blocks).alias(f"{side}_block")
+    """One side's blocks, each in the order of its ids and once for every block of the other side."""
+    block = hash_bucket(F.col("row_no"), blocks).alias(f"{side}_block")
     packed = vectors.groupBy(block).agg(F.sort_array(F.collect_list(F.struct(*vectors.columns))).alias(side))
     partners = F.explode(F.expr(f"sequence(0L, {other_blocks - 1}L)"))
     tasks = max(full_width(vectors.sparkSession), blocks * other_blocks // TILES_PER_TASK)
@@ -85,7 +86,7 @@ class _Scorer:
     skip_own_id: bool
 
     def _excesses(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Query ids, their ``low``, candidate ids in order, and by how much each score exceeds ``low``."""
+        """Query numbers, their ``low``, candidate ids in order, and by how much each score exceeds ``low``."""
         # The fastest type in which every partial sum is still an exact integer.
         exact = np.float32 if self.score_bound < 1 << 24 else np.float64 if self.score_bound < 1 << 53 else np.int64
         for batch in tiles:
@@ -93,40 +94,40 @@ class _Scorer:
                 queries, candidates = (block.values for block in tile)
                 left, right = (_matrix(side.field("vector"), exact) for side in (queries, candidates))
                 width = min(left.shape[1], right.shape[1])
-                query_ids, low = queries.field("id").to_numpy(), queries.field("low").to_numpy()
+                query_ids, numbers, low = (queries.field(name).to_numpy() for name in ("id", "row_no", "low"))
                 candidate_ids = candidates.field("id").to_numpy()
                 for start in range(0, len(left), QUERIES_PER_PRODUCT):
                     part = slice(start, start + QUERIES_PER_PRODUCT)
                     excess = (left[part, :width] @ right[:, :width].T).astype(np.int64) - low[part, None]
                     if self.skip_own_id:
                         excess[query_ids[part, None] == candidate_ids] = -1
-                    yield query_ids[part], low[part], candidate_ids, excess
+                    yield numbers[part], low[part], candidate_ids, excess
 
     def histograms(self, tiles: Iterator[pa.RecordBatch], bins: int, shift: int) -> Iterator[pa.RecordBatch]:
         """Count the scores from ``low`` up into bins of width ``2 ** shift``; the last bin has no upper end."""
-        for query_ids, low, _, excess in self._excesses(tiles):
+        for numbers, low, _, excess in self._excesses(tiles):
             cells = np.clip(excess >> shift, -1, bins - 1) + (np.arange(len(low)) * (bins + 1) + 1)[:, None]
             counts = np.bincount(cells.ravel(), minlength=len(low) * (bins + 1)).reshape(len(low), -1)[:, 1:]
             # A bin with k scores above it in this tile alone cannot hold the kth of all.
             above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
             rows, places = np.nonzero((counts > 0) & (above < self.k))
             edges = low[rows] + (places << shift)
-            yield pa.record_batch({"id": query_ids[rows], "low": edges, "n": counts[rows, places]})
+            yield pa.record_batch({"row_no": numbers[rows], "low": edges, "n": counts[rows, places]})
 
     def finalists(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """With ``low`` the kth score itself: all that beat it, and of each tile's ties the k smallest ids."""
-        for query_ids, low, candidate_ids, excess in self._excesses(tiles):
+        for numbers, low, candidate_ids, excess in self._excesses(tiles):
             tied = excess == 0
             rows, places = np.nonzero((excess > 0) | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= self.k)))
             scores = low[rows] + excess[rows, places]
-            yield pa.record_batch({"query_id": query_ids[rows], "candidate_id": candidate_ids[places], "score": scores})
+            yield pa.record_batch({"row_no": numbers[rows], "candidate_id": candidate_ids[places], "score": scores})
 
 
 def _bins_of_kth(histograms: DataFrame, k: int) -> DataFrame:
     """For each query, the lower edge of the lowest bin that has fewer than k scores above it."""
-    totals = histograms.groupBy("id", "low").agg(F.sum("n").alias("n"))
-    above = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("low"))) - F.col("n")
-    return totals.withColumn("above", above).where(F.col("above") < k).groupBy("id").agg(F.min("low").alias("low"))
+    totals = histograms.groupBy("row_no", "low").agg(F.sum("n").alias("n"))
+    above = F.sum("n").over(Window.partitionBy("row_no").orderBy(F.desc("low"))) - F.col("n")
+    return totals.withColumn("above", above).where(F.col("above") < k).groupBy("row_no").agg(F.min("low").alias("low"))
 
 
 def top_inner_products(
@@ -143,9 +144,10 @@ def top_inner_products(
     Ids and components are integers; ``quantize`` makes such vectors. Ties go to the smaller id, however many
     there are. A query with fewer than k candidates gets them all, and if either table is empty there are no rows.
 
-    Rows with a null id, vector or component take no part. Of rows that share an id, only the greatest vector
-    does. Short and empty vectors count as padded with zeros, and other columns are ignored. Vectors so long
-    that a score could leave 62 bits raise ``InputError``.
+    Rows with a null id, vector or component take no part. Rows that share an id all do: each is a candidate, and
+    each query gets ranks of its own. ``skip_own_id`` leaves out every candidate with the query's id. Short and empty
+    vectors count as padded with zeros, and other columns are ignored. Vectors so long that a score could leave
+    62 bits raise ``InputError``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -167,9 +169,10 @@ def top_inner_products(
     while unknown_bits:
         unknown_bits = max(unknown_bits - layout.bin_bits, 0)
         count = functools.partial(scorer.histograms, bins=1 << layout.bin_bits, shift=unknown_bits)
-        histograms = tiles(bounded).mapInArrow(count, "id long, low long, n long")
-        bounded = queries.join(stage(_bins_of_kth(histograms, k)), "id")
+        histograms = tiles(bounded).mapInArrow(count, "row_no long, low long, n long")
+        bounded = queries.join(stage(_bins_of_kth(histograms, k)), "row_no")
 
-    finalists = tiles(bounded).mapInArrow(scorer.finalists, "query_id long, candidate_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "candidate_id"))
-    return finalists.select("query_id", rank.alias("rank"), "candidate_id", "score").where(F.col("rank") <= k)
+    finalists = tiles(bounded).mapInArrow(scorer.finalists, "row_no long, candidate_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("row_no").orderBy(F.desc("score"), "candidate_id"))
+    best = finalists.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.join(queries, "row_no").selectExpr("id AS query_id", "rank", "candidate_id", "score")
