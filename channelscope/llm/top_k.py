@@ -27,6 +27,7 @@ QUERIES_PER_PRODUCT = 128
 TILES_PER_TASK = 32
 # Scores must stay below this in magnitude, so that the difference of any two fits 64 bits.
 MAX_SCORE = 1 << 62
+_INTEGER_LIMITS = {"byte": 1 << 7, "short": 1 << 15, "int": 1 << 31, "long": 1 << 63}
 
 
 @dataclass(frozen=True)
@@ -50,9 +51,16 @@ def _usable_vectors(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame
     return stage(complete.withColumn("row_no", F.monotonically_increasing_id()))
 
 
-def _count_and_longest(vectors: DataFrame) -> tuple[int, float]:
-    norm = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
-    return tuple(vectors.agg(F.count("*"), F.coalesce(F.max(norm), F.lit(0.0))).first())
+def _narrowed(vectors: DataFrame) -> tuple[DataFrame, int, float]:
+    """The vectors in the smallest integer type that holds every component, their number, and their greatest norm."""
+    rows, norm, least, most = vectors.selectExpr(
+        "count(*)",
+        "coalesce(max(sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))), 0)",
+        "coalesce(min(array_min(vector)), 0)",
+        "coalesce(max(array_max(vector)), 0)",
+    ).first()
+    component = next(name for name, limit in _INTEGER_LIMITS.items() if -limit <= least and most < limit)
+    return vectors.withColumn("vector", F.col("vector").cast(f"array<{component}>")), rows, norm
 
 
 def _blocks(vectors: DataFrame, side: str, blocks: int, other_side: str, other_blocks: int) -> DataFrame:
@@ -151,8 +159,8 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = (_usable_vectors(frame, id_col, vector_col) for frame in (queries, candidates))
-    (query_rows, query_norm), (candidate_rows, candidate_norm) = map(_count_and_longest, (queries, candidates))
+    queries, query_rows, query_norm = _narrowed(_usable_vectors(queries, id_col, vector_col))
+    candidates, candidate_rows, candidate_norm = _narrowed(_usable_vectors(candidates, id_col, vector_col))
     # No inner product exceeds the product of the norms; the margin covers their rounding.
     bound = math.ceil(query_norm * candidate_norm * (1 + 1e-9)) + 1
     if bound >= MAX_SCORE:
