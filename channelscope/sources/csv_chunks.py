@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from channelscope.errors import InputError
 from channelscope.operators.sizing import local_table
+from channelscope.session import session_setting
 from channelscope.sources import filesystem
 from channelscope.sources.workspace import stage
 
 CHUNK_BYTES = 256 << 10
+# A Python worker holds several copies of the batch of blocks that it is cutting.
+BATCH_BYTES = 1 << 20
 
 
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, bytes]]:
@@ -75,7 +78,8 @@ def chunks_of_blocks(blocks: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataF
     content = "coalesce(block_bytes, X'') AS content"
     pieces = blocks.selectExpr("file_path", "0L AS run", "block_no AS position", content)
     ordered = pieces.repartitionByRange("file_path", "position").sortWithinPartitions("file_path", "position")
-    parts = stage(_recut(ordered, chunk_bytes))
+    with session_setting(blocks.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        parts = stage(_recut(ordered, chunk_bytes))
     earlier = Window.partitionBy("file_path").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     in_order = "sort_array(collect_list(struct(place, content))).content"
     seams = (
