@@ -79,7 +79,7 @@ def chunks_of_blocks(blocks: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataF
     pieces = blocks.selectExpr("file_path", "0L AS run", "block_no AS position", content)
     ordered = pieces.repartitionByRange("file_path", "position").sortWithinPartitions("file_path", "position")
     with session_setting(blocks.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
-        parts = stage(_recut(ordered, chunk_bytes))
+        parts = stage(_recut(ordered, chunk_bytes), mostly_text=True)
     earlier = Window.partitionBy("file_path").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     in_order = "sort_array(collect_list(struct(place, content))).content"
     seams = (
@@ -113,4 +113,4 @@ def chunks_of_files(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_B
     chunks = _recut(pieces, chunk_bytes).where("kind != 'tail'").drop("kind").withColumn("file_path", plain_path)
     # Spark lists files of no bytes but gives no row for them.
     listed = ((filesystem.from_uri(uri), (-1, 0), b"") for uri in lines.inputFiles())
-    return stage(chunks.union(local_table(spark, listed, chunks.schema)))
+    return stage(chunks.union(local_table(spark, listed, chunks.schema)), mostly_text=True)

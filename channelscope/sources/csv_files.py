@@ -19,13 +19,15 @@ from channelscope.functions.csv_text import CLOSED_QUOTES_PATTERN, RECORD_PATTER
 from channelscope.functions.parsing import ISO_DATE, parse_as, parse_date, parse_integer, parse_number
 from channelscope.functions.quoting import identifier, literal
 from channelscope.operators.joins import left_join
-from channelscope.operators.sizing import broadcast_if_small
+from channelscope.operators.sizing import broadcast_if_few, broadcast_if_small
 from channelscope.session import concurrently
 from channelscope.sources.csv_chunks import chunks_of_files
 from channelscope.sources.schemas import CSV_DATASETS, CsvDataset
 from channelscope.sources.uploads import LOADED, NO_HEADER, OPEN_QUOTE, SURPLUS_FIELDS, decoded, named_fields
 from channelscope.sources.workspace import stage
 
+# The states of this many chunks, about 25 GB of text, are sent to the text so that it need not be shuffled.
+MAX_BROADCAST_CHUNKS = 100_000
 _DATE_COLUMNS = ("sale_date", "week_start")
 
 
@@ -131,7 +133,7 @@ class CsvFiles:
     def parse(cls, chunks: DataFrame) -> CsvFiles:
         texts = _with_text(chunks)
         states = stage(_chunk_states(texts))
-        records = stage(_records(texts, states))
+        records = stage(_records(texts, broadcast_if_few(states, MAX_BROADCAST_CHUNKS)), mostly_text=True)
         return cls(stage(_report(states, records)), records.where("record_no > 0"))
 
     def only(self, condition: Column) -> CsvFiles:

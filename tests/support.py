@@ -4,6 +4,7 @@ import math
 import os
 import shutil
 import time
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -125,3 +126,17 @@ def stop_at_write(monkeypatch, table_name, attempt=1, after=False):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def stage_metrics(spark, action):
+    """Spark's metrics for each stage that the action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage) for stage in sorted(stages) if tracker.getStageInfo(stage)]
