@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from channelscope.config import CITY_WEEK, Rules
 from channelscope.errors import InputError
 from channelscope.functions.quoting import literal
-from channelscope.operators.sizing import MAX_DATES, collect_at_most, local_table
+from channelscope.operators.sizing import MAX_DATES, collect_at_most, local_table, spread_groups
 from channelscope.plans.sales import add_up_weekly_sales, channel_totals, usable_sales
 from channelscope.sources.store import StoredTable
 from channelscope.sources.workspace import stage
@@ -78,11 +78,12 @@ def absorb_sales(table: StoredTable, retail_sales: DataFrame, rules: Rules) -> D
         keys, measures = [*CITY_WEEK, "day", "since"], ["row_count", *rules.columns("sales"), *rules.columns("units")]
         days = local_table(table.spark, [(day, state.since) for day, state in changed.items()], "day date, since long")
         rows = usable_sales(sales.where(_is_one_of(changed)), rules).join(F.broadcast(days), "day")
-        totals = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *channel_totals(rules))
+        totals = spread_groups(rows, *keys).groupBy(*keys).agg(F.count("*").alias("row_count"), *channel_totals(rules))
         if changed.keys() & known.keys():
             stored = table.read().join(F.broadcast(days), days.columns)
             both = totals.union(stored.selectExpr(*keys, *(f"-{name}" for name in measures)))
             sums = (F.sum(name).cast(totals.schema[name].dataType).alias(name) for name in measures)
-            totals = both.groupBy(*keys).agg(*sums).where(" OR ".join(f"{name} != 0" for name in measures))
+            differs = " OR ".join(f"{name} != 0" for name in measures)
+            totals = spread_groups(stage(both), *keys).groupBy(*keys).agg(*sums).where(differs)
         table.append(totals, {day.isoformat(): state for day, state in changed.items()})
     return stage(add_up_weekly_sales(table.read(), rules))
