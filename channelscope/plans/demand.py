@@ -12,7 +12,7 @@ from channelscope.functions.rowwise import ratio, row_sum
 from channelscope.operators.joins import left_join, with_group_totals
 from channelscope.operators.ranking import top_per_group
 from channelscope.operators.reshape import stack
-from channelscope.operators.sizing import broadcast_if_small
+from channelscope.operators.sizing import broadcast_if_small, spread_groups
 from channelscope.plans.consumers import located
 from channelscope.plans.sales import known_channel_sales, overall_totals, pivot_weekly_sales, usable_sales
 from channelscope.sources.tables import read_tables
@@ -83,7 +83,8 @@ def flavor_demand_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_skus_per_channel(spark: SparkSession, data_dir: str, places: int = TOP_SKUS) -> DataFrame:
     """The best-selling products of each city and channel: what to stock where that channel is recommended."""
     retail_sales, products = read_tables(spark, data_dir, "retail_sales", "products")
-    skus = known_channel_sales(retail_sales).where("sku_id IS NOT NULL").groupBy("city_id", "channel", "sku_id")
+    keys = ("city_id", "channel", "sku_id")
+    skus = spread_groups(known_channel_sales(retail_sales).where("sku_id IS NOT NULL"), *keys).groupBy(*keys)
     best = top_per_group(skus.agg(*overall_totals()), ["city_id", "channel"], [F.desc("total_sales"), "sku_id"], places)
     return left_join(best, product_attribute(products, "product_name"), ["sku_id"]).select(
         "city_id", "channel", "place", "sku_id", "product_name", "total_sales", "total_units"
