@@ -70,6 +70,13 @@ def _recut(pieces: DataFrame, chunk_bytes: int) -> DataFrame:
     return parts.selectExpr("file_path", "struct(position, number) AS place", "content", "kind")
 
 
+def _sliced(pieces: DataFrame) -> DataFrame:
+    """Replace each long piece by its slices, in order, so that no batch has to hold a large upload whole."""
+    starts = F.expr(f"explode(sequence(1, greatest(length(content), 1), {BATCH_BYTES}))")
+    one_slice = F.expr(f"substring(content, start, {BATCH_BYTES})")
+    return pieces.withColumn("start", starts).withColumn("content", one_slice).drop("start")
+
+
 def chunks_of_blocks(blocks: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunks of files that are held as ``block_bytes``, in rising ``block_no``; a block may end anywhere.
 
@@ -79,7 +86,7 @@ def chunks_of_blocks(blocks: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataF
     pieces = blocks.selectExpr("file_path", "0L AS run", "block_no AS position", content)
     ordered = pieces.repartitionByRange("file_path", "position").sortWithinPartitions("file_path", "position")
     with session_setting(blocks.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
-        parts = stage(_recut(ordered, chunk_bytes), mostly_text=True)
+        parts = stage(_recut(_sliced(ordered), chunk_bytes), mostly_text=True)
     earlier = Window.partitionBy("file_path").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     in_order = "sort_array(collect_list(struct(place, content))).content"
     seams = (
